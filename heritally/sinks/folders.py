@@ -1,0 +1,38 @@
+"""The few folder operations that DataFrame readers and writers do not offer.
+
+They go through Hadoop's file system API, so they work wherever Spark itself can read and write.
+"""
+
+from py4j.java_gateway import JavaObject
+from pyspark.sql import SparkSession
+
+
+def create(spark: SparkSession, path: str) -> None:
+    """Make a folder and its parents, unless they exist."""
+    file_system, location = resolve(spark, path)
+    file_system.mkdirs(location)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a folder within its file system."""
+    file_system, location = resolve(spark, source)
+    if not file_system.rename(location, resolve(spark, target)[1]):
+        raise OSError(f"could not move {source} to {target}")
+
+
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob pattern."""
+    file_system, location = resolve(spark, pattern)
+    return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
+
+
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of everything in a folder."""
+    file_system, location = resolve(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
+def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's ``FileSystem`` and ``Path`` for a path, under the session's settings."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

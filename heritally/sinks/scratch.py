@@ -1,0 +1,72 @@
+"""Scratch space on shared storage, for intermediate results that must outlive an executor."""
+
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from heritally.sinks import folders
+
+SCRATCH_SETTING = "spark.checkpoint.dir"
+
+
+def scratch_path(spark: SparkSession, name: str) -> str:
+    """An unused path, inside a new folder on shared storage that goes when the application ends."""
+    return f"{_new_folder(spark)}/{name}"
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute the rows once, into a scratch table, and return that table.
+
+    This cuts the lineage in a way that survives the loss of executors. It also shows the planner
+    the true size of the rows, so a later join broadcasts them if and only if they are small.
+    """
+    return _store(rows.sparkSession, rows, _new_folder(rows.sparkSession))
+
+
+def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """``materialize`` the rows and count them in the same pass."""
+    written = Observation()
+    table = materialize(rows.observe(written, F.count("*").alias("rows")))
+    return table, written.get["rows"]
+
+
+@contextmanager
+def scratch_table(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
+    """``materialize`` the rows for the length of a ``with`` block, as a stream must for each batch.
+
+    The table belongs to ``spark``. A micro-batch itself belongs to a copy of the session in which
+    adaptive execution, and with it the splitting of hot keys, is switched off.
+    """
+    own_folder = _new_folder(spark)
+    try:
+        yield _store(spark, rows, own_folder)
+    finally:
+        file_system, location = folders.resolve(spark, own_folder)
+        file_system.delete(location, True)
+        file_system.cancelDeleteOnExit(location)
+
+
+def _store(spark: SparkSession, rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+
+
+def _new_folder(spark: SparkSession) -> str:
+    path = f"{_shared_folder(spark).rstrip('/')}/heritally-{uuid.uuid4().hex}"
+    file_system, location = folders.resolve(spark, path)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return path
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    if configured := spark.conf.get(SCRATCH_SETTING, None) or context.getCheckpointDir():
+        return configured
+    if context.master.partition("[")[0] == "local":
+        return tempfile.gettempdir()
+    raise RuntimeError(f"set {SCRATCH_SETTING} to a folder that every executor can reach")
