@@ -55,3 +55,19 @@ def cleaning_steps(replacements: Replacements = CLEANING_REPLACEMENTS) -> list[C
 def clean_place_name(place: Column, replacements: Replacements = CLEANING_REPLACEMENTS) -> Column:
     """The place after all cleaning steps. Null stays null; the result may be empty."""
     return reduce(lambda text, step: step(text), cleaning_steps(replacements), place)
+
+
+def type_word(place: Column | str) -> Column:
+    """The short word or abbreviation, such as ``с.`` or ``смт``, typed before a name; empty if none."""
+    return F.regexp_extract(place, r"\A\s*(\p{L}[\p{Ll}.-]{0,5})(?=[\h.&]\S)", 1)
+
+
+def loose_spelling(place: Column | str) -> Column:
+    """A cleaned name without the differences that readers do not see.
+
+    These are case, apostrophes, diacritics in either Unicode form, Latin letters that look like
+    Cyrillic ones, and whatever stands between words.
+    """
+    letters = F.translate(F.lower(place), "aceiopxyйї", "асеіорхуиі")
+    unmarked = F.regexp_replace(letters, r"[\p{M}'`ʼ]", "")
+    return F.trim(F.regexp_replace(unmarked, r"[^\p{L}\p{N}]+", " "))

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from heritally.operators.lookups import join_lookup
-from heritally.sinks.scratch import materialize, materialize_counted
+from heritally.sinks.scratch import materialize
 
 EDGES_PER_SHARD = 250_000
 
@@ -25,16 +25,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     neighbours has the lowest hash. That removes a constant share of the nodes whatever the shape of
     the graph, so even a chain takes a logarithmic number of ever smaller steps.
     """
-    graph, edge_count = materialize_counted(_simple_edges(edges))
-    merges = [_leaders(graph, seed=0)]
-    while edge_count:
+    graph = materialize(_simple_edges(edges))
+    merges = []
+    while not graph.isEmpty():
+        merges.append(materialize(_leaders(graph, seed=len(merges))))
         for end in ("a", "b"):
             moved = join_lookup(graph, merges[-1].withColumnRenamed("node", end), end)
             graph = moved.drop(end).withColumnRenamed("component", end)
-        graph, edge_count = materialize_counted(_simple_edges(graph))
-        if edge_count:
-            merges.append(_leaders(graph, seed=len(merges)))
-    return materialize(reduce(_follow, reversed(merges)))
+        graph = materialize(_simple_edges(graph))
+    return materialize(reduce(_follow, reversed(merges))) if merges else graph.toDF("node", "component")
 
 
 def nearest_labels(memberships: DataFrame, labelled: DataFrame) -> DataFrame:
@@ -45,14 +44,12 @@ def nearest_labels(memberships: DataFrame, labelled: DataFrame) -> DataFrame:
     its least number of ``hops``. Labels travel through the groups, whose members are never paired up.
     """
     unlabelled = materialize(join_lookup(memberships, labelled.select("node").distinct(), "node", "left_anti"))
-    frontier, size = materialize_counted(_pass_labels(labelled, memberships, unlabelled))
-    layers = [frontier]
-    while size:
+    layers = [materialize(_pass_labels(labelled, memberships, unlabelled))]
+    while not layers[-1].isEmpty():
         # Without directions, a step can lead back only into the current layer or the one before.
         seen = reduce(DataFrame.union, layers[-2:]).select("node")
         ahead = join_lookup(unlabelled, seen, "node", "left_anti")
-        frontier, size = materialize_counted(_pass_labels(frontier, unlabelled, ahead))
-        layers.append(frontier)
+        layers.append(materialize(_pass_labels(layers[-1], unlabelled, ahead)))
     return reduce(DataFrame.union, (layer.withColumn("hops", F.lit(n)) for n, layer in enumerate(layers, 1)))
 
 
@@ -67,8 +64,8 @@ def page_rank(
     """
     arcs = _both_ways(materialize(edges.toDF("a", "b")))
     degrees = arcs.groupBy("node").agg(F.count("*").alias("neighbours"))
-    nodes, node_count = materialize_counted(degrees.withColumn("number", F.monotonically_increasing_id()))
-    even_share = 1 / max(node_count, 1)
+    nodes = materialize(degrees.withColumn("number", F.monotonically_increasing_id()))
+    even_share = 1 / max(nodes.count(), 1)
 
     shard_count = F.ceil(F.col("neighbours") / edges_per_shard)
     targets = nodes.select(F.col("node").alias("neighbour"), F.col("number").alias("target"))
