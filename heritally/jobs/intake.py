@@ -27,7 +27,7 @@ class Intake(NamedTuple):
 
 
 def ingest_upload_files(lines: DataFrame, output_dir: str, mode: str = "errorifexists") -> Intake:
-    """Parse raw export lines. Damaged ones are quarantined with their ``status`` and ``line_text``."""
+    """Parse raw export lines; damaged ones are quarantined with their ``status`` and ``line_text``."""
     parsed = upload_files.parse_upload_lines(lines)
     return _sort_out(parsed, F.col("status") != "ok", ("status", "line_text"), output_dir, mode)
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from heritally.operators import monuments, versions
 from heritally.schemas import CATALOG, CATALOG_EDITS
 from heritally.sinks.keyed_table import KeyedTable
-from heritally.sinks.parquet import replace_partitions, save
+from heritally.sinks.parquet import append_new, replace_partitions, save
 
 
 def merge_exports(exports: DataFrame, output_dir: str) -> DataFrame:
@@ -26,13 +26,10 @@ def merge_catalog_edits(catalog: DataFrame, edits: DataFrame, output_dir: str) -
 
     ``catalog`` is what the table starts from; it is not read again once the table exists. The table
     remembers removals and the time of every edit, so an older edit that comes later changes nothing.
-    Edits without an id go to the table ``quarantine/``.
+    Edits without an id go to ``quarantine/``.
     """
-    spark = catalog.sparkSession
-    quarantine = KeyedTable(spark, f"{output_dir}/quarantine", ["edit_id"])
-    quarantine.merge(edits.where(F.col("id").isNull()), DataFrame.distinct)
-
-    listings = KeyedTable(spark, f"{output_dir}/catalog", ["id"])
+    append_new(edits.where(F.col("id").isNull()), f"{output_dir}/quarantine", "edit_id")
+    listings = KeyedTable(catalog.sparkSession, f"{output_dir}/catalog", ["id"])
     listings.initialize(catalog.withColumn("removed", F.lit(False)).to(CATALOG_EDITS))
     listings.merge(edits.where(F.col("id").isNotNull()), versions.winning_edits)
     return listings.read().where(~F.col("removed")).select(*CATALOG.names, "edit_id")

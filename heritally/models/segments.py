@@ -32,13 +32,15 @@ def author_segments(uploads: DataFrame, segments: int = 5, seed: int = 1) -> Dat
     distinct authors to fill them.
     """
     authors = materialize(author_activity(uploads))
-    if authors.isEmpty():
-        return authors.withColumn("segment", F.lit(0))
     # Most authors are alike, so the model is fitted to the distinct points and their weights.
     points = authors.groupBy(*ACTIVITY).agg(F.count("*").alias("weight"))
-    learner = KMeans(k=segments, seed=seed, weightCol="weight", maxIter=100, tol=1e-2)
-    model = learner.fit(points.withColumn("features", array_to_vector(_point())))
-    centres = _all_in_use(authors, [centre.tolist() for centre in model.clusterCenters()], segments)
+    centres = sorted((row[0] for row in points.select(_point()).take(segments + 1)), key=sum)
+    if not centres:
+        return authors.withColumn("segment", F.lit(0))
+    if len(centres) > segments:
+        learner = KMeans(k=segments, initSteps=segments, seed=seed, weightCol="weight", maxIter=100, tol=1e-2)
+        model = learner.fit(points.withColumn("features", array_to_vector(_point())))
+        centres = _all_in_use(authors, [centre.tolist() for centre in model.clusterCenters()], segments)
     return authors.withColumn("segment", _nearest(centres)["segment"])
 
 

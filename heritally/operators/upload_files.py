@@ -38,7 +38,7 @@ def header_audit(lines: DataFrame) -> DataFrame:
     is_header = F.col("line_no") == HEADER_LINE
     files = lines.groupBy("file_id").agg(F.count_if(~is_header & (F.col("line_text") != "")).alias("records"))
     headers = lines.where(is_header).select(
-        "file_id", F.split(F.regexp_replace("line_text", r"\A﻿", ""), ",").alias("names")
+        "file_id", F.split(F.regexp_replace("line_text", r"\A\x{FEFF}", ""), ",").alias("names")
     )
     names = F.coalesce("names", F.array().cast("array<string>"))
     wrong = F.zip_with(names, F.lit(UPLOAD_FILE.names), lambda found, expected: ~found.eqNullSafe(expected))

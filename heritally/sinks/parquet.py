@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame
 
+from heritally.sinks import folders
+
 
 def save(rows: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
     """Write the rows and return the stored table, so that later steps do not compute them again."""
@@ -9,14 +11,21 @@ def save(rows: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def replace_partitions(rows: DataFrame, path: str, partition_by: str) -> DataFrame:
-    """Replace the partitions that the rows fall into, keep the others, and return the stored table.
+def replace_partitions(rows: DataFrame, path: str, partition_by: str) -> None:
+    """Replace the partitions that the rows fall into, and keep the others.
 
     The rebalance gives each partition few files, and splits one that is too large for a task.
     """
     writer = rows.hint("rebalance", partition_by).write.partitionBy(partition_by)
     writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def append_new(rows: DataFrame, path: str, key: str) -> None:
+    """Append the rows whose unique ``key`` the table does not hold yet."""
+    spark = rows.sparkSession
+    if folders.matching(spark, path):
+        rows = rows.join(spark.read.schema(rows.schema).parquet(path), key, "left_anti").select(*rows.columns)
+    rows.write.mode("append").parquet(path)
 
 
 def preview(rows: DataFrame, limit: int) -> None:

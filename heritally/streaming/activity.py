@@ -9,7 +9,8 @@ from heritally.operators.lookups import join_lookup
 from heritally.operators.summaries import distinct_sketch
 from heritally.operators.uploads import contest_entries, timed_pairs
 from heritally.sinks.batch_folder import BatchFolder
-from heritally.streaming.runtime import StreamSettings, cached
+from heritally.sinks.scratch import scratch_table
+from heritally.streaming.runtime import StreamSettings
 
 SLIDING_ACTIVITY = "sliding_activity"
 SESSIONS = "sessions"
@@ -67,8 +68,8 @@ def start_author_sessions(
         """Two folders take turns, so a repeated batch still finds what the one before it left."""
         return f"{settings.checkpoint(SESSIONS)}/waiting_visits/{batch_id % 2}"
 
-    def publish(closed: DataFrame, batch_id: int) -> None:
-        with cached(closed):
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        with scratch_table(spark, batch) as closed:
             visits = closed.where(F.col("monument").isNotNull()).select("author", "monument", "first_upload")
             if batch_id:
                 visits = spark.read.schema(visits.schema).parquet(waiting_room(batch_id - 1)).union(visits)

@@ -42,12 +42,13 @@ def start_windowed_leaderboard(
         with cached(closed):
             # Most batches close no window. The first is stored anyway, to give the table its schema.
             if closed.count() or batch_id == 0:
-                leaderboard = leaderboards.best_first(leaderboards.with_region_name(closed, names))
+                leaderboard = leaderboards.best_first(closed)
                 published.write(leaderboard, batch_id)
                 preview(leaderboard, settings.preview_rows)
 
     pairs = timed_pairs(settings.watch(spark)).withWatermark("upload_date_ts", delay)
-    writer = leaderboards.windowed_counts(pairs, window).writeStream.outputMode("append").foreachBatch(publish)
+    counts = leaderboards.with_region_name(leaderboards.windowed_counts(pairs, window), names)
+    writer = counts.writeStream.outputMode("append").foreachBatch(publish)
     return settings.start(spark, WINDOWED, writer, _CURRENT_WATERMARK)
 
 
@@ -67,14 +68,15 @@ def start_cumulative_leaderboard(
     """
     names = materialize(leaderboards.region_names(gazetteer, language))
 
-    def publish(counts: DataFrame, _batch_id: int) -> None:
-        with cached(counts):
-            leaderboard = leaderboards.best_first(leaderboards.with_region_name(counts, names))
+    def publish(snapshot: DataFrame, _batch_id: int) -> None:
+        with cached(snapshot):
+            leaderboard = leaderboards.best_first(snapshot)
             leaderboard.write.mode("overwrite").parquet(settings.output(CUMULATIVE))
             preview(leaderboard, settings.preview_rows)
 
     counts = leaderboards.cumulative_counts(upload_pairs(settings.watch(spark)))
-    return settings.start(spark, CUMULATIVE, counts.writeStream.outputMode("complete").foreachBatch(publish))
+    writer = leaderboards.with_region_name(counts, names).writeStream.outputMode("complete")
+    return settings.start(spark, CUMULATIVE, writer.foreachBatch(publish))
 
 
 def read_cumulative_leaderboard(spark: SparkSession, output_dir: str) -> DataFrame:

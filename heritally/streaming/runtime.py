@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from heritally.schemas import UPLOAD_FILE
+from heritally.session import session_settings
 from heritally.sources.streams import watch_folder
 
 _ROCKSDB_STATE = {
@@ -35,6 +36,7 @@ class StreamSettings:
         state_on_disk: Keep state in RocksDB, so that it may outgrow the executors' memory. If false,
             the session's state store is used.
         preview_rows: How many rows of each published leaderboard to print.
+        conf: Further session settings that apply to the stream alone.
     """
 
     input_dir: str
@@ -46,6 +48,7 @@ class StreamSettings:
     state_partitions: int | None = None
     state_on_disk: bool = True
     preview_rows: int = 20
+    conf: Mapping[str, str] = field(default_factory=dict)
 
     def watch(self, spark: SparkSession, schema: StructType = UPLOAD_FILE) -> DataFrame:
         """The input folder as a stream; of uploads, unless another schema is given."""
@@ -60,10 +63,10 @@ class StreamSettings:
         return f"{self.checkpoint_dir}/{job}"
 
     def start(
-        self, spark: SparkSession, job: str, writer: DataStreamWriter, conf: Mapping[str, str] | None = None
+        self, spark: SparkSession, job: str, writer: DataStreamWriter, needs: Mapping[str, str] | None = None
     ) -> StreamingQuery:
-        """Start a job. ``conf`` holds session settings that apply to this stream alone."""
-        overrides = dict(conf or {})
+        """Start a job. ``needs`` holds the session settings on which the job relies."""
+        overrides = dict(needs or {})
         if self.state_on_disk:
             overrides |= _ROCKSDB_STATE
         if self.state_partitions:
@@ -71,7 +74,7 @@ class StreamSettings:
         if self.until_idle:
             writer = writer.trigger(availableNow=True)
         # A stream copies the session's settings when it starts.
-        with _session_conf(spark, overrides):
+        with session_settings(spark, {**overrides, **self.conf}):
             return writer.option("checkpointLocation", self.checkpoint(job)).start()
 
 
@@ -83,15 +86,3 @@ def cached(batch: DataFrame) -> Iterator[DataFrame]:
         yield batch
     finally:
         batch.unpersist()
-
-
-@contextmanager
-def _session_conf(spark: SparkSession, overrides: Mapping[str, str]) -> Iterator[None]:
-    previous = {name: spark.conf.get(name) for name in overrides}
-    try:
-        for name, value in overrides.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in previous.items():
-            spark.conf.set(name, value)

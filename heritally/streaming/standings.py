@@ -12,8 +12,8 @@ from heritally.operators import monuments
 from heritally.operators.uploads import contest_entries, upload_pairs
 from heritally.sinks.batch_folder import BatchFolder
 from heritally.sinks.keyed_table import KeyedTable
-from heritally.sinks.scratch import materialize
-from heritally.streaming.runtime import StreamSettings, cached
+from heritally.sinks.scratch import materialize, scratch_table
+from heritally.streaming.runtime import StreamSettings
 from heritally.streaming.sightings import sightings
 
 LEADERBOARD = "leaderboard"
@@ -35,7 +35,8 @@ def start_exact_leaderboard(spark: SparkSession, settings: StreamSettings) -> St
         )
 
     def publish(seen: DataFrame, batch_id: int) -> None:
-        with cached(add_up(seen.withColumn("monuments_pictured", F.col("is_new").cast("long")))) as gains:
+        counted = seen.withColumn("monuments_pictured", F.col("is_new").cast("long"))
+        with scratch_table(spark, add_up(counted)) as gains:
             table.merge(gains, add_up, batch_id)
 
     pairs = upload_pairs(settings.watch(spark))
@@ -56,8 +57,9 @@ def start_first_photos(spark: SparkSession, settings: StreamSettings, catalog: D
     table = _first_photos_table(spark, settings.output_dir)
     unpictured = materialize(monuments.unpictured_ids(catalog))
 
-    def publish(credits: DataFrame, batch_id: int) -> None:
-        table.upsert(unpictured.join(credits, "monument").withColumnRenamed("monument", "id"), batch_id)
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        with scratch_table(spark, batch) as touched:
+            table.upsert(touched.join(unpictured, "monument").withColumnRenamed("monument", "id"), batch_id)
 
     credits = monuments.first_photos(contest_entries(settings.watch(spark)))
     return settings.start(spark, FIRST_PHOTOS, credits.writeStream.outputMode("update").foreachBatch(publish))
@@ -78,16 +80,16 @@ def start_live_coverage(
     """
     snapshots = BatchFolder(spark, settings.output(COVERAGE))
     status = materialize(monuments.image_status(linked, area))
-    from_catalog = status.select(area, F.lit(1).alias("monuments"), F.col("has_image").cast("int").alias("pictured"))
+    listed = status.select(area, F.lit(1).alias("monuments"), F.col("has_image").cast("int").alias("pictured"))
+    unpictured = status.where(~F.col("has_image"))
+    total, pictured = F.sum("monuments"), F.sum("pictured")
+    figures = total.alias("monuments"), pictured.alias("pictured"), percentage(pictured, total).alias("percentage")
 
     def publish(seen: DataFrame, batch_id: int) -> None:
-        before = snapshots.read([batch_id - 1]).select(*from_catalog.columns) if batch_id else from_catalog
-        gains = status.where(~F.col("has_image")).join(seen.where("is_new"), "id").select(area, F.lit(0), F.lit(1))
-        total, pictured = F.sum("monuments"), F.sum("pictured")
-        after = before.union(gains).groupBy(area).agg(
-            total.alias("monuments"), pictured.alias("pictured"), percentage(pictured, total).alias("percentage")
-        )
-        snapshots.write(after, batch_id)
+        before = snapshots.read([batch_id - 1]).select(*listed.columns) if batch_id else listed
+        with scratch_table(spark, seen.where("is_new")) as debuts:
+            gains = unpictured.join(debuts, "id").select(area, F.lit(0), F.lit(1))
+            snapshots.write(before.union(gains).groupBy(area).agg(*figures), batch_id)
 
     seen = sightings(upload_pairs(settings.watch(spark)).withColumnRenamed("monument", "id"), ["id"])
     return settings.start(spark, COVERAGE, seen.writeStream.outputMode("update").foreachBatch(publish))
