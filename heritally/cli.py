@@ -18,7 +18,7 @@ from heritally.streaming.runtime import StreamSettings
 # Each command with its job and the job's parameters that the command line offers.
 BATCH_JOBS = {
     "link-outcomes": (linking.store_link_outcomes, "catalog crosswalk gazetteer mode"),
-    "ingest-upload-files": (intake.ingest_upload_files, "lines mode"),
+    "ingest-upload-files": (intake.ingest_upload_files, "lines mode by_header"),
     "validate-uploads": (intake.validate_uploads, "uploads mode"),
     "validate-catalog": (intake.validate_catalog, "catalog gazetteer mode"),
     "merge-exports": (upkeep.merge_exports, "exports"),
@@ -47,6 +47,7 @@ _OPTIONS = {
     "language": {"default": Language.EN, "type": Language, "choices": list(Language), "help": "of area names"},
     "level": {"default": 1, "type": int, "choices": range(len(Level)), "help": "0 country to 4 settlement"},
     "mode": {"default": "errorifexists", "choices": ["errorifexists", "overwrite"], "help": "if output exists"},
+    "by_header": {"action": "store_true", "help": "follow the header of files whose columns are reordered"},
 }
 
 # Inputs that are read as CSV unless their path ends in ".parquet". All others are Parquet.
@@ -74,7 +75,7 @@ def _parser() -> argparse.ArgumentParser:
         sub.set_defaults(run=run, job=job, parameters=parameters.split())
         for parameter in parameters.split():
             table = {"required": True, "help": "CSV, or *.parquet" if parameter in _CSV_READERS else "Parquet"}
-            sub.add_argument(f"--{parameter}", **_OPTIONS.get(parameter, table))
+            sub.add_argument("--" + parameter.replace("_", "-"), **_OPTIONS.get(parameter, table))
         return sub
 
     command("queries", _list_queries, _list_queries)

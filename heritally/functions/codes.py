@@ -28,6 +28,8 @@ CODE_LENGTH = {
     Level.SETTLEMENT: 12,
 }
 
+_ID = "[0-9]{2}-[0-9]{3}-[0-9]{4,}"
+
 
 def region_code(region_digits: Column | str) -> Column:
     """The current code of a region. Regions kept their numbers in the reform."""
@@ -63,7 +65,12 @@ def leading_digits(monument_id: Column | str) -> Column:
 
 def is_well_formed_id(monument_id: Column) -> Column:
     """Whether the text is ``RR-DDD-NNNN``, with four or more serial digits, and nothing else."""
-    return monument_id.rlike(r"\A[0-9]{2}-[0-9]{3}-[0-9]{4,}\z")
+    return monument_id.rlike(rf"\A{_ID}\z")
+
+
+def holds_malformed_id(id_list: Column) -> Column:
+    """Whether some non-empty piece of a ``;``-separated list is not a well-formed id."""
+    return id_list.isNotNull() & ~id_list.rlike(rf"\A(?:;|{_ID}(?![^;]))*+\z")
 
 
 def repaired_id(monument_id: Column | str) -> Column:

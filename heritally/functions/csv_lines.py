@@ -8,24 +8,25 @@ and constant stack however long a line is.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
+_PLAIN = r'[^",]*+'
+_ESCAPED = r'(?:[^"]++|"")*+'
+_FIELD = f'(?:"{_ESCAPED}"|{_PLAIN})'
 
 
-def is_well_quoted(line: Column) -> Column:
-    """Whether every field holds no quote, or is enclosed in quotes with the inner ones doubled."""
-    return line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
+def is_well_quoted(line: Column, fields: int | None = None) -> Column:
+    """Whether every field holds no quote, or is enclosed in quotes with the inner ones doubled.
+
+    If ``fields`` is given, the line must also have exactly that many.
+    """
+    others = "*" if fields is None else f"{{{fields - 1}}}"
+    return line.rlike(rf"\A{_FIELD}(?:,{_FIELD}){others}+\z")
 
 
 def raw_fields(line: Column) -> Column:
-    """The fields of a well-quoted line, still in their quotes."""
-    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
+    """The fields of a well-quoted line, out of their quotes but with the inner ones still doubled."""
+    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf'\G"?+((?<="){_ESCAPED}|{_PLAIN})"?,'), 1)
 
 
 def field_value(raw_field: Column) -> Column:
-    """A field with its quoting undone; null if it is empty, quoted or not."""
-    unquoted = F.replace(F.substring(raw_field, 2, F.length(raw_field) - 2), F.lit('""'), F.lit('"'))
-    return (
-        F.when(raw_field.isin("", '""'), None)
-        .when(raw_field.startswith('"'), unquoted)
-        .otherwise(raw_field)
-    )
+    """The text that a raw field stands for; null if it is empty."""
+    return F.when(raw_field != "", F.replace(raw_field, F.lit('""'), F.lit('"')))

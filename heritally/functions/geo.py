@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 EARTH_RADIUS_KM = 6371.0
 
+_PLAIN_DECIMAL = r"\A-?[0-9]+(?:\.[0-9]+)?\z"
+
 # Widens a search circle by about 10 cm, so that rounding cannot lose a point on its very edge.
 _SLACK_DEGREES = 1e-6
 
@@ -16,8 +18,9 @@ def parse_point(lat: Column, lon: Column) -> Column:
 
     Both texts must be plain decimals within range. (0, 0) is a placeholder, not a place.
     """
-    north, east = _plain_decimal(lat), _plain_decimal(lon)
-    usable = (F.abs(north) <= 90) & (F.abs(east) <= 180) & ((north != 0) | (east != 0))
+    north, east = lat.try_cast("double"), lon.try_cast("double")
+    plain = lat.rlike(_PLAIN_DECIMAL) & lon.rlike(_PLAIN_DECIMAL)
+    usable = plain & (F.abs(north) <= 90) & (F.abs(east) <= 180) & ((north != 0) | (east != 0))
     return F.when(usable, F.struct(north.alias("lat"), east.alias("lon")))
 
 
@@ -29,6 +32,11 @@ def distance_km(one: Column, other: Column) -> Column:
     return 2 * EARTH_RADIUS_KM * F.nanvl(F.asin(F.sqrt(haversine)), F.lit(math.pi / 2))
 
 
+def within_latitudes(one: Column, other: Column, radius_km: float) -> Column:
+    """A cheap test that all points within ``radius_km`` of each other pass."""
+    return F.abs(one["lat"] - other["lat"]) <= _degrees(radius_km) + _SLACK_DEGREES
+
+
 def grid_cell(point: Column, radius_km: float) -> Column:
     """The number of the grid cell that holds the point.
 
@@ -56,10 +64,6 @@ def grid_cells_around(point: Column, radius_km: float) -> Column:
     return F.array_distinct(F.flatten(F.transform(bands, cells_in)))
 
 
-def _plain_decimal(text: Column) -> Column:
-    return F.when(text.rlike(r"\A-?[0-9]+(?:\.[0-9]+)?\z"), text.try_cast("double"))
-
-
 def _degrees(km: float) -> float:
     degrees = math.degrees(km / EARTH_RADIUS_KM)
     if not 0 < degrees < 45:

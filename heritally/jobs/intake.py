@@ -26,9 +26,11 @@ class Intake(NamedTuple):
         return self.quarantine.unionByName(self.accepted, allowMissingColumns=True)
 
 
-def ingest_upload_files(lines: DataFrame, output_dir: str, mode: str = "errorifexists") -> Intake:
+def ingest_upload_files(
+    lines: DataFrame, output_dir: str, mode: str = "errorifexists", *, by_header: bool = False
+) -> Intake:
     """Parse raw export lines; damaged ones are quarantined with their ``status`` and ``line_text``."""
-    parsed = upload_files.parse_upload_lines(lines)
+    parsed = upload_files.parse_upload_lines(lines, by_header=by_header)
     return _sort_out(parsed, F.col("status") != "ok", ("status", "line_text"), output_dir, mode)
 
 

@@ -151,7 +151,8 @@ def _by_district(listings: DataFrame) -> DataFrame:
     )
     own = F.col("top.own") - F.col("linked_to").eqNullSafe(F.col("top.adm4")).cast("int")
     others = F.col("all") - F.col("linked_to").isNotNull().cast("int")
-    return join_lookup(listings, usual, "old_district").select("listing", "top.adm4", (own / (others + 1)).alias("usual"))
+    share = (own / (others + 1)).alias("usual")
+    return join_lookup(listings, usual, "old_district").select("listing", "top.adm4", share)
 
 
 def _type_word_habits(listings: DataFrame, settlements: DataFrame) -> DataFrame:

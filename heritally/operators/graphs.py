@@ -20,10 +20,10 @@ _ITERATIONS_PER_TABLE = 5
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give every ``node`` that has a neighbour its ``component``, named after one of its nodes.
 
-    ``edges`` has two columns of one type and no direction. The method is randomised contraction
-    (Bögeholz, Brand and Todor, ICDE 2020): each node merges into whichever of itself and its
-    neighbours has the lowest hash. That removes a constant share of the nodes whatever the shape of
-    the graph, so even a chain takes a logarithmic number of ever smaller steps.
+    ``edges`` has two columns of one type and no direction. The method is randomised contraction,
+    after Bögeholz, Brand and Todor (ICDE 2020): nodes draw lots and merge into a nearby winner. That
+    removes a constant share of them whatever the shape of the graph, so even a chain takes only a
+    logarithmic number of ever smaller steps.
     """
     graph = materialize(_simple_edges(edges))
     merges = []
@@ -111,13 +111,16 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 
 
 def _leaders(graph: DataFrame, seed: int) -> DataFrame:
-    """For each ``node``, the one it merges into (``component``)."""
+    """For each ``node``, the one it merges into (``component``).
 
-    def ticket(column: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(seed), column).alias("draw"), F.col(column).alias("holder"))
-
-    winner = F.min(F.least(ticket("node"), ticket("neighbour")))
-    return _both_ways(graph).groupBy("node").agg(winner["holder"].alias("component"))
+    Every node picks the neighbour with the lowest lot, and joins its pick or its pick's pick,
+    whichever is lower. Two nodes that pick each other thus merge, and a star collapses at once.
+    """
+    lot = F.struct(F.xxhash64(F.lit(seed), "neighbour").alias("lot"), F.col("neighbour").alias("holder"))
+    picks = _both_ways(graph).groupBy("node").agg(F.min(lot).alias("pick"))
+    onward = picks.toDF("picked", "next_pick")
+    both = join_lookup(picks.withColumn("picked", F.col("pick.holder")), onward, "picked", nulls_match=True)
+    return both.select("node", F.least("pick", "next_pick")["holder"].alias("component"))
 
 
 def _follow(later: DataFrame, earlier: DataFrame) -> DataFrame:

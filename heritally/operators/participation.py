@@ -8,7 +8,7 @@ from heritally.functions.text import empty_as_null
 from heritally.functions.times import parse_iso_time, utc_year
 from heritally.operators.lookups import join_lookup
 from heritally.operators.ranking import exact_median
-from heritally.operators.uploads import contest_entries, timed_pairs
+from heritally.operators.uploads import contest_entries, signed, timed_pairs
 
 LAG_QUANTILES = {"lag_p50": 0.5, "lag_p90": 0.9, "lag_p99": 0.99}
 
@@ -32,7 +32,8 @@ def contest_year_summary(uploads: DataFrame) -> DataFrame:
 
 def author_retention(uploads: DataFrame) -> DataFrame:
     """How many of each year's newcomers (``first_year``) are active in each ``contest_year``."""
-    careers = contest_entries(uploads).groupBy("author").agg(F.collect_set("contest_year").alias("years"))
+    active = contest_entries(uploads).select("author", "contest_year").distinct()
+    careers = active.groupBy("author").agg(F.collect_set("contest_year").alias("years"))
     # Everyone is active in their first year, so no later year has more of the cohort.
     cohort_size = F.max("authors").over(Window.partitionBy("first_year"))
     return (
@@ -44,6 +45,23 @@ def author_retention(uploads: DataFrame) -> DataFrame:
     )
 
 
+def author_name_variants(uploads: DataFrame) -> DataFrame:
+    """Author names that differ from a more used one only in case or spaces, and so split a ranking.
+
+    ``usual_name`` is the spelling with the most ``upload_rows``; ties go to the smallest.
+    """
+    spellings = (
+        signed(uploads)
+        .groupBy("author")
+        .agg(F.count("*").alias("upload_rows"))
+        .withColumn("person", F.lower(F.replace(F.col("author"), F.lit(" "))))
+    )
+    most_used = F.min(F.struct(-F.col("upload_rows"), "author"))["author"]
+    usual = spellings.groupBy("person").agg(most_used.alias("usual_name"))
+    named = join_lookup(spellings, usual, "person", nulls_match=True)
+    return named.where(F.col("author") != F.col("usual_name")).select("author", "usual_name", "upload_rows")
+
+
 def camera_profile(uploads: DataFrame) -> DataFrame:
     """Per camera model, whatever its case: ``photos``, ``authors`` and the exact ``median_megapixels``."""
     shots = uploads.withColumn("camera_model", empty_as_null(F.lower(F.trim("camera"))))

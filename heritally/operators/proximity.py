@@ -34,10 +34,12 @@ def nearest_settlement(catalog: DataFrame, gazetteer: DataFrame, radius_km: floa
     by_cell = centres.withColumn("cell", F.explode(geo.grid_cells_around(F.col("centre"), radius_km)))
     points = _distinct_points(catalog).withColumn("cell", geo.grid_cell(F.col("point"), radius_km))
     nearest = (
-        points.join(by_cell, "cell")
-        .where(_distance_km() <= radius_km)
+        join_lookup(points, by_cell, "cell")
+        .where(geo.within_latitudes(F.col("point"), F.col("centre"), radius_km))
+        .transform(_with_distance)
+        .where(F.col("distance_km") <= radius_km)
         .groupBy("lat", "lon")
-        .agg(_closest().alias("nearest"))
+        .agg(F.min(F.struct("distance_km", "adm4")).alias("nearest"))
         .select("lat", "lon", "nearest.adm4", "nearest.distance_km")
     )
     located = with_point(catalog).where(F.col("point").isNotNull()).drop("point")
@@ -64,8 +66,9 @@ def resolve_ambiguous(catalog: DataFrame, crosswalk: DataFrame, gazetteer: DataF
             namesakes.join(settlement_centres(gazetteer).distinct(), "adm4"),
             PLACE_KEY,
         )
+        .transform(_with_distance)
         .groupBy(*PLACE_KEY, "lat", "lon")
-        .agg(_closest()["adm4"].alias("nearest"))
+        .agg(F.min(F.struct("distance_km", "adm4"))["adm4"].alias("nearest"))
     )
     rows = join_lookup(ambiguous, choice, PLACE_KEY, "left")
     rows = join_lookup(rows, nearest, [*PLACE_KEY, "lat", "lon"], "left")
@@ -77,13 +80,44 @@ def resolve_ambiguous(catalog: DataFrame, crosswalk: DataFrame, gazetteer: DataF
     )
 
 
-def _distinct_points(rows: DataFrame, *keys: str) -> DataFrame:
-    return with_point(rows.select(*keys, "lat", "lon").distinct()).where(F.col("point").isNotNull())
+def coordinate_audit(
+    catalog: DataFrame, crosswalk: DataFrame, gazetteer: DataFrame, radius_km: float = SEARCH_RADIUS_KM
+) -> DataFrame:
+    """The linked listings whose coordinates do not put them within ``radius_km`` of their settlement.
+
+    The ``problem`` is ``decimal_comma`` or ``swapped`` if undoing that brings the point home, and
+    then ``fixed_lat`` and ``fixed_lon`` hold the repair. Otherwise it is ``far`` or ``unusable``.
+    Listings without coordinates, or whose settlement has no centre, cannot be checked.
+    """
+    centres = settlement_centres(gazetteer).groupBy("adm4").agg(F.min("centre").alias("centre"))
+    located = catalog.where(F.coalesce("lat", "lon").isNotNull())
+    rows = _with_distance(with_point(join_lookup(with_link_outcome(located, crosswalk, gazetteer), centres, "adm4")))
+
+    def repair(problem: str, north: str, east: str) -> Column:
+        lat, lon = (F.translate(text, ",", ".") for text in (north, east))
+        at_home = geo.distance_km(geo.parse_point(lat, lon), F.col("centre")) <= radius_km
+        return F.when(at_home, F.struct(F.lit(problem).alias("problem"), lat.alias("lat"), lon.alias("lon")))
+
+    beyond_repair = F.when(F.col("point").isNull(), "unusable").otherwise("far")
+    return (
+        rows.where(~(F.col("distance_km") <= radius_km).eqNullSafe(True))
+        .withColumn("fix", F.coalesce(repair("decimal_comma", "lat", "lon"), repair("swapped", "lon", "lat")))
+        .select(
+            "id",
+            "adm4",
+            "lat",
+            "lon",
+            F.coalesce("fix.problem", beyond_repair).alias("problem"),
+            "distance_km",
+            F.col("fix.lat").alias("fixed_lat"),
+            F.col("fix.lon").alias("fixed_lon"),
+        )
+    )
 
 
-def _distance_km() -> Column:
-    return geo.distance_km(F.col("point"), F.col("centre"))
+def _distinct_points(rows: DataFrame, *keys: str) -> DataFrame:
+    return with_point(rows.select(*keys, "lat", "lon").distinct()).where(F.col("point").isNotNull())
 
 
-def _closest() -> Column:
-    return F.min(F.struct(_distance_km().alias("distance_km"), "adm4"))
+def _with_distance(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("distance_km", geo.distance_km(F.col("point"), F.col("centre")))

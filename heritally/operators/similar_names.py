@@ -6,9 +6,9 @@ indexed by their segments, a text looks up the few substrings that could be such
 the hits are compared. The number of keys per text depends on k alone, not on its length.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _SEGMENT_KEY = ["_name_length", "_segment_no", "_segment"]
@@ -23,11 +23,9 @@ def join_similar(
     share; callers aggregate the pairs anyway, which spares a shuffle to make them distinct.
     """
     segments = max_edits + 1
-    entries = [_keyed_segment(F.col(name), segments, number, 0, 0) for number in range(segments)]
-    probes = [_keyed_segment(F.col(text), segments, *probe) for probe in _probes(max_edits)]
-    index = names.select("*", F.inline(F.array(*entries)))
+    index = _with_segments(names, name, segments, [(number, 0, 0) for number in range(segments)])
     return (
-        texts.select("*", F.inline(F.array(*probes)))
+        _with_segments(texts, text, segments, _probes(max_edits))
         .join(index, [*within, *_SEGMENT_KEY])
         .drop(*_SEGMENT_KEY)
         .withColumn("edits", F.levenshtein(text, name, max_edits))
@@ -47,8 +45,11 @@ def _probes(max_edits: int) -> Iterator[tuple[int, int, int]]:
                     yield number, surplus, shift
 
 
-def _keyed_segment(text: Column, segments: int, number: int, surplus: int, shift: int) -> Column:
+def _with_segments(rows: DataFrame, text: str, segments: int, probes: Iterable[tuple[int, int, int]]) -> DataFrame:
+    """One row per probe, keyed by the substring that would be that segment of a name."""
+    number, surplus, shift = (F.col("_probe")[n] for n in range(3))
     name_length = F.length(text) - surplus
     start, end = ((name_length * cut / segments).cast("int") for cut in (number, number + 1))
-    parts = (name_length, F.lit(number), F.substring(text, start + (shift + 1), end - start))
-    return F.struct(*(part.alias(key) for part, key in zip(parts, _SEGMENT_KEY, strict=True)))
+    key = (name_length, number, F.substring(text, start + shift + 1, end - start))
+    probed = rows.withColumn("_probe", F.explode(F.lit([list(probe) for probe in probes])))
+    return probed.withColumns(dict(zip(_SEGMENT_KEY, key, strict=True))).drop("_probe")

@@ -10,14 +10,6 @@ from heritally.operators.uploads import timed_pairs
 SKETCH_BITS = 13
 
 
-def distinct_sketch(column: str) -> Column:
-    """Aggregate the non-null values into a mergeable HyperLogLog sketch.
-
-    Values are hashed first, because the sketch would skip empty text.
-    """
-    return F.hll_sketch_agg(F.when(F.col(column).isNotNull(), F.xxhash64(column)), SKETCH_BITS)
-
-
 def window_summaries(uploads: DataFrame, window_days: int = times.WINDOW_DAYS) -> DataFrame:
     """Per region and window: the number of ``pairs``, and sketches of ``monuments`` and ``authors``."""
     start = times.window_start(times.window_number("upload_date_ts", window_days), window_days)
@@ -26,8 +18,8 @@ def window_summaries(uploads: DataFrame, window_days: int = times.WINDOW_DAYS) -
         .groupBy("region", start.alias("window_start"))
         .agg(
             F.count("*").alias("pairs"),
-            distinct_sketch("monument").alias("monuments"),
-            distinct_sketch("author").alias("authors"),
+            _distinct_sketch("monument").alias("monuments"),
+            _distinct_sketch("author").alias("authors"),
         )
     )
 
@@ -50,3 +42,11 @@ def running_totals(summaries: DataFrame) -> DataFrame:
         F.hll_sketch_estimate(F.hll_union_agg("monuments").over(so_far)).alias("monuments_so_far"),
         F.hll_sketch_estimate(F.hll_union_agg("authors").over(so_far)).alias("authors_so_far"),
     )
+
+
+def _distinct_sketch(column: str) -> Column:
+    """Aggregate the non-null values into a mergeable HyperLogLog sketch.
+
+    Values are hashed first, because the sketch would skip empty text.
+    """
+    return F.hll_sketch_agg(F.when(F.col(column).isNotNull(), F.xxhash64(column)), SKETCH_BITS)

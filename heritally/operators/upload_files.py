@@ -4,29 +4,37 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from heritally.functions import csv_lines
+from heritally.operators.lookups import join_lookup
 from heritally.schemas import UPLOAD_FILE
+from heritally.sinks.scratch import materialize
 
 HEADER_LINE = 1
 
 
-def parse_upload_lines(lines: DataFrame) -> DataFrame:
+def parse_upload_lines(lines: DataFrame, *, by_header: bool = False) -> DataFrame:
     """Parse every line but headers and empty ones into its ``status`` and the upload columns.
 
     The status is ``ok``, ``short`` or ``long`` by the number of fields, or ``bad_quotes``, in which
-    case no field can be trusted and all are null. ``line_text`` is kept.
+    case no field can be trusted and all are null. ``line_text`` is kept. Columns bind by position.
+    With ``by_header``, a file whose header has all the right names in another order follows that.
     """
-    text, fields, expected = F.col("line_text"), F.col("fields"), len(UPLOAD_FILE)
+    text, names = F.col("line_text"), UPLOAD_FILE.names
+    records = lines.where((F.col("line_no") != HEADER_LINE) & (text != ""))
+    positions = [F.lit(n) for n in range(len(names))]
+    if by_header:
+        records = join_lookup(records, materialize(_reordered_files(lines)), "file_id", "left")
+        positions = [F.coalesce(F.get("positions", n), n) for n in positions]
     status = (
-        F.when(fields.isNull(), "bad_quotes")
-        .when(F.size(fields) < expected, "short")
-        .when(F.size(fields) > expected, "long")
-        .otherwise("ok")
+        F.when(csv_lines.is_well_quoted(text, len(names)), "ok")
+        .when(~csv_lines.is_well_quoted(text), "bad_quotes")
+        .when(F.size(csv_lines.raw_fields(text)) < len(names), "short")
+        .otherwise("long")
     )
-    values = (csv_lines.field_value(F.get(fields, n)).alias(name) for n, name in enumerate(UPLOAD_FILE.names))
+    values = (csv_lines.field_value(F.get("fields", n)).alias(name) for n, name in zip(positions, names, strict=True))
     return (
-        lines.where((F.col("line_no") != HEADER_LINE) & (text != ""))
-        .withColumn("fields", F.when(csv_lines.is_well_quoted(text), csv_lines.raw_fields(text)))
-        .select("file_id", "line_no", status.alias("status"), *values, "line_text")
+        records.withColumn("status", status)
+        .withColumn("fields", F.when(F.col("status") != "bad_quotes", csv_lines.raw_fields(text)))
+        .select("file_id", "line_no", "status", *values, "line_text")
     )
 
 
@@ -35,16 +43,26 @@ def header_audit(lines: DataFrame) -> DataFrame:
 
     Columns bind by position, so a file with reordered columns would be misread without any error.
     """
-    is_header = F.col("line_no") == HEADER_LINE
-    files = lines.groupBy("file_id").agg(F.count_if(~is_header & (F.col("line_text") != "")).alias("records"))
-    headers = lines.where(is_header).select(
-        "file_id", F.split(F.regexp_replace("line_text", r"\A\x{FEFF}", ""), ",").alias("names")
-    )
+    is_record = (F.col("line_no") != HEADER_LINE) & (F.col("line_text") != "")
+    files = lines.groupBy("file_id").agg(F.count_if(is_record).alias("records"))
     names = F.coalesce("names", F.array().cast("array<string>"))
     wrong = F.zip_with(names, F.lit(UPLOAD_FILE.names), lambda found, expected: ~found.eqNullSafe(expected))
-    return files.join(headers, "file_id", "left").select(
+    return files.join(_headers(lines), "file_id", "left").select(
         "file_id",
         F.size(F.array_remove(wrong, False)).alias("wrong_positions"),
         F.nullifzero(F.array_position(wrong, True)).cast("int").alias("first_wrong"),
         "records",
     )
+
+
+def _headers(lines: DataFrame) -> DataFrame:
+    names = F.split(F.regexp_replace("line_text", r"\A\x{FEFF}", ""), ",")
+    return lines.where(F.col("line_no") == HEADER_LINE).select("file_id", names.alias("names"))
+
+
+def _reordered_files(lines: DataFrame) -> DataFrame:
+    """The files whose header is the right one shuffled, with the ``positions`` of the upload columns."""
+    names, expected = F.col("names"), F.lit(UPLOAD_FILE.names)
+    positions = F.transform(expected, lambda name: (F.array_position(names, name) - 1).cast("int"))
+    reordered = _headers(lines).where((names != expected) & (F.sort_array(names) == F.sort_array(expected)))
+    return reordered.select("file_id", positions.alias("positions"))

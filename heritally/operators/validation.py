@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from heritally.functions import codes
 from heritally.functions.place_names import clean_place_name
-from heritally.functions.text import is_missing, list_items, strip_blanks
+from heritally.functions.text import LIST_SEPARATOR, is_missing, strip_blanks
 from heritally.functions.times import parse_iso_time
 from heritally.operators import territories
 from heritally.operators.linking import with_old_codes
@@ -25,13 +25,12 @@ def has_fault(faults: Iterable[str]) -> Column:
 
 def with_upload_faults(uploads: DataFrame) -> DataFrame:
     """Add the ``UPLOAD_FAULTS``: what would keep an upload off a leaderboard, or put it on a wrong one."""
-    ids = list_items("monument_id")
     return uploads.withColumns(
         {
             "no_author": is_missing(F.trim("author")),
             "bad_time": parse_iso_time(F.col("upload_date")).isNull(),
-            "no_monument": F.size(ids) == 0,
-            "bad_monument": ~F.forall(ids, codes.is_well_formed_id),
+            "no_monument": is_missing(F.btrim("monument_id", F.lit(LIST_SEPARATOR))),
+            "bad_monument": codes.holds_malformed_id(F.col("monument_id")),
         }
     )
 

@@ -4,10 +4,14 @@ Each choice is an aggregate that can be applied to its own output. Versions may
 any order, any number of times, and a much-edited key is thinned out before the shuffle.
 """
 
-from pyspark.sql import DataFrame
+from datetime import datetime
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from heritally.operators.lookups import join_lookup
 from heritally.schemas import UPLOAD_FILE
+from heritally.sinks.scratch import materialize
 
 
 def page_versions(uploads: DataFrame) -> DataFrame:
@@ -30,14 +34,46 @@ def current_pages(versions: DataFrame) -> DataFrame:
     )
 
 
-def winning_edits(edits: DataFrame) -> DataFrame:
-    """The latest edit of each id; ties go to the highest ``edit_id``. This works on a stream too."""
-    order = ["changed_at", "edit_id"]
-    details = [name for name in edits.columns if name not in ("id", *order)]
+def winning_edits(edits: DataFrame, *, at_each_time: bool = False) -> DataFrame:
+    """The latest edit of each id; ties go to the highest ``edit_id``. This works on a stream too.
+
+    With ``at_each_time`` there is a winner for every time at which the id was edited.
+    """
+    key, order = (["id", "changed_at"], ["edit_id"]) if at_each_time else (["id"], ["changed_at", "edit_id"])
+    details = [name for name in edits.columns if name not in key + order]
     return (
         edits.where(F.col("id").isNotNull())
-        .groupBy("id")
+        .groupBy(*key)
         .agg(F.max(F.struct(*order, *details)).alias("winner"))
-        .select("id", "winner.*")
+        .select(*key, "winner.*")
         .select(*edits.columns)
     )
+
+
+def listing_history(catalog: DataFrame, edits: DataFrame) -> DataFrame:
+    """Every version of every listing, valid from ``valid_from`` up to but excluding ``valid_to``.
+
+    ``valid_from`` is null for the rows of the catalog and ``valid_to`` for the current ones. A removal
+    ends a version without starting one, and of simultaneous edits only the winner ever took effect.
+    Edits are sorted hour by hour, so the history of a much-edited id never meets in one task.
+    """
+    effective = materialize(winning_edits(edits, at_each_time=True))
+    effective = effective.withColumn("hour", F.floor(F.unix_seconds("changed_at") / 3600))
+    hours = effective.groupBy("id", "hour").agg(F.min("changed_at").alias("opens"))
+    next_hours = hours.withColumn("next", F.lead("opens").over(Window.partitionBy("id").orderBy("hour")))
+    next_in_hour = F.lead("changed_at").over(Window.partitionBy("id", "hour").orderBy("changed_at"))
+    edited = (
+        effective.join(next_hours, ["id", "hour"])
+        .withColumns({"valid_from": F.col("changed_at"), "valid_to": F.coalesce(next_in_hour, "next")})
+        .where(~F.col("removed"))
+        .select(*catalog.columns, "edit_id", "valid_from", "valid_to")
+    )
+    first_edits = hours.groupBy("id").agg(F.min("opens").alias("valid_to"))
+    return edited.unionByName(join_lookup(catalog, first_edits, "id", "left"), allowMissingColumns=True)
+
+
+def listings_as_of(history: DataFrame, instant: datetime) -> DataFrame:
+    """The catalog as it stood at an instant, such as the opening of a contest."""
+    begun = F.col("valid_from").isNull() | (F.col("valid_from") <= F.lit(instant))
+    lasting = F.col("valid_to").isNull() | (F.col("valid_to") > F.lit(instant))
+    return history.where(begun & lasting).drop("valid_from", "valid_to")

@@ -10,29 +10,60 @@ from heritally.schemas import UPLOAD_FILE
 from heritally.sinks.scratch import scratch_path
 from heritally.sources.tables import Tables
 
+_FIELD = '("([^"]|"")*"|[^",]*)'
+_UNQUOTED = """CASE WHEN starts_with(f, '"') THEN replace(f[2:-2], '""', '"') ELSE f END"""
+_HEADERS = r"""
+headers AS (
+    SELECT file_id, string_split(regexp_replace(line_text, '^\x{FEFF}', ''), ',') AS found
+    FROM upload_lines WHERE line_no = 1
+)"""
+
+
+def _records_sql(position: str) -> str:
+    """The parsed records; ``position`` says where the column with a ``{name}`` and ``{number}`` is."""
+    values = (
+        f"nullif(fields[{position.format(name=name, number=number)}], '') AS {name}"
+        for number, name in enumerate(UPLOAD_FILE.names, 1)
+    )
+    return f"""
+    WITH {_HEADERS},
+    records AS (
+        SELECT file_id, line_no,
+               CASE WHEN regexp_full_match(line_text, '{_FIELD}(,{_FIELD})*')
+                    THEN [{_UNQUOTED} FOR f IN regexp_extract_all(line_text || ',', '{_FIELD},', 1)] END AS fields
+        FROM upload_lines WHERE line_no <> 1 AND line_text <> ''
+    )
+    SELECT file_id, line_no,
+           CASE WHEN fields IS NULL THEN 'bad_quotes' WHEN len(fields) < 15 THEN 'short'
+                WHEN len(fields) = 15 THEN 'ok' ELSE 'long' END AS status,
+           {", ".join(values)}
+    FROM records LEFT JOIN headers USING (file_id)
+    """
+
+
+def _stored_records(stored: intake.Intake) -> DataFrame:
+    return stored.together().fillna({"status": "ok"}).select("file_id", "line_no", "status", *UPLOAD_FILE.names)
+
 
 def ingest_upload_files(spark: SparkSession, table_dir: str) -> DataFrame:
     """Every record of the raw export files, parsed, with the status under which it was stored."""
-    stored = intake.ingest_upload_files(Tables(spark, table_dir).upload_lines, scratch_path(spark, "ingested"))
-    return stored.together().fillna({"status": "ok"}).select("file_id", "line_no", "status", *UPLOAD_FILE.names)
+    lines = Tables(spark, table_dir).upload_lines
+    return _stored_records(intake.ingest_upload_files(lines, scratch_path(spark, "ingested")))
 
 
-_FIELD = '("([^"]|"")*"|[^",]*)'
-_UNQUOTED = """CASE WHEN starts_with(f, '"') THEN replace(f[2:-2], '""', '"') ELSE f END"""
+INGEST_UPLOAD_FILES_SQL = _records_sql("{number}")
 
-INGEST_UPLOAD_FILES_SQL = f"""
-WITH records AS (
-    SELECT file_id, line_no,
-           CASE WHEN regexp_full_match(line_text, '{_FIELD}(,{_FIELD})*')
-                THEN [{_UNQUOTED} FOR f IN regexp_extract_all(line_text || ',', '{_FIELD},', 1)] END AS fields
-    FROM upload_lines WHERE line_no <> 1 AND line_text <> ''
+
+def ingest_upload_files_by_header(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Every record of the raw export files, with the columns of reordered files put back in place."""
+    lines = Tables(spark, table_dir).upload_lines
+    return _stored_records(intake.ingest_upload_files(lines, scratch_path(spark, "ingested"), by_header=True))
+
+
+INGEST_UPLOAD_FILES_BY_HEADER_SQL = _records_sql(
+    f"CASE WHEN list_sort(found) = {sorted(UPLOAD_FILE.names)} THEN list_position(found, '{{name}}') "
+    "ELSE {number} END"
 )
-SELECT file_id, line_no,
-       CASE WHEN fields IS NULL THEN 'bad_quotes' WHEN len(fields) < 15 THEN 'short'
-            WHEN len(fields) = 15 THEN 'ok' ELSE 'long' END AS status,
-       {", ".join(f"nullif(fields[{n}], '') AS {name}" for n, name in enumerate(UPLOAD_FILE.names, 1))}
-FROM records
-"""
 
 
 def upload_header_audit(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -40,16 +71,13 @@ def upload_header_audit(spark: SparkSession, table_dir: str) -> DataFrame:
     return upload_files.header_audit(Tables(spark, table_dir).upload_lines)
 
 
-UPLOAD_HEADER_AUDIT_SQL = rf"""
-WITH files AS (
-    SELECT file_id, count(*) FILTER (line_no <> 1 AND line_text <> '') AS records,
-           string_split(regexp_replace(min(line_text) FILTER (line_no = 1), '^\x{{FEFF}}', ''), ',') AS found
-    FROM upload_lines GROUP BY file_id
-),
+UPLOAD_HEADER_AUDIT_SQL = f"""
+WITH {_HEADERS},
+files AS (SELECT file_id, count(*) FILTER (line_no <> 1 AND line_text <> '') AS records FROM upload_lines GROUP BY 1),
 compared AS (
     SELECT *, [n FOR n IN generate_series(1, greatest(len(found), 15))
                IF found[n] IS DISTINCT FROM {UPLOAD_FILE.names}[n]] AS wrong
-    FROM files
+    FROM files LEFT JOIN headers USING (file_id)
 )
 SELECT file_id, len(wrong)::INT AS wrong_positions, wrong[1]::INT AS first_wrong, records FROM compared
 """

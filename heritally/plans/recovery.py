@@ -117,3 +117,31 @@ SELECT id, municipality, count(DISTINCT adm4) AS candidates,
             ELSE first(adm4 ORDER BY km, adm4) FILTER (km IS NOT NULL) END AS adm4
 FROM choices GROUP BY row_no, id, municipality
 """
+
+
+def coordinate_audit(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Linked listings whose coordinates miss their settlement, with the repair where there is one."""
+    tables = Tables(spark, table_dir)
+    return proximity.coordinate_audit(tables.catalog, tables.crosswalk, tables.gazetteer)
+
+
+COORDINATE_AUDIT_SQL = f"""
+WITH {LINKED}, {_CENTRES},
+checked AS MATERIALIZED (
+    SELECT row_number() OVER () AS row_no, id, adm4, lat, lon, centre
+    FROM outcomes JOIN (SELECT adm4, min(centre) AS centre FROM centres GROUP BY adm4) USING (adm4)
+    WHERE outcome = 'linked' AND centre IS NOT NULL AND coalesce(lat, lon) IS NOT NULL
+),
+readings(row_no, reading, lat, lon, centre) AS (
+    SELECT row_no, 'as_typed', lat, lon, centre FROM checked
+    UNION ALL SELECT row_no, 'decimal_comma', replace(lat, ',', '.'), replace(lon, ',', '.'), centre FROM checked
+    UNION ALL SELECT row_no, 'swapped', replace(lon, ',', '.'), replace(lat, ',', '.'), centre FROM checked
+),
+measured AS (SELECT *, {_DISTANCE_KM} AS km FROM (SELECT *, {_POINT} AS point FROM readings)),
+fitting AS (FROM measured WHERE km <= 10 QUALIFY row_number() OVER (PARTITION BY row_no ORDER BY reading) = 1)
+SELECT id, adm4, checked.lat, checked.lon,
+       coalesce(fitting.reading, CASE WHEN typed.km IS NULL THEN 'unusable' ELSE 'far' END) AS problem,
+       typed.km AS distance_km, fitting.lat AS fixed_lat, fitting.lon AS fixed_lon
+FROM checked JOIN measured typed USING (row_no) LEFT JOIN fitting USING (row_no)
+WHERE typed.reading = 'as_typed' AND problem <> 'as_typed'
+"""

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heritally.jobs import upkeep
+from heritally.operators import versions
 from heritally.plans.shared_sql import EDITED_CATALOG, PAIRS
 from heritally.schemas import UPLOAD_FILE
 from heritally.sinks.scratch import scratch_path
@@ -37,6 +38,26 @@ def merge_catalog_edits(spark: SparkSession, table_dir: str) -> DataFrame:
 MERGE_CATALOG_EDITS_SQL = f"WITH {EDITED_CATALOG} FROM edited"
 
 
+def catalog_history(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Every version of every listing with the time in which it was valid."""
+    tables = Tables(spark, table_dir)
+    return versions.listing_history(tables.catalog, tables.catalog_edits)
+
+
+CATALOG_HISTORY_SQL = """
+WITH spans AS (
+    SELECT *, lead(changed_at) OVER (PARTITION BY id ORDER BY changed_at, edit_id) AS replaced_at
+    FROM monument_edits WHERE id IS NOT NULL
+)
+SELECT id, name, municipality, image, adm2, lat, lon, edit_id,
+       make_timestamp(epoch_us(changed_at)) AS valid_from, make_timestamp(epoch_us(replaced_at)) AS valid_to
+FROM spans WHERE NOT removed AND replaced_at IS DISTINCT FROM changed_at
+UNION ALL
+SELECT *, NULL, NULL, (SELECT make_timestamp(epoch_us(min(changed_at))) FROM spans WHERE spans.id = monuments.id)
+FROM monuments
+"""
+
+
 def fill_catalog_images(spark: SparkSession, table_dir: str) -> DataFrame:
     """The stored catalog after each listing without a picture got its earliest contest photo."""
     tables = Tables(spark, table_dir)

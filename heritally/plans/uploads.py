@@ -67,6 +67,19 @@ FROM entries JOIN debuts USING (author) GROUP BY first_year, contest_year, cohor
 """
 
 
+def author_name_variants(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Author names that are another author's but for case or spaces, with the usual spelling."""
+    return participation.author_name_variants(Tables(spark, table_dir).uploads)
+
+
+AUTHOR_NAME_VARIANTS_SQL = """
+SELECT author,
+       first(author) OVER (PARTITION BY lower(replace(author, ' ', '')) ORDER BY count(*) DESC, author) AS usual_name,
+       count(*) AS upload_rows
+FROM uploads GROUP BY author QUALIFY author <> usual_name
+"""
+
+
 def camera_profile(spark: SparkSession, table_dir: str) -> DataFrame:
     """The users, photos and median resolution of each camera model."""
     return participation.camera_profile(Tables(spark, table_dir).uploads)

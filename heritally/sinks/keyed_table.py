@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from heritally.operators.lookups import join_lookup
 from heritally.sinks.batch_folder import BatchFolder
+from heritally.sinks.scratch import materialize, scratch_table
 
 _BEFORE_FIRST_BATCH = -1
 
@@ -35,14 +36,22 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self._overlay(*self._layers())
+        snapshot, changes = self._layers()
+        rows = self._all_versions(snapshot, changes)
+        if len(snapshot + changes) == 1:
+            return rows.drop("batch_id")
+        # Rewritten keys are found from the key columns alone. As a rule they are few enough to be
+        # broadcast, and then the rows themselves are not shuffled.
+        changed = self._latest_batches(rows, self._changes.read(changes))
+        rewritten = materialize(changed.where("rewritten").select(*self.key, "latest"))
+        rows = join_lookup(rows, rewritten, self.key, "left", nulls_match=True)
+        return rows.where(F.col("batch_id") == F.coalesce("latest", "batch_id")).drop("batch_id", "latest")
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Replace the rows of the keys that occur in ``rows``. The last batch may be repeated."""
         self._changes.write(rows, batch_id)
-        snapshot, changes = self._layers()
-        if len(changes) >= self._compact_every:
-            self._snapshots.write(self._overlay(snapshot, changes), batch_id)
+        if len(self._layers()[1]) >= self._compact_every:
+            self._snapshots.write(self.read(), batch_id)
 
     def merge(
         self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], batch_id: int | None = None
@@ -55,11 +64,14 @@ class KeyedTable:
         snapshot, changes = self._layers(math.inf if batch_id is None else batch_id)
         if batch_id is None:
             batch_id = max(snapshot + changes, default=_BEFORE_FIRST_BATCH) + 1
-        if snapshot or changes:
-            touched = rows.select(*self.key).distinct()
-            stored = join_lookup(self._overlay(snapshot, changes), touched, self.key, nulls_match=True)
-            rows = stored.unionByName(rows)
-        self.upsert(combine(rows), batch_id)
+        if not snapshot + changes:
+            self.upsert(combine(rows), batch_id)
+            return
+        versions = self._all_versions(snapshot, changes)
+        wanted = self._latest_batches(versions, rows).select(*self.key, F.col("latest").alias("batch_id"))
+        with scratch_table(versions.sparkSession, wanted) as known:
+            stored = join_lookup(versions, known, known.columns, nulls_match=True).drop("batch_id")
+            self.upsert(combine(stored.unionByName(rows)), batch_id)
 
     def _layers(self, before: float = math.inf) -> tuple[list[int], list[int]]:
         """The latest snapshot before a batch, if there is one, and the changes since."""
@@ -67,14 +79,16 @@ class KeyedTable:
         since = max(snapshot, default=-math.inf)
         return snapshot, [n for n in self._changes.batch_ids() if since < n < before]
 
-    def _overlay(self, snapshot: list[int], changes: list[int]) -> DataFrame:
-        if snapshot and not changes:
-            return self._snapshots.read(snapshot).drop("batch_id")
-        rows = self._changes.read(changes)
-        latest = rows.groupBy(*self.key).agg(F.max("batch_id").alias("batch_id"))
-        if len(changes) > 1:
-            rows = join_lookup(rows, latest, latest.columns, nulls_match=True)
-        if snapshot:
-            untouched = join_lookup(self._snapshots.read(snapshot), latest, self.key, "left_anti", nulls_match=True)
-            rows = untouched.unionByName(rows)
-        return rows.drop("batch_id")
+    def _all_versions(self, snapshot: list[int], changes: list[int]) -> DataFrame:
+        if snapshot and changes:
+            return self._snapshots.read(snapshot).unionByName(self._changes.read(changes))
+        return self._snapshots.read(snapshot) if snapshot else self._changes.read(changes)
+
+    def _latest_batches(self, versions: DataFrame, touched: DataFrame) -> DataFrame:
+        """For the stored keys that are also in ``touched``: their ``latest`` batch, and if ``rewritten``."""
+        first, last = F.min("batch_id"), F.max("batch_id")
+        return (
+            join_lookup(versions, touched.select(*self.key).distinct(), self.key, nulls_match=True)
+            .groupBy(*self.key)
+            .agg(last.alias("latest"), (first < last).alias("rewritten"))
+        )

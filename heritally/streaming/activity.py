@@ -6,7 +6,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from heritally.functions.times import DEFAULT_DELAY, window_bounds
 from heritally.operators.lookups import join_lookup
-from heritally.operators.summaries import distinct_sketch
 from heritally.operators.uploads import contest_entries, timed_pairs
 from heritally.sinks.batch_folder import BatchFolder
 from heritally.sinks.scratch import scratch_table
@@ -15,6 +14,8 @@ from heritally.streaming.runtime import StreamSettings
 SLIDING_ACTIVITY = "sliding_activity"
 SESSIONS = "sessions"
 
+_STANDARD_ERROR = 0.035
+
 # Merges each task's rows into sessions before the shuffle, which thins out the busiest author.
 _MERGE_SESSIONS_EARLY = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
 
@@ -37,8 +38,8 @@ def start_sliding_activity(
         .groupBy(F.window("upload_date_ts", window, slide), "region")
         .agg(
             F.count("*").alias("pairs"),
-            F.hll_sketch_estimate(distinct_sketch("author")).alias("authors"),
-            F.hll_sketch_estimate(distinct_sketch("monument")).alias("monuments"),
+            F.approx_count_distinct("author", _STANDARD_ERROR).alias("authors"),
+            F.approx_count_distinct("monument", _STANDARD_ERROR).alias("monuments"),
         )
         .select(*window_bounds(), "region", "pairs", "authors", "monuments")
     )

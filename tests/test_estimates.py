@@ -45,6 +45,20 @@ def test_cumulative_leaderboard(spark, table_dir):
     assert_best_first(result)
 
 
+def test_estimate_audit_compares_the_published_with_the_exact_leaderboard(spark, table_dir):
+    estimates = {row[:2]: row[3] for row in leaderboards.cumulative_leaderboard(spark, table_dir).collect()}
+    exact = {row[:2]: row[3] for row in run_sql(table_dir, f"WITH {ALL_TIME}").fetchall()}
+    expected = []
+    for region in {region for _, region in exact}:
+        counts = [(estimates[key], count) for key, count in exact.items() if key[1] == region]
+        errors = [abs(estimate - count) for estimate, count in counts]
+        relative = sum(abs(estimate - count) / count for estimate, count in counts) / len(counts)
+        leaders = {count for estimate, count in counts if estimate == max(counts)[0]}
+        holds = leaders == {max(count for _, count in counts)}
+        expected.append((region, len(counts), sum(map(bool, errors)), max(errors), relative, holds))
+    assert bag(leaderboards.leaderboard_estimate_audit(spark, table_dir)) == bag(expected)
+
+
 def test_cumulative_stream(spark, awkward_dir):
     result = streams.cumulative_leaderboard_stream(spark, awkward_dir)
     exact = run_sql(awkward_dir, f"WITH {FROM_CSV}, {ALL_TIME}").project("* EXCLUDE (pairs)")

@@ -1,11 +1,14 @@
 """What the batch jobs store, and what happens when they run again."""
 
+from datetime import UTC, datetime
+
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from heritally import Language, Level, schemas
 from heritally.jobs import history, intake, linking, upkeep
+from heritally.operators import versions
 from heritally.plans import upkeep as upkeep_queries
 from heritally.sources.csv_files import write_csv
 from heritally.sources.tables import Tables
@@ -90,6 +93,13 @@ def test_edits_can_be_applied_twice_and_out_of_order(spark, tables, output):
     assert bag(spark.read.parquet(f"{output}/quarantine")) == bag(tables.catalog_edits.where("id is null"))
 
 
+def test_the_history_at_an_instant_is_the_catalog_with_the_edits_until_then(tables, output):
+    instant = datetime(2024, 7, 2, tzinfo=UTC)
+    earlier = tables.catalog_edits.where(F.col("changed_at") <= F.lit(instant))
+    then = versions.listings_as_of(versions.listing_history(tables.catalog, tables.catalog_edits), instant)
+    assert bag(then) == bag(upkeep.merge_catalog_edits(tables.catalog, earlier, output))
+
+
 def test_filling_images_keeps_other_columns_and_is_final(tables, output):
     once = upkeep.fill_catalog_images(tables.catalog, tables.uploads, f"{output}/once")
     twice = upkeep.fill_catalog_images(once, tables.uploads, f"{output}/twice")
