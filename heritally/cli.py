@@ -3,6 +3,7 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -52,7 +53,7 @@ _OPTIONS = {
 
 # Inputs that are read as CSV unless their path ends in ".parquet". All others are Parquet.
 _CSV_READERS = {
-    "catalog": csv_files.read_catalog,
+    "catalog": partial(csv_files.read_catalog, keep_adm2=True),
     "crosswalk": csv_files.read_crosswalk,
     "gazetteer": csv_files.read_gazetteer,
     "uploads": csv_files.read_uploads,
@@ -85,8 +86,9 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--output", help="new Parquet folder for the result")
     query.add_argument("--show", type=int, default=20, help="rows to print (%(default)s)")
 
-    report_parameters = "catalog crosswalk gazetteer language level mode"
-    report = command("link-and-report", _link_and_report, linking.link_and_report, report_parameters)
+    report = command("link-and-report", _link_and_report, linking.link_and_report, "language level mode")
+    for table in ("catalog", "crosswalk", "gazetteer"):
+        report.add_argument(f"--{table}", required=True, help="CSV")
     report.add_argument("--output", required=True)
 
     for name, (job, parameters) in BATCH_JOBS.items():

@@ -38,7 +38,7 @@ def author_segments(uploads: DataFrame, segments: int = 5, seed: int = 1) -> Dat
     if not centres:
         return authors.withColumn("segment", F.lit(0))
     if len(centres) > segments:
-        learner = KMeans(k=segments, initSteps=segments, seed=seed, weightCol="weight", maxIter=100, tol=1e-2)
+        learner = KMeans(k=segments, initSteps=segments, seed=seed, weightCol="weight", maxIter=100)
         model = learner.fit(points.withColumn("features", array_to_vector(_point())))
         centres = _all_in_use(authors, [centre.tolist() for centre in model.clusterCenters()], segments)
     return authors.withColumn("segment", _nearest(centres)["segment"])

@@ -66,7 +66,7 @@ def unknown_monument_ids(catalog: DataFrame, uploads: DataFrame) -> DataFrame:
 def most_photographed(uploads: DataFrame, one_in: int = 1000) -> DataFrame:
     """The monuments, listed or not, that have at least one in ``one_in`` of all pairs. Counts are exact."""
     counts = upload_pairs(uploads).groupBy("monument").agg(F.count("*").alias("pairs"))
-    total = upload_pairs(uploads).agg(F.count("*")).scalar()
+    total = counts.agg(F.sum("pairs")).scalar()
     return counts.withColumn("total_pairs", total).where(F.col("pairs") * one_in >= F.col("total_pairs"))
 
 

@@ -10,8 +10,13 @@ from pyspark.sql.types import StructType
 
 from heritally.schemas import UPLOAD_FILE
 from heritally.session import session_settings
+from heritally.sinks import folders
 from heritally.sources.streams import watch_folder
 
+# What sinks that go by batch ids leave behind. A new checkpoint would count from 0 again, and its
+# batches would be taken for repeats.
+_BATCHES = "/{batch_id=*,changes,_spark_metadata}"
+
 _ROCKSDB_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -66,6 +71,8 @@ class StreamSettings:
         self, spark: SparkSession, job: str, writer: DataStreamWriter, needs: Mapping[str, str] | None = None
     ) -> StreamingQuery:
         """Start a job. ``needs`` holds the session settings on which the job relies."""
+        if not folders.matching(spark, self.checkpoint(job)) and folders.matching(spark, self.output(job) + _BATCHES):
+            raise RuntimeError(f"{self.output(job)} holds the batches of an earlier job; resume from its checkpoint")
         overrides = dict(needs or {})
         if self.state_on_disk:
             overrides |= _ROCKSDB_STATE

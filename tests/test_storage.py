@@ -19,7 +19,7 @@ from tests.support import bag, frame
 
 def test_csv_keeps_every_value_but_empty_text(spark, tmp_path):
     dice = random.Random(5)
-    pieces = ["0", "я", "𝔄", '"', ",", "\\", "\n", "\r", "\r\n", " ", "\t", "#", "'", "null"]
+    pieces = ["0", "я", "𝔄", '"', ",", "\\", "\n", "\r", "\r\n", " ", "\t", "#", "'", "null", "\0", "\N{BOM}"]
     rows = [tuple("".join(dice.choices(pieces, k=dice.randrange(5))) for _ in range(4)) for _ in range(2000)]
     rows += [(None,) * 4, tuple(schemas.CROSSWALK.names)]
     csv_files.write_csv(frame(spark, schemas.CROSSWALK, rows), str(tmp_path / "csv"))
@@ -51,19 +51,15 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
     assert sorted((Path(row.file_id).name, row.line_no, row.line_text) for row in found) == expected
 
 
-def test_a_repeated_batch_replaces_itself_and_an_unfinished_one_is_not_read(spark, tmp_path):
+def test_a_complete_batch_never_changes_and_an_unfinished_one_is_written_anew(spark, tmp_path):
     folder = BatchFolder(spark, str(tmp_path))
-    for batch_id in (0, 1, 1, 2):
-        folder.write(spark.range(batch_id, batch_id + 1), batch_id)
-    (tmp_path / "batch_id=2" / "_SUCCESS").unlink()
-    assert sorted(folder.read().collect()) == [(0, 0), (1, 1)]
+    for value, batch_id in ((10, 0), (11, 0), (12, 1)):
+        folder.write(spark.range(value, value + 1), batch_id)
+    (tmp_path / "batch_id=1" / "_SUCCESS").unlink()
+    assert folder.read().collect() == [(10, 0)]
 
-
-def test_a_job_without_its_checkpoint_cannot_overwrite_published_batches(spark, tmp_path):
-    folder = BatchFolder(spark, str(tmp_path))
-    folder.write(spark.range(1), 1)
-    with pytest.raises(RuntimeError, match="resume from its checkpoint"):
-        folder.write(spark.range(1), 0)
+    folder.write(spark.range(13, 14), 1)
+    assert sorted(folder.read().collect()) == [(10, 0), (13, 1)]
 
 
 @pytest.mark.parametrize("compact_every", [2, 100])

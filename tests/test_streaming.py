@@ -1,6 +1,7 @@
 """The streaming jobs, fed by hand and stopped, crashed and resumed between deliveries."""
 
 import csv
+import os
 from dataclasses import replace
 from datetime import datetime
 from pathlib import Path
@@ -32,13 +33,13 @@ class Job:
             str(self.inbox), self.output, str(self.checkpoint), until_idle=True, state_partitions=2
         )
 
-    def deliver(self, *rows: dict):
+    def deliver(self, *rows: dict) -> Path:
         draft = self.inbox / ".draft"
         with draft.open("w", newline="", encoding="utf-8") as file:
             writer = csv.DictWriter(file, self.columns, extrasaction="ignore")
             writer.writeheader()
             writer.writerows(rows)
-        draft.rename(self.inbox / f"{len(list(self.inbox.iterdir()))}.csv")
+        return draft.rename(self.inbox / f"{len(list(self.inbox.iterdir()))}.csv")
 
     def run(self, *rows: dict):
         """Deliver the rows, if any, and run until all files are handled."""
@@ -99,6 +100,20 @@ def test_a_running_stream_picks_up_new_files_and_drops_late_rows(spark, windowed
     assert published_windows(windowed) == [(instant("10:20"), "Bo", "East", 1)]
 
 
+def test_a_job_that_lost_its_checkpoint_does_not_start_on_its_old_output(spark, windowed, tmp_path):
+    windowed.run(upload("Ann", at("10:00"), "14-1"))
+    with pytest.raises(RuntimeError, match="resume from its checkpoint"):
+        windowed.start(spark, replace(windowed.settings, checkpoint_dir=f"{tmp_path}/new"), **windowed.arguments)
+
+
+def test_a_file_is_read_however_long_ago_it_was_written(spark, tmp_path):
+    job = Job(spark, tmp_path, archive.start_pairs_archive)
+    job.run(upload("Ann", None, "a"))
+    os.utime(job.deliver(upload("Ann", None, "b")), (1e9, 1e9))
+    job.run()
+    assert archive.read_pairs_archive(spark, job.output).count() == 2
+
+
 def test_starting_a_stream_leaves_the_session_as_it_was(spark, windowed):
     before = spark.conf.getAll
     windowed.run(upload("Ann", at("10:00"), "14-1"))
