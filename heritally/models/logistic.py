@@ -5,6 +5,8 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from heritally.session import cached
+
 
 def fit_probability(examples: DataFrame, label: str, weight: str | None = None, penalty: float = 5.0) -> Column:
     """Learn a boolean ``label`` from the array of numbers in ``features``.
@@ -19,11 +21,12 @@ def fit_probability(examples: DataFrame, label: str, weight: str | None = None,
         F.col(label).cast("double").alias("label"),
         (F.col(weight) if weight else F.lit(1)).alias("weight"),
     )
-    size, positive = training.agg(F.sum("weight"), F.sum(F.col("weight") * F.col("label"))).fillna(0).first()
-    if positive in (0, size):
-        return F.lit((positive + 1) / (size + 2))
-    learner = GeneralizedLinearRegression(family="binomial", weightCol="weight", regParam=penalty / size, tol=0.01)
-    model = learner.fit(training)
+    with cached(training):
+        size, positive = training.agg(F.sum("weight"), F.sum(F.col("weight") * F.col("label"))).fillna(0).first()
+        if positive in (0, size):
+            return F.lit((positive + 1) / (size + 2))
+        learner = GeneralizedLinearRegression(family="binomial", weightCol="weight", regParam=penalty / size, tol=0.01)
+        model = learner.fit(training)
     terms = F.zip_with("features", F.lit(model.coefficients.toArray()), lambda value, factor: value * factor)
     margin = F.aggregate(terms, F.lit(model.intercept), lambda total, term: total + term)
     return 1 / (1 + F.exp(-margin))

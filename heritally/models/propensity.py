@@ -38,7 +38,7 @@ def pictured_propensity(catalog: DataFrame, folds: int = 3) -> DataFrame:
     examples = profiles.select("fold", "features", F.explode(outcomes).alias("pictured", "monuments"))
 
     def held_out(fold: int) -> Column:
-        others = examples.where(F.col("fold") != fold)
+        others = examples.where((F.col("fold") != fold) & (F.col("monuments") > 0))
         return F.when(F.col("fold") == fold, fit_probability(others, "pictured", "monuments"))
 
     scores = profiles.select("fold", "traits", F.coalesce(*map(held_out, range(folds))).alias("probability"))

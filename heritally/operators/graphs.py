@@ -10,10 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from heritally.operators.lookups import join_lookup
+from heritally.session import cached, partitions_for
 from heritally.sinks.scratch import materialize
 
-EDGES_PER_SHARD = 250_000
-
+_ARCS_PER_PARTITION = 50_000
 _ITERATIONS_PER_TABLE = 5
 
 
@@ -54,46 +54,50 @@ def nearest_labels(memberships: DataFrame, labelled: DataFrame) -> DataFrame:
 
 
 def page_rank(
-    edges: DataFrame, iterations: int = 20, damping: float = 0.85, edges_per_shard: int = EDGES_PER_SHARD
+    edges: DataFrame,
+    iterations: int = 20,
+    damping: float = 0.85,
+    *,
+    edges_per_shard: int = 100_000,
+    broadcast_arcs: int = 500_000,
 ) -> DataFrame:
     """The PageRank ``score`` and number of ``neighbours`` of every ``node`` of an undirected graph.
 
     ``edges`` has two columns of one type and lists each edge once. Nodes are numbered first, so the
     iterations shuffle only numbers. The edges are laid out once and never shuffled again. Those of
     a hub are dealt out to shards of about ``edges_per_shard``, each of which gets a copy of its score.
+    A graph is broadcast instead if its edges, counted both ways, are no more than ``broadcast_arcs``.
     """
     arcs = _both_ways(materialize(edges.toDF("a", "b")))
     degrees = arcs.groupBy("node").agg(F.count("*").alias("neighbours"))
     nodes = materialize(degrees.withColumn("number", F.monotonically_increasing_id()))
-    even_share = 1 / max(nodes.count(), 1)
+    node_count, arc_count = nodes.agg(F.count("*"), F.sum("neighbours")).first()
+    if not node_count:
+        return degrees.withColumn("score", F.lit(0.0))
+    even_share = 1 / node_count
+    # Adaptive execution leaves the partitions of cached rows alone, so they are sized here.
+    partitions = partitions_for(edges.sparkSession, arc_count, _ARCS_PER_PARTITION)
 
     shard_count = F.ceil(F.col("neighbours") / edges_per_shard)
     targets = nodes.select(F.col("node").alias("neighbour"), F.col("number").alias("target"))
     numbered = join_lookup(join_lookup(arcs, nodes, "node"), targets, "neighbour")
     links = (
         numbered.select("number", F.pmod(F.xxhash64("target"), shard_count).alias("shard"), "target")
-        .repartition("number", "shard")
+        .repartition(partitions, "number", "shard")
         .sortWithinPartitions("number", "shard")
-        .persist()
     )
-    received = F.sum(F.col("score") / F.col("neighbours"))
+    new_score = (1 - damping) * even_share + damping * F.sum(F.col("score") / F.col("neighbours"))
+    figures = F.count("*").alias("neighbours"), new_score.alias("score")
+    each_shard = F.explode(F.sequence(F.lit(0), shard_count - 1))
     scores = nodes.select("number", "neighbours", F.lit(even_share).alias("score"))
-    try:
+    with cached(links):
+        # Counting also fills the cache, after which the planner can rely on its layout.
+        routes = links.hint("broadcast" if links.count() <= broadcast_arcs else "merge")
         for done in range(1, iterations + 1):
-            copies = scores.withColumn("shard", F.explode(F.sequence(F.lit(0), shard_count - 1)))
-            scores = (
-                links.hint("merge")
-                .join(copies, ["number", "shard"])
-                .groupBy(F.col("target").alias("number"))
-                .agg(
-                    F.count("*").alias("neighbours"),
-                    ((1 - damping) * even_share + damping * received).alias("score"),
-                )
-            )
+            sent = scores.withColumn("shard", each_shard).join(routes, ["number", "shard"])
+            scores = sent.groupBy(F.col("target").alias("number")).agg(*figures)
             if done % _ITERATIONS_PER_TABLE == 0 or done == iterations:
                 scores = materialize(scores)
-    finally:
-        links.unpersist()
     return nodes.select("node", "number").join(scores, "number").drop("number")
 
 

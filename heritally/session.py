@@ -1,9 +1,15 @@
-"""Temporary changes to a session's settings."""
+"""Working with a session's settings and its cache."""
 
+import math
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+
+def partitions_for(spark: SparkSession, size: int, size_per_partition: int) -> int:
+    """The session's number of shuffle partitions, or fewer if the data would not fill that many."""
+    return min(max(math.ceil(size / size_per_partition), 1), int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 @contextmanager
@@ -20,3 +26,13 @@ def session_settings(spark: SparkSession, overrides: Mapping[str, str]) -> Itera
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[None]:
+    """Keep the rows in Spark's cache within a ``with`` block. Lost partitions are computed again."""
+    rows.persist()
+    try:
+        yield
+    finally:
+        rows.unpersist()

@@ -1,7 +1,6 @@
 """What all streaming jobs share: their settings, and how they are started."""
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -83,13 +82,3 @@ class StreamSettings:
         # A stream copies the session's settings when it starts.
         with session_settings(spark, {**overrides, **self.conf}):
             return writer.option("checkpointLocation", self.checkpoint(job)).start()
-
-
-@contextmanager
-def cached(batch: DataFrame) -> Iterator[DataFrame]:
-    """Cache a micro-batch that is used more than once, so that its state is updated only once."""
-    batch.persist()
-    try:
-        yield batch
-    finally:
-        batch.unpersist()

@@ -144,8 +144,8 @@ def test_nearest_labels_are_all_those_at_the_least_distance(spark, dice):
     assert bag(graphs.nearest_labels(memberships, frame(spark, "node int, label string", labels))) == bag(expected)
 
 
-@pytest.mark.parametrize("edges_per_shard", [4, graphs.EDGES_PER_SHARD])
-def test_page_rank_does_not_depend_on_sharding(spark, dice, edges_per_shard):
+@pytest.mark.parametrize("layout", [{}, {"edges_per_shard": 4, "broadcast_arcs": 0}])
+def test_page_rank_does_not_depend_on_sharding(spark, dice, layout):
     edges = {(dice.choice([0, dice.randrange(10)]), dice.randrange(10, 60)) for _ in range(120)}
     neighbours = adjacency(edges)
     scores = dict.fromkeys(neighbours, 1 / len(neighbours))
@@ -153,6 +153,6 @@ def test_page_rank_does_not_depend_on_sharding(spark, dice, edges_per_shard):
         shares = {node: score / len(neighbours[node]) for node, score in scores.items()}
         scores = {node: 0.15 / len(scores) + 0.85 * sum(map(shares.get, neighbours[node])) for node in scores}
 
-    found = graphs.page_rank(frame(spark, "a int, b int", edges), 7, edges_per_shard=edges_per_shard).collect()
+    found = graphs.page_rank(frame(spark, "a int, b int", edges), 7, **layout).collect()
     assert {row.node: row.score for row in found} == pytest.approx(scores)
     assert {row.node: row.neighbours for row in found} == {node: len(near) for node, near in neighbours.items()}
