@@ -68,11 +68,11 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="heritally", description=__doc__)
+    parser = argparse.ArgumentParser(prog="heritally", description=_plain(__doc__))
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def command(name: str, run: Callable, job: Callable, parameters: str = "") -> argparse.ArgumentParser:
-        sub = commands.add_parser(name, help=_summary(job), description=inspect.getdoc(job))
+        sub = commands.add_parser(name, help=_summary(job), description=_plain(inspect.getdoc(job)))
         sub.set_defaults(run=run, job=job, parameters=parameters.split())
         for parameter in parameters.split():
             table = {"required": True, "help": "CSV, or *.parquet" if parameter in _CSV_READERS else "Parquet"}
@@ -151,7 +151,11 @@ def _read(name: str, path: str) -> DataFrame:
 
 
 def _summary(function: Callable) -> str:
-    return inspect.getdoc(function).partition("\n")[0].replace("``", "")
+    return _plain(inspect.getdoc(function)).partition("\n")[0]
+
+
+def _plain(docstring: str) -> str:
+    return docstring.replace("``", "")
 
 
 def _session() -> SparkSession:

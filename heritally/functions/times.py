@@ -12,27 +12,26 @@ DEFAULT_WINDOW = f"{WINDOW_DAYS} days"
 # How long a stream waits for stragglers before it publishes a window.
 DEFAULT_DELAY = "1 day"
 
-_DATE = r"\d{4}-\d\d-\d\d"
-_CLOCK = r"[T ]\d\d:\d\d:\d\d(?:\.\d+)?"
-_ZONE = r"(?:Z|[+-]\d\d:\d\d)"
+_DATE = r"\d{4}-\d\d?-\d\d?"
+_MINUTE = _DATE + r"[T ]\d\d?:\d\d?"
+_SECOND = _MINUTE + r":\d\d?(?:\.\d+)?"
+_ZONED = _SECOND + r"(?:Z| UTC|[+-]\d\d(?::?\d\d)?)"
 
-
-def _alone(pattern: str) -> str:
-    return rf"\A\s*({pattern})\s*\z"
+# The shapes that lack a zone, each with what completes it.
+_DEFAULTS = {_SECOND: "Z", _MINUTE: ":00Z", _DATE: "T00:00:00Z"}
 
 
 def parse_iso_time(text: Column) -> Column:
     """Read an ISO 8601 date, with optional clock, fraction and zone, as an instant.
 
     The defaults are midnight and UTC. Impossible times and any other text give null. The shape is
-    checked first because Spark's cast would also accept a bare year, or a bare clock as of today.
+    checked first because Spark's cast would also accept a bare year, or a bare clock as of today:
+    one stray "4000" would push a stream's watermark past every upload still to come.
     """
-    local_time, bare_date = _alone(_DATE + _CLOCK), _alone(_DATE)
-    zoned = (
-        F.when(text.rlike(_alone(_DATE + _CLOCK + _ZONE)), text)
-        .when(text.rlike(local_time), F.regexp_replace(text, local_time, "$1Z"))
-        .when(text.rlike(bare_date), F.regexp_replace(text, bare_date, "$1T00:00:00Z"))
-    )
+    zoned = F.when(text.rlike(rf"\A\s*{_ZONED}\s*\z"), text)
+    for shape, default in _DEFAULTS.items():
+        pattern = rf"\A\s*({shape})\s*\z"
+        zoned = zoned.when(text.rlike(pattern), F.regexp_replace(text, pattern, f"$1{default}"))
     return zoned.try_cast("timestamp")
 
 

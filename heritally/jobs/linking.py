@@ -23,15 +23,16 @@ def link_and_report(
     level: Level = Level.REGION,
     mode: str = "errorifexists",
     show: bool = True,
+    **csv_options: str | bool,
 ) -> DataFrame:
     """Store the linked catalog in ``output_dir`` and return its photo coverage at ``level``.
 
     The catalog is read and linked once; the report and the previews come from the stored rows. By
-    default the job fails rather than replace an earlier result.
+    default the job fails rather than replace an earlier result. ``csv_options`` go to the readers.
     """
-    catalog = csv_files.read_catalog(spark, catalog_csv)
-    crosswalk = csv_files.read_crosswalk(spark, crosswalk_csv)
-    gazetteer = csv_files.read_gazetteer(spark, gazetteer_csv)
+    catalog = csv_files.read_catalog(spark, catalog_csv, **csv_options)
+    crosswalk = csv_files.read_crosswalk(spark, crosswalk_csv, **csv_options)
+    gazetteer = csv_files.read_gazetteer(spark, gazetteer_csv, **csv_options)
     linked = save(linking.link_catalog(catalog, crosswalk, gazetteer, language), output_dir, mode)
     report = coverage.photo_coverage(linked, gazetteer, [Level(level)], language).drop("adm_level")
     if show:

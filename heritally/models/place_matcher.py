@@ -20,7 +20,7 @@ from heritally.operators.linking import with_link_outcome
 from heritally.operators.lookups import join_lookup
 from heritally.operators.similar_names import join_similar
 from heritally.schemas import Level
-from heritally.sinks.scratch import materialize
+from heritally.scratch import materialize
 
 MAX_EDITS = 2
 

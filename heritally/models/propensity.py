@@ -10,7 +10,7 @@ from heritally.functions.measures import has_picture
 from heritally.functions.place_names import type_word
 from heritally.models.logistic import fit_probability
 from heritally.operators.lookups import join_lookup
-from heritally.sinks.scratch import materialize
+from heritally.scratch import materialize
 
 _MODELLED_TRAITS = 1024
 

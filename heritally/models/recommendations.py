@@ -14,7 +14,7 @@ from heritally.operators.lookups import join_lookup
 from heritally.operators.monuments import in_catalog
 from heritally.operators.ranking import with_position
 from heritally.operators.uploads import contest_entries
-from heritally.sinks.scratch import materialize
+from heritally.scratch import materialize
 
 # An area is a prefix of monument ids: none for the country, ``RR-DDD`` for a district.
 _COUNTRY = ""

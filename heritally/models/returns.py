@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from heritally.functions.times import utc_date
 from heritally.models.logistic import fit_probability
 from heritally.operators.uploads import contest_entries
-from heritally.sinks.scratch import materialize
+from heritally.scratch import materialize
 
 
 def author_return_forecast(uploads: DataFrame, target_year: int, training_years: int = 3) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from heritally.functions.times import utc_date
 from heritally.operators.uploads import signed, upload_pairs
-from heritally.sinks.scratch import materialize
+from heritally.scratch import materialize
 
 ACTIVITY = ("photos", "monuments", "regions", "active_days")
 
@@ -40,10 +40,31 @@ def author_segments(uploads: DataFrame, segments: int = 5, seed: int = 1) -> Dat
     if len(centres) > segments:
         learner = KMeans(k=segments, initSteps=segments, seed=seed, weightCol="weight", maxIter=100)
         model = learner.fit(points.withColumn("features", array_to_vector(_point())))
-        centres = _all_in_use(authors, [centre.tolist() for centre in model.clusterCenters()], segments)
+        centres = refill_empty_segments(authors, [centre.tolist() for centre in model.clusterCenters()], segments)
     return authors.withColumn("segment", _nearest(centres)["segment"])
 
 
+def refill_empty_segments(authors: DataFrame, centres: Centres, wanted: int) -> Centres:
+    """K-means can end with empty or too few clusters: start each of those anew at the worst-served author.
+
+    There must be ``wanted`` distinct points. The centres come back ordered from least to most active.
+    """
+    while True:
+        centres = sorted(centres, key=sum)
+        farthest = (
+            authors.select(_nearest(centres).alias("nearest"), _point().alias("point"))
+            .groupBy("nearest.segment")
+            .agg(F.max(F.struct("nearest.distance", "point")).alias("author"))
+            .collect()
+        )
+        if len(farthest) == wanted:
+            return centres
+        worst_served = max(row.author for row in farthest)
+        if worst_served.distance == 0:
+            raise ValueError(f"there are fewer than {wanted} distinct points")
+        centres = [*(centres[row.segment] for row in farthest), worst_served.point]
+
+
 def _point() -> Column:
     return F.array(*map(F.log1p, ACTIVITY))
 
@@ -56,19 +77,3 @@ def _nearest(centres: Centres) -> Column:
         return F.struct(reduce(add, gaps).alias("distance"), F.lit(number).alias("segment"))
 
     return F.array_min(F.array(*(option(number, centre) for number, centre in enumerate(centres))))
-
-
-def _all_in_use(authors: DataFrame, centres: Centres, wanted: int) -> Centres:
-    """K-means can end with empty or too few clusters. Start those anew at the worst-served author."""
-    while True:
-        centres = sorted(centres, key=sum)
-        farthest = (
-            authors.select(_nearest(centres).alias("nearest"), _point().alias("point"))
-            .groupBy("nearest.segment")
-            .agg(F.max(F.struct("nearest.distance", "point")).alias("author"))
-            .collect()
-        )
-        distance, point = max(row.author for row in farthest)
-        if len(farthest) == wanted or distance < 1e-18:
-            return centres
-        centres = [*(centres[row.segment] for row in farthest), point]

@@ -13,7 +13,7 @@ from heritally.operators.monuments import in_catalog, unpictured_ids
 from heritally.operators.ranking import with_ranking
 from heritally.operators.uploads import contest_entries, signed, upload_pairs
 from heritally.schemas import Level
-from heritally.sinks.scratch import materialize
+from heritally.scratch import materialize
 
 
 def top_authors_per_region(uploads: DataFrame, gazetteer: DataFrame, top: int = 10) -> DataFrame:

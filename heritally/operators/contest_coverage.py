@@ -10,7 +10,7 @@ from heritally.operators.monuments import image_status
 from heritally.operators.ranking import with_ranking
 from heritally.operators.uploads import timed_pairs, upload_pairs
 from heritally.schemas import Level
-from heritally.sinks.scratch import materialize
+from heritally.scratch import materialize
 
 
 def coverage_with_uploads(linked: DataFrame, uploads: DataFrame, area: str = "adm3") -> DataFrame:

@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from heritally.operators.lookups import join_lookup
+from heritally.scratch import materialize
 from heritally.session import cached, partitions_for
-from heritally.sinks.scratch import materialize
 
 _ARCS_PER_PARTITION = 50_000
 _ITERATIONS_PER_TABLE = 5

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from heritally.functions import times
 from heritally.operators.lookups import join_lookup
 from heritally.operators.uploads import timed_pairs
-from heritally.sinks.scratch import materialize
+from heritally.scratch import materialize
 
 
 def late_upload_audit(

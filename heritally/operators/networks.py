@@ -8,7 +8,7 @@ from heritally.operators import graphs
 from heritally.operators.lookups import join_lookup
 from heritally.operators.monuments import in_catalog
 from heritally.operators.uploads import signed, upload_pairs
-from heritally.sinks.scratch import materialize
+from heritally.scratch import materialize
 
 
 def group_shots(uploads: DataFrame, catalog: DataFrame) -> DataFrame:

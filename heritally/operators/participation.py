@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from heritally.functions.measures import percentage
 from heritally.functions.text import empty_as_null
-from heritally.functions.times import parse_iso_time, utc_year
+from heritally.functions.times import parse_iso_time, utc_date, utc_year
 from heritally.operators.lookups import join_lookup
 from heritally.operators.ranking import exact_median
 from heritally.operators.uploads import contest_entries, signed, timed_pairs
@@ -30,6 +30,13 @@ def contest_year_summary(uploads: DataFrame) -> DataFrame:
     )
 
 
+def daily_totals(pairs: DataFrame) -> DataFrame:
+    """The ``pairs`` and distinct ``monuments`` per region and UTC day."""
+    return pairs.groupBy("region", utc_date("upload_date_ts").alias("upload_day")).agg(
+        F.count("*").alias("pairs"), F.count_distinct("monument").alias("monuments")
+    )
+
+
 def author_retention(uploads: DataFrame) -> DataFrame:
     """How many of each year's newcomers (``first_year``) are active in each ``contest_year``."""
     active = contest_entries(uploads).select("author", "contest_year").distinct()

@@ -10,7 +10,7 @@ from heritally.operators.linking import PLACE_KEY, with_link_outcome, with_place
 from heritally.operators.lookups import join_lookup
 from heritally.operators.similar_names import join_similar
 from heritally.schemas import Level
-from heritally.sinks.scratch import materialize
+from heritally.scratch import materialize
 
 
 def place_name_suggestions(catalog: DataFrame, crosswalk: DataFrame, max_edits: int = 2) -> DataFrame:

@@ -8,7 +8,7 @@ from heritally.operators import territories
 from heritally.operators.linking import PLACE_KEY, with_link_outcome
 from heritally.operators.lookups import join_lookup
 from heritally.schemas import Level
-from heritally.sinks.scratch import materialize
+from heritally.scratch import materialize
 
 SEARCH_RADIUS_KM = 10.0
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from heritally.operators.lookups import join_lookup
-from heritally.sinks.scratch import materialize
+from heritally.scratch import materialize
 
 _TIE_BLOCKS = 1024
 _MEDIAN_BLOCK_BITS = 20

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from heritally.functions import csv_lines
 from heritally.operators.lookups import join_lookup
 from heritally.schemas import UPLOAD_FILE
-from heritally.sinks.scratch import materialize
+from heritally.scratch import materialize
 
 HEADER_LINE = 1
 

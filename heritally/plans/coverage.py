@@ -8,8 +8,8 @@ from heritally.operators.linking import link_catalog
 from heritally.plans.linking import linked_rows
 from heritally.plans.shared_sql import LINKED, PAIRS, linked_catalog
 from heritally.schemas import Language, Level
-from heritally.sinks.scratch import scratch_path
-from heritally.sources.csv_files import write_csv
+from heritally.scratch import scratch_path
+from heritally.sinks.csv_files import write_csv
 from heritally.sources.tables import Tables
 
 

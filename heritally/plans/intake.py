@@ -7,7 +7,7 @@ from heritally.operators import upload_files
 from heritally.operators.validation import CATALOG_FAULTS
 from heritally.plans.shared_sql import WELL_FORMED_ID, cleaned, iso_time
 from heritally.schemas import UPLOAD_FILE
-from heritally.sinks.scratch import scratch_path
+from heritally.scratch import scratch_path
 from heritally.sources.tables import Tables
 
 _FIELD = '("([^"]|"")*"|[^",]*)'

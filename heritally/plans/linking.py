@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from heritally.jobs.linking import store_link_outcomes
 from heritally.operators import linking
 from heritally.plans.shared_sql import LINKED
+from heritally.scratch import scratch_path
 from heritally.sinks.parquet import save
-from heritally.sinks.scratch import scratch_path
 from heritally.sources.tables import Tables
 
 

@@ -27,13 +27,12 @@ def cleaned(column: str) -> str:
 
 def iso_time(column: str) -> str:
     """ISO 8601 text as a UTC timestamp, or null."""
-    clock = r"[T ]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d+)?"
-    local = rf"\d{{4}}-\d\d-\d\d({clock})?"
-    shape = rf"\s*\d{{4}}-\d\d-\d\d({clock}(Z|[+-]\d\d:[0-5]\d)?)?\s*"
-    sign, hours, minutes = (rf"regexp_extract({column}, '([+-])(\d\d):(\d\d)\s*$', {n})" for n in (1, 2, 3))
-    offset = f"TRY_CAST({sign} || '1' AS INT) * (60 * TRY_CAST({hours} AS INT) + TRY_CAST({minutes} AS INT))"
-    return f"""CASE WHEN regexp_full_match({column}, '{shape}')
-        THEN TRY_CAST(regexp_extract({column}, '{local}') AS TIMESTAMP) - to_minutes(coalesce({offset}, 0)) END"""
+    date, minute, second = r"\d{4}-\d\d?-\d\d?", r"[T ](2[0-3]|[01]?\d):[0-5]?\d", r":[0-5]?\d(\.\d+)?"
+    shape = rf"\s*{date}({minute}({second}(Z| UTC|[+-]\d\d(:?[0-5]\d)?)?)?)?\s*"
+    local = f"TRY_CAST(regexp_extract({column}, '{date}({minute}({second})?)?') AS TIMESTAMP)"
+    sign, hours, minutes = (rf"regexp_extract({column}, ':.*([+-])(\d\d):?(\d*)', {n})" for n in (1, 2, 3))
+    offset = f"({sign} || '1')::INT * (60 * ('0' || {hours})::INT + TRY_CAST('0' || {minutes} AS INT))"
+    return f"CASE WHEN regexp_full_match({column}, '{shape}') THEN {local} - to_minutes({offset}) END"
 
 
 def window_of(time: str) -> str:

@@ -7,7 +7,7 @@ from heritally.jobs import upkeep
 from heritally.operators import versions
 from heritally.plans.shared_sql import EDITED_CATALOG, PAIRS
 from heritally.schemas import UPLOAD_FILE
-from heritally.sinks.scratch import scratch_path
+from heritally.scratch import scratch_path
 from heritally.sources.tables import Tables
 
 

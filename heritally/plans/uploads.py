@@ -6,7 +6,7 @@ from heritally.jobs import history
 from heritally.operators import lateness, participation
 from heritally.operators.uploads import upload_pairs
 from heritally.plans.shared_sql import PAIRS
-from heritally.sinks.scratch import scratch_path
+from heritally.scratch import scratch_path
 from heritally.sources.tables import Tables
 
 

@@ -7,7 +7,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from heritally.sinks import folders
+from heritally import folders
 
 SCRATCH_SETTING = "spark.checkpoint.dir"
 

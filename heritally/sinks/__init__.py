@@ -1 +1 @@
-"""Parquet output that is safe to write again after a failure, and shared scratch space."""
+"""Writers, among them Parquet tables that are safe to write again after a failure."""

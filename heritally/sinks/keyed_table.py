@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heritally.operators.lookups import join_lookup
+from heritally.scratch import materialize, scratch_table
 from heritally.sinks.batch_folder import BatchFolder
-from heritally.sinks.scratch import materialize, scratch_table
 
 _BEFORE_FIRST_BATCH = -1
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from heritally.sinks import folders
+from heritally import folders
 
 
 def save(rows: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:

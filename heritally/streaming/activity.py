@@ -7,8 +7,8 @@ from pyspark.sql.streaming import StreamingQuery
 from heritally.functions.times import DEFAULT_DELAY, window_bounds
 from heritally.operators.lookups import join_lookup
 from heritally.operators.uploads import contest_entries, timed_pairs
+from heritally.scratch import scratch_table
 from heritally.sinks.batch_folder import BatchFolder
-from heritally.sinks.scratch import scratch_table
 from heritally.streaming.runtime import StreamSettings
 
 SLIDING_ACTIVITY = "sliding_activity"

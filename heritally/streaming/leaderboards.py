@@ -7,10 +7,10 @@ from heritally.functions.times import DEFAULT_DELAY, DEFAULT_WINDOW
 from heritally.operators import leaderboards
 from heritally.operators.uploads import timed_pairs, upload_pairs
 from heritally.schemas import Language
+from heritally.scratch import materialize
 from heritally.session import cached
 from heritally.sinks.batch_folder import BatchFolder
 from heritally.sinks.parquet import preview
-from heritally.sinks.scratch import materialize
 from heritally.streaming.runtime import StreamSettings
 
 WINDOWED = "windowed"

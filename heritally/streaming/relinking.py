@@ -7,8 +7,8 @@ from pyspark.sql.streaming import StreamingQuery
 from heritally.operators.linking import link_catalog
 from heritally.operators.versions import winning_edits
 from heritally.schemas import CATALOG_EDITS, Language
+from heritally.scratch import scratch_table
 from heritally.sinks.keyed_table import KeyedTable
-from heritally.sinks.scratch import scratch_table
 from heritally.streaming.runtime import StreamSettings
 
 LINKED_CATALOG = "linked_catalog"

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from heritally import folders
 from heritally.schemas import UPLOAD_FILE
 from heritally.session import session_settings
-from heritally.sinks import folders
 from heritally.sources.streams import watch_folder
 
 # What sinks that go by batch ids leave behind. A new checkpoint would count from 0 again, and its

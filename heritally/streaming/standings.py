@@ -10,9 +10,9 @@ from pyspark.sql.streaming import StreamingQuery
 from heritally.functions.measures import percentage
 from heritally.operators import monuments
 from heritally.operators.uploads import contest_entries, upload_pairs
+from heritally.scratch import materialize, scratch_table
 from heritally.sinks.batch_folder import BatchFolder
 from heritally.sinks.keyed_table import KeyedTable
-from heritally.sinks.scratch import materialize, scratch_table
 from heritally.streaming.runtime import StreamSettings
 from heritally.streaming.sightings import sightings
 

@@ -40,6 +40,7 @@ MOMENTS = [datetime(2021, 12, 31, 23), datetime(2022, 10, 16, 23), datetime(2022
 MOMENTS += [datetime(2023, 3, 12, 9), datetime(2023, 12, 31, 23), datetime(2024, 11, 3, 8), datetime(2026, 1, 1)]
 TIME_FORMS = ["%Y-%m-%dT%H:%M:%SZ"] * 8 + ["%Y-%m-%d %H:%M:%S", "%Y-%m-%d", "\t%Y-%m-%dT%H:%M:%SZ \n"]
 TIME_FORMS += ["%Y-%m-%dT%H:%M:%S+02:00", "%Y-%m-%d %H:%M:%S.1234567-05:30", " %Y-%m-%dT%H:%M:%S.5 "]
+TIME_FORMS += ["%Y-%m-%d %H:%M", "%Y-%m-%dT%H:%M:%S-0130", "%Y-%m-%dT%H:%M:%S+03", "%Y-%m-%d %H:%M:%S UTC"]
 ODD_TIMES = [None, "", "n/a", "10:00:00", "2023-02-30T10:00:00Z", "2023-10-01T24:00:00Z", "01.10.2023 10:00"]
 
 

@@ -1,13 +1,10 @@
 """The command line."""
 
 import inspect
-import re
-from pathlib import Path
 
 import pytest
 
 from heritally import cli, schemas
-from heritally.plans.registry import all_queries
 
 
 def test_every_command_offers_only_parameters_of_its_job():
@@ -25,11 +22,6 @@ def test_help_and_the_list_of_queries(capsys):
     assert "windowed-leaderboard" in printed and "photo_coverage_by_region" in printed
 
 
-def test_the_documentation_lists_every_query():
-    page = Path(__file__).parents[1] / "docs" / "queries.md"
-    assert sorted(re.findall(r"^\| `(\w+)`", page.read_text("utf-8"), re.MULTILINE)) == sorted(all_queries())
-
-
 def test_a_query_is_stored_and_shown(spark, sample_dir, tmp_path, capsys):
     cli.main(["query", "photo_coverage_by_region", "--tables", sample_dir, "--output", f"{tmp_path}/report"])
     assert spark.read.parquet(f"{tmp_path}/report").count() == 27

@@ -92,6 +92,8 @@ def test_iso_times_default_to_midnight_and_utc(spark):
         "2022-10-01T01:00:00+02:30": datetime(2022, 9, 30, 22, 30),
         "2022-10-01T10:00:00.9999999999Z": datetime(2022, 10, 1, 10, 0, 0, 999999),
         "\t2024-02-29T10:00:00-05:00 \n": datetime(2024, 2, 29, 15),
+        "2022-1-5 9:30": datetime(2022, 1, 5, 9, 30),
+        "2022-10-01T10:00:00-0130": datetime(2022, 10, 1, 11, 30),
         "2023-03-12 02:30:00": datetime(2023, 3, 12, 2, 30),
     }
     unreadable = [None, "", "2022", "10:00:00", "now", "2023-02-29", "2022-10-01T24:00:00Z", "2022-10-01Z"]

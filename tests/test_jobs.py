@@ -10,7 +10,7 @@ from heritally import Language, Level, schemas
 from heritally.jobs import history, intake, linking, upkeep
 from heritally.operators import versions
 from heritally.plans import upkeep as upkeep_queries
-from heritally.sources.csv_files import write_csv
+from heritally.sinks.csv_files import write_csv
 from heritally.sources.tables import Tables
 from tests.support import bag, frame, run_sql, settlement
 

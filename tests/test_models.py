@@ -136,6 +136,14 @@ def test_few_distinct_authors_get_a_segment_each(spark, distinct):
     assert sorted(found.distinct().collect()) == [(size + 1, size) for size in range(distinct)]
 
 
+def test_empty_segments_are_started_anew(spark):
+    authors = spark.createDataFrame([(n, n, 1, 1) for n in (1, 2, 30, 900)], segments.ACTIVITY)
+    centres = segments.refill_empty_segments(authors, [[1.0] * 4, [99.0] * 4], 3)
+    assert [centre[0] for centre in centres] == pytest.approx([1.0, np.log(31), np.log(901)])
+    with pytest.raises(ValueError, match="fewer than 5"):
+        segments.refill_empty_segments(authors, centres, 5)
+
+
 def test_place_matcher_recovers_held_out_settlements(spark, sample_dir):
     tables = Tables(spark, sample_dir)
     truth = link_catalog(tables.catalog, tables.crosswalk, tables.gazetteer).select("id", "adm4").toPandas()

@@ -8,10 +8,10 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from heritally import schemas
+from heritally import schemas, scratch
 from heritally.session import session_settings
-from heritally.sinks import scratch
 from heritally.sinks.batch_folder import BatchFolder
+from heritally.sinks.csv_files import write_csv
 from heritally.sinks.keyed_table import KeyedTable
 from heritally.sources import csv_files
 from tests.support import bag, frame
@@ -22,7 +22,7 @@ def test_csv_keeps_every_value_but_empty_text(spark, tmp_path):
     pieces = ["0", "я", "𝔄", '"', ",", "\\", "\n", "\r", "\r\n", " ", "\t", "#", "'", "null", "\0", "\N{BOM}"]
     rows = [tuple("".join(dice.choices(pieces, k=dice.randrange(5))) for _ in range(4)) for _ in range(2000)]
     rows += [(None,) * 4, tuple(schemas.CROSSWALK.names)]
-    csv_files.write_csv(frame(spark, schemas.CROSSWALK, rows), str(tmp_path / "csv"))
+    write_csv(frame(spark, schemas.CROSSWALK, rows), str(tmp_path / "csv"))
     found = csv_files.read_crosswalk(spark, str(tmp_path / "csv"))
     assert bag(found) == bag(tuple(value or None for value in row) for row in rows)
 
