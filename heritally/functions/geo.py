@@ -28,7 +28,7 @@ def distance_km(one: Column, other: Column) -> Column:
     """The great-circle distance between two points, by the haversine formula."""
     north = F.sin(F.radians(other["lat"] - one["lat"]) / 2)
     east = F.sin(F.radians(other["lon"] - one["lon"]) / 2)
-    haversine = north**2 + F.cos(F.radians(one["lat"])) * F.cos(F.radians(other["lat"])) * east**2
+    haversine = north * north + F.cos(F.radians(one["lat"])) * F.cos(F.radians(other["lat"])) * (east * east)
     return 2 * EARTH_RADIUS_KM * F.nanvl(F.asin(F.sqrt(haversine)), F.lit(math.pi / 2))
 
 

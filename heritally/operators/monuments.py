@@ -57,10 +57,10 @@ def unknown_monument_ids(catalog: DataFrame, uploads: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("pairs"), F.count_distinct("author").alias("authors"))
     )
     ids = catalog_ids(catalog)
-    unknown = named.join(ids, "monument", "left_anti").withColumn("repaired", repaired_id("monument"))
-    return flag_known(unknown, ids.toDF("repaired"), "listed").select(
-        *named.columns, F.when(F.col("listed"), F.col("repaired")).alias("corrected_id")
-    )
+    # Spark would push an anti join below the aggregate, and shuffle every pair of a landmark.
+    unknown = flag_known(named, ids, "listed").where(~F.col("listed"))
+    tried = flag_known(unknown.withColumn("repaired", repaired_id("monument")), ids.toDF("repaired"), "mended")
+    return tried.select(*named.columns, F.when(F.col("mended"), F.col("repaired")).alias("corrected_id"))
 
 
 def most_photographed(uploads: DataFrame, one_in: int = 1000) -> DataFrame:

@@ -28,22 +28,32 @@ def nearest_settlement(catalog: DataFrame, gazetteer: DataFrame, radius_km: floa
 
     Both are null if no settlement lies within the radius; ties go to the smallest code. Settlements
     are entered in every grid cell that their radius touches, so a point finds all its candidates by
-    an equi-join on its own cell. Each distinct point is searched once, however many rows share it.
+    an equi-join on its own cell.
     """
     centres = settlement_centres(gazetteer).groupBy("centre").agg(F.min("adm4").alias("adm4"))
-    by_cell = centres.withColumn("cell", F.explode(geo.grid_cells_around(F.col("centre"), radius_km)))
-    points = _distinct_points(catalog).withColumn("cell", geo.grid_cell(F.col("point"), radius_km))
-    nearest = (
-        join_lookup(points, by_cell, "cell")
-        .where(geo.within_latitudes(F.col("point"), F.col("centre"), radius_km))
+    by_cell = centres.withColumn("near_cell", F.explode(geo.grid_cells_around(F.col("centre"), radius_km)))
+
+    # Copies of a row are searched once and repeated afterwards. They are counted within each input
+    # partition, so that a row with very many copies is not repeated by a single task.
+    row = [*catalog.columns, "partition"]
+    point, centre = F.col("point"), F.col("centre")
+    located = (
+        with_point(catalog)
+        .where(point.isNotNull())
+        .withColumn("partition", F.spark_partition_id())
+        .groupBy(*row)
+        .agg(F.count("*").alias("copies"), F.first(point).alias("point"))
+        .withColumn("cell", geo.grid_cell(point, radius_km))
+    )
+    in_reach = geo.within_latitudes(point, centre, radius_km) & (geo.distance_km(point, centre) <= radius_km)
+    return (
+        located.join(by_cell, (F.col("cell") == F.col("near_cell")) & in_reach, "left")
         .transform(_with_distance)
-        .where(F.col("distance_km") <= radius_km)
-        .groupBy("lat", "lon")
-        .agg(F.min(F.struct("distance_km", "adm4")).alias("nearest"))
-        .select("lat", "lon", "nearest.adm4", "nearest.distance_km")
+        .groupBy(*row)
+        .agg(F.first("copies").alias("copies"), F.min(F.struct("distance_km", "adm4")).alias("nearest"))
+        .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+        .select(*catalog.columns, "nearest.adm4", "nearest.distance_km")
     )
-    located = with_point(catalog).where(F.col("point").isNotNull()).drop("point")
-    return join_lookup(located, nearest, ["lat", "lon"], "left")
 
 
 def resolve_ambiguous(catalog: DataFrame, crosswalk: DataFrame, gazetteer: DataFrame) -> DataFrame:
@@ -60,12 +70,9 @@ def resolve_ambiguous(catalog: DataFrame, crosswalk: DataFrame, gazetteer: DataF
     known = territories.area_codes(gazetteer, Level.SETTLEMENT)
     namesakes = territories.official_places(crosswalk).join(known, "adm4", "left_semi").distinct()
     choice = namesakes.groupBy(*PLACE_KEY).agg(F.count("*").alias("candidates"), F.min("adm4").alias("only"))
+    points = with_point(ambiguous.select(*PLACE_KEY, "lat", "lon").distinct()).where(F.col("point").isNotNull())
     nearest = (
-        join_lookup(
-            _distinct_points(ambiguous, *PLACE_KEY),
-            namesakes.join(settlement_centres(gazetteer).distinct(), "adm4"),
-            PLACE_KEY,
-        )
+        join_lookup(points, namesakes.join(settlement_centres(gazetteer).distinct(), "adm4"), PLACE_KEY)
         .transform(_with_distance)
         .groupBy(*PLACE_KEY, "lat", "lon")
         .agg(F.min(F.struct("distance_km", "adm4"))["adm4"].alias("nearest"))
@@ -115,9 +122,5 @@ def coordinate_audit(
     )
 
 
-def _distinct_points(rows: DataFrame, *keys: str) -> DataFrame:
-    return with_point(rows.select(*keys, "lat", "lon").distinct()).where(F.col("point").isNotNull())
-
-
 def _with_distance(rows: DataFrame) -> DataFrame:
     return rows.withColumn("distance_km", geo.distance_km(F.col("point"), F.col("centre")))
