@@ -24,6 +24,8 @@ from heritally.scratch import materialize
 
 MAX_EDITS = 2
 
+_SETTLEMENT_SIZE_KM = 3.0
+
 # Editors number a settlement's monuments in a row, so these neighbours in the list get a vote.
 _NEIGHBOUR_STEPS = (-3, -2, -1, 1, 2, 3)
 
@@ -32,8 +34,10 @@ def propose_settlements(catalog: DataFrame, crosswalk: DataFrame, gazetteer: Dat
     """One row per listing that does not link: its ``outcome``, a proposed ``adm4`` and a ``confidence``.
 
     ``settlement`` is the proposal's local name. Without any clue both are null and the confidence is 0.
+    Copies of a listing are studied once, so they neither sway the model nor add to the work.
     """
-    listings = materialize(_listings(catalog, crosswalk, gazetteer))
+    described = catalog.select("id", "municipality", "lat", "lon")
+    listings = materialize(_listings(described.distinct(), crosswalk, gazetteer))
     settlements = materialize(_settlements(crosswalk, gazetteer))
     clues = [
         _by_spelling(listings, settlements),
@@ -52,12 +56,13 @@ def propose_settlements(catalog: DataFrame, crosswalk: DataFrame, gazetteer: Dat
         F.max(F.struct(odds, "adm4", "settlement")).alias("best"), (F.max(odds) / (1 + F.sum(odds))).alias("share")
     )
     unlinked = listings.where(F.col("linked_to").isNull()).join(proposals, "listing", "left")
-    return unlinked.select(
+    return join_lookup(described, unlinked, described.columns, nulls_match=True).select(
         "id", "municipality", "outcome", "best.adm4", "best.settlement", F.zeroifnull("share").alias("confidence")
     )
 
 
 def _listings(catalog: DataFrame, crosswalk: DataFrame, gazetteer: DataFrame) -> DataFrame:
+    """Numbered listings with what the clues go by. Ids are read leniently, whatever their separators."""
     monument_id = F.regexp_replace("id", r"(?s)\A\D*(\d\d)\D?(\d{3})\D?(\d+).*", "$1-$2-$3")
     return with_link_outcome(catalog, crosswalk, gazetteer).select(
         F.monotonically_increasing_id().alias("listing"),
@@ -175,23 +180,24 @@ def _with_features(nominations: DataFrame, listings: DataFrame, settlements: Dat
     spelling_hidden = F.col("linked_to").isNotNull() & (F.xxhash64("id") < 0)
     edits = F.when(~spelling_hidden, F.col("edits"))
     distance = geo.distance_km(F.col("point"), F.col("centre"))
-    features = (
-        edits == F.min(edits).over(rivals),
-        F.min(edits).over(rivals).isNotNull(),
-        (F.col("outcome") != "unknown_district") & (F.col("old_district") != F.col("home_district")),
-        F.col("votes"),
-        F.sum("votes").over(rivals),
-        F.col("nearest"),
-        distance.isNotNull(),
-        F.exp(-distance / 3),
-        F.col("usual"),
-        F.col("habit"),
-        F.max("habit").over(rivals),
-    )
+    district_known = F.col("outcome") != "unknown_district"
+    features = {
+        "has the closest spelling": edits == F.min(edits).over(rivals),
+        "some candidate is spelt alike": F.min(edits).over(rivals).isNotNull(),
+        "lies in another district": district_known & (F.col("old_district") != F.col("home_district")),
+        "votes of list neighbours": F.col("votes"),
+        "votes for all candidates": F.sum("votes").over(rivals),
+        "is the nearest settlement": F.col("nearest"),
+        "distance is known": distance.isNotNull(),
+        "closeness": F.exp(-distance / _SETTLEMENT_SIZE_KM),
+        "share of the district's listings": F.col("usual"),
+        "fits the type word": F.col("habit"),
+        "best fit of any candidate": F.max("habit").over(rivals),
+    }
     return candidates.select(
         "listing",
         "adm4",
         "settlement",
         (F.col("adm4") == F.col("linked_to")).alias("correct"),
-        F.array(*(F.zeroifnull(feature.cast("double")) for feature in features)).alias("features"),
+        F.array(*(F.zeroifnull(feature.cast("double")) for feature in features.values())).alias("features"),
     )

@@ -89,12 +89,12 @@ CAMERA_PROFILE_SQL = """
 WITH shots AS (SELECT *, nullif(lower(trim(camera, ' ')), '') AS camera_model FROM uploads),
 sizes AS (
     SELECT DISTINCT camera_model AS model, page_id, width, height,
-           TRY_CAST(width AS HUGEINT) * TRY_CAST(height AS HUGEINT) / 1000000 AS megapixels
+           TRY_CAST(width AS HUGEINT) * TRY_CAST(height AS HUGEINT) AS pixels
     FROM shots
     WHERE page_id IS NOT NULL AND regexp_full_match(width || 'x' || height, '[0-9]{1,6}x[0-9]{1,6}')
 )
 SELECT camera_model, count(DISTINCT page_id) AS photos, count(DISTINCT author) AS authors,
-       (SELECT median(megapixels) FROM sizes WHERE model IS NOT DISTINCT FROM camera_model AND megapixels > 0)
+       (SELECT median(pixels) / 1000000 FROM sizes WHERE model IS NOT DISTINCT FROM camera_model AND pixels > 0)
            AS median_megapixels
 FROM shots GROUP BY camera_model
 """

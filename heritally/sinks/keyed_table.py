@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,76 +14,86 @@ from heritally.sinks.batch_folder import BatchFolder
 _BEFORE_FIRST_BATCH = -1
 
 
+class _Layers(NamedTuple):
+    """What a table consists of at some point: at most one snapshot, and the changes since."""
+
+    snapshot_ids: list[int]
+    change_ids: list[int]
+    changes: BatchFolder
+
+    @property
+    def batch_ids(self) -> list[int]:
+        return self.snapshot_ids + self.change_ids
+
+
 class KeyedTable:
     """A table in which the rows of a batch replace all earlier rows with the same key.
 
-    An upsert writes only the rows it touches, to ``changes/``, so its cost does not grow with the
-    table. Reading lays the changes over the latest full copy in ``snapshots/``, and a new copy is
-    made whenever ``compact_every`` batches have piled up. Stored rows are never rewritten in place,
-    so a failed write loses nothing. Folders older than the last two snapshots are not read again
-    and may be expired. Null is a key like any other.
+    An upsert writes only the rows it touches, to ``changes/``. Reading lays the changes over the
+    latest full copy in ``snapshots/``, and a new copy is made whenever ``compact_every`` batches have
+    piled up. Stored rows are never rewritten in place, so a failed write loses nothing. Folders older
+    than the last two snapshots are not read again and may be expired. Null is a key like any other.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str], compact_every: int = 100):
-        self.key = list(key)
+        self.spark, self.path, self.key = spark, path, list(key)
         self._compact_every = compact_every
         self._snapshots = BatchFolder(spark, f"{path}/snapshots")
-        self._changes = BatchFolder(spark, f"{path}/changes")
 
     def initialize(self, rows: DataFrame) -> None:
         """Store the table's first rows, unless it has been written to before."""
-        if self._layers() == ([], []):
+        if not self._layers().batch_ids:
             self._snapshots.write(rows, _BEFORE_FIRST_BATCH)
 
     def read(self) -> DataFrame:
         """The current rows."""
-        snapshot, changes = self._layers()
-        rows = self._all_versions(snapshot, changes)
-        if len(snapshot + changes) == 1:
+        layers = self._layers()
+        rows = self._all_versions(layers)
+        if len(layers.batch_ids) == 1:
             return rows.drop("batch_id")
         # Rewritten keys are found from the key columns alone. As a rule they are few enough to be
         # broadcast, and then the rows themselves are not shuffled.
-        changed = self._latest_batches(rows, self._changes.read(changes))
+        changed = self._latest_batches(rows, layers.changes.read(layers.change_ids))
         rewritten = materialize(changed.where("rewritten").select(*self.key, "latest"))
         rows = join_lookup(rows, rewritten, self.key, "left", nulls_match=True)
         return rows.where(F.col("batch_id") == F.coalesce("latest", "batch_id")).drop("batch_id", "latest")
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Replace the rows of the keys that occur in ``rows``. The last batch may be repeated."""
-        self._changes.write(rows, batch_id)
-        if len(self._layers()[1]) >= self._compact_every:
+        self._layers(before=batch_id).changes.write(rows, batch_id)
+        if len(self._layers().change_ids) >= self._compact_every:
             self._snapshots.write(self.read(), batch_id)
 
-    def merge(
-        self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], batch_id: int | None = None
-    ) -> None:
+    def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], batch_id: int | None = None) -> None:
         """Upsert what ``combine`` makes of the new rows together with the stored rows of their keys.
 
         The stored rows are those from before ``batch_id``, so a repeated batch gives the same result
         even if ``combine`` adds numbers up. Without an id, the rows become the next batch.
         """
-        snapshot, changes = self._layers(math.inf if batch_id is None else batch_id)
         if batch_id is None:
-            batch_id = max(snapshot + changes, default=_BEFORE_FIRST_BATCH) + 1
-        if not snapshot + changes:
+            batch_id = max(self._layers().batch_ids, default=_BEFORE_FIRST_BATCH) + 1
+        layers = self._layers(before=batch_id)
+        if not layers.batch_ids:
             self.upsert(combine(rows), batch_id)
             return
-        versions = self._all_versions(snapshot, changes)
+        versions = self._all_versions(layers)
         wanted = self._latest_batches(versions, rows).select(*self.key, F.col("latest").alias("batch_id"))
-        with scratch_table(versions.sparkSession, wanted) as known:
+        with scratch_table(self.spark, wanted) as known:
             stored = join_lookup(versions, known, known.columns, nulls_match=True).drop("batch_id")
             self.upsert(combine(stored.unionByName(rows)), batch_id)
 
-    def _layers(self, before: float = math.inf) -> tuple[list[int], list[int]]:
-        """The latest snapshot before a batch, if there is one, and the changes since."""
-        snapshot = [n for n in self._snapshots.batch_ids() if n < before][-1:]
-        since = max(snapshot, default=-math.inf)
-        return snapshot, [n for n in self._changes.batch_ids() if since < n < before]
-
-    def _all_versions(self, snapshot: list[int], changes: list[int]) -> DataFrame:
-        if snapshot and changes:
-            return self._snapshots.read(snapshot).unionByName(self._changes.read(changes))
-        return self._snapshots.read(snapshot) if snapshot else self._changes.read(changes)
+    def _layers(self, before: float = math.inf) -> _Layers:
+        """Each snapshot starts a folder of changes, so old changes are not even listed."""
+        snapshot_ids = [n for n in self._snapshots.batch_ids() if n < before][-1:]
+        first_change = max(snapshot_ids, default=_BEFORE_FIRST_BATCH) + 1
+        changes = BatchFolder(self.spark, f"{self.path}/changes/from_{first_change}")
+        return _Layers(snapshot_ids, [n for n in changes.batch_ids() if n < before], changes)
+
+    def _all_versions(self, layers: _Layers) -> DataFrame:
+        if not layers.snapshot_ids:
+            return layers.changes.read(layers.change_ids)
+        snapshot = self._snapshots.read(layers.snapshot_ids)
+        return snapshot.unionByName(layers.changes.read(layers.change_ids)) if layers.change_ids else snapshot
 
     def _latest_batches(self, versions: DataFrame, touched: DataFrame) -> DataFrame:
         """For the stored keys that are also in ``touched``: their ``latest`` batch, and if ``rewritten``."""

@@ -8,7 +8,8 @@ from heritally.functions.times import DEFAULT_DELAY, window_bounds
 from heritally.operators.lookups import join_lookup
 from heritally.operators.uploads import contest_entries, timed_pairs
 from heritally.scratch import scratch_table
-from heritally.sinks.batch_folder import BatchFolder
+from heritally.session import cached
+from heritally.sinks.batch_folder import BatchFolder, worth_storing
 from heritally.streaming.runtime import StreamSettings
 
 SLIDING_ACTIVITY = "sliding_activity"
@@ -44,8 +45,13 @@ def start_sliding_activity(
         .select(*window_bounds(), "region", "pairs", "authors", "monuments")
     )
     published = BatchFolder(spark, settings.output(SLIDING_ACTIVITY))
-    writer = activity.writeStream.outputMode("append").foreachBatch(published.write)
-    return settings.start(spark, SLIDING_ACTIVITY, writer)
+
+    def publish(closed: DataFrame, batch_id: int) -> None:
+        with cached(closed):
+            if worth_storing(closed, batch_id):
+                published.write(closed, batch_id)
+
+    return settings.start(spark, SLIDING_ACTIVITY, activity.writeStream.outputMode("append").foreachBatch(publish))
 
 
 def read_sliding_activity(spark: SparkSession, output_dir: str) -> DataFrame:

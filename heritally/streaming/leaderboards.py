@@ -9,7 +9,7 @@ from heritally.operators.uploads import timed_pairs, upload_pairs
 from heritally.schemas import Language
 from heritally.scratch import materialize
 from heritally.session import cached
-from heritally.sinks.batch_folder import BatchFolder
+from heritally.sinks.batch_folder import BatchFolder, worth_storing
 from heritally.sinks.parquet import preview
 from heritally.streaming.runtime import StreamSettings
 
@@ -41,8 +41,7 @@ def start_windowed_leaderboard(
 
     def publish(closed: DataFrame, batch_id: int) -> None:
         with cached(closed):
-            # Most batches close no window. The first is stored anyway, to give the table its schema.
-            if closed.count() or batch_id == 0:
+            if worth_storing(closed, batch_id):
                 leaderboard = leaderboards.best_first(closed)
                 published.write(leaderboard, batch_id)
                 preview(leaderboard, settings.preview_rows)

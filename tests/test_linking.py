@@ -10,6 +10,7 @@ from heritally.plans import coverage as coverage_queries
 from heritally.sources.tables import Tables
 from tests.support import bag, frame, settlement
 
+# Made-up territories and listings.
 CROSSWALK = [
     ("UA14020000000000001", "1410100000", "P", "Долинський"),
     ("UA14020010010000002", "1410180001", "C", "Зоря"),

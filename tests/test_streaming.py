@@ -138,7 +138,7 @@ def test_the_exact_leaderboard_writes_only_touched_rows(spark, tmp_path):
 
     touched = (None, "14", 2, instant("11:00"))
     assert bag(standings.read_exact_leaderboard(spark, job.output)) == bag([touched, ("Bo", "14", 1, None)])
-    assert spark.read.parquet(f"{job.output}/leaderboard/changes/batch_id=1").collect() == [touched]
+    assert spark.read.parquet(f"{job.output}/leaderboard/changes/from_0/batch_id=1").collect() == [touched]
 
 
 def test_an_earlier_photo_that_arrives_late_takes_the_credit(spark, tmp_path):
@@ -185,6 +185,22 @@ def test_seen_combinations_are_remembered_across_restarts(spark, tmp_path):
     assert passed == [("1", "a", "Ann", instant("10:00")), ("1", "b", "Bo", datetime(2030, 1, 1))]
 
 
+def test_sliding_windows_close_one_by_one_and_leave_no_state(spark, tmp_path):
+    lengths = {"window": "30 minutes", "slide": "10 minutes", "delay": "1 minute"}
+    job = Job(spark, tmp_path, activity.start_sliding_activity, **lengths)
+    job.run(upload("Ann", at("10:00"), "14-1"), upload(None, at("10:11"), "14-1;14-2"))
+    query = job.run(upload("Bo", at("10:01"), "14-3"), upload("Bo", at("12:00"), "14-1"))
+    job.repeat_last_batch()
+
+    assert sorted(activity.read_sliding_activity(spark, job.output).drop("window_start", "region").collect()) == [
+        (instant("10:10"), 1, 1, 1),
+        (instant("10:20"), 4, 2, 3),
+        (instant("10:30"), 4, 2, 3),
+        (instant("10:40"), 2, 0, 2),
+    ]
+    assert query.lastProgress.stateOperators[0].numRowsTotal == 3
+
+
 def test_a_sitting_counts_the_monuments_of_visits_that_closed_before_it(spark, tmp_path):
     job = Job(spark, tmp_path, activity.start_author_sessions, delay="1 minute")
     job.run(upload("Ann", at("10:00"), "a;a"), upload("Ann", at("10:30"), "b"), upload("Ann", at("11:00"), "c"))
