@@ -32,6 +32,12 @@ def distance_km(one: Column, other: Column) -> Column:
     return 2 * EARTH_RADIUS_KM * F.nanvl(F.asin(F.sqrt(haversine)), F.lit(math.pi / 2))
 
 
+def position_km(point: Column) -> list[Column]:
+    """A point's three Cartesian coordinates, from the centre of the Earth."""
+    lat, lon = F.radians(point["lat"]), F.radians(point["lon"])
+    return [EARTH_RADIUS_KM * share for share in (F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat))]
+
+
 def within_latitudes(one: Column, other: Column, radius_km: float) -> Column:
     """A cheap test that all points within ``radius_km`` of each other pass."""
     return F.abs(one["lat"] - other["lat"]) <= _degrees(radius_km) + _SLACK_DEGREES

@@ -25,6 +25,11 @@ from heritally.scratch import materialize
 MAX_EDITS = 2
 
 _SETTLEMENT_SIZE_KM = 3.0
+_TYPED = ("old_district", "spelling")
+
+# A name that more settlements of an area share points to none of them. They are still credited with
+# the spelling when another clue nominates them.
+_COMMON_NAME = 20
 
 # Editors number a settlement's monuments in a row, so these neighbours in the list get a vote.
 _NEIGHBOUR_STEPS = (-3, -2, -1, 1, 2, 3)
@@ -39,14 +44,15 @@ def propose_settlements(catalog: DataFrame, crosswalk: DataFrame, gazetteer: Dat
     described = catalog.select("id", "municipality", "lat", "lon")
     listings = materialize(_listings(described.distinct(), crosswalk, gazetteer))
     settlements = materialize(_settlements(crosswalk, gazetteer))
+    readings = materialize(_readings(listings, settlements))
     clues = [
-        _by_spelling(listings, settlements),
+        _by_spelling(listings, settlements, readings),
         _by_list_neighbours(listings),
         _by_coordinates(listings, gazetteer),
         _by_district(listings),
     ]
     nominations = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), clues)
-    candidates = materialize(_with_features(nominations, listings, settlements))
+    candidates = materialize(_with_features(nominations, listings, settlements, readings))
 
     known = F.col("correct").isNotNull()
     scored = candidates.where(~known).withColumn("probability", fit_probability(candidates.where(known), "correct"))
@@ -103,28 +109,37 @@ def _settlements(crosswalk: DataFrame, gazetteer: DataFrame) -> DataFrame:
     )
 
 
-def _by_spelling(listings: DataFrame, settlements: DataFrame) -> DataFrame:
-    """Names like the place or one of its words in the district, equal in the region, or unique in the land."""
-    key = ["old_district", "spelling"]
-    places = listings.where(F.col("spelling") != "").select(*key).distinct()
+def _readings(listings: DataFrame, settlements: DataFrame) -> DataFrame:
+    """The ``official`` names that a spelling may stand for, with the ``edits`` it takes.
+
+    These are the spelling itself, and the district's names that are like it or like one of its words.
+    """
+    places = listings.where(F.col("spelling") != "").select(*_TYPED).distinct()
     phrases = F.array_distinct(F.array_append(F.split("spelling", " "), F.col("spelling")))
-    in_district = join_similar(
+    similar = join_similar(
         places.withColumn("phrase", F.explode(phrases)),
-        settlements.select(F.col("home_district").alias("old_district"), "official", "adm4"),
+        settlements.select(F.col("home_district").alias("old_district"), "official").distinct(),
         text="phrase",
         name="official",
         within=["old_district"],
         max_edits=MAX_EDITS,
     ).where(2 * F.col("edits") < F.length("phrase"))
+    literal = places.withColumns({"official": F.col("spelling"), "edits": F.lit(0)})
+    readings = literal.union(similar.select(*literal.columns))
+    return readings.groupBy(*_TYPED, "official").agg(F.min("edits").alias("edits"))
 
-    named = settlements.select(F.col("official").alias("spelling"), "adm4")
-    in_region = places.withColumn("adm1", codes.region_code(codes.old_region("old_district"))).join(
-        named.withColumn("adm1", codes.area_code("adm4", Level.REGION)), ["adm1", "spelling"]
-    )
-    unique = named.groupBy("spelling").agg(F.when(F.count("*") == 1, F.min("adm4")).alias("adm4")).dropna()
-    equal = in_region.drop("adm1").unionByName(places.join(unique, "spelling")).withColumn("edits", F.lit(0))
-    matches = in_district.select(*equal.columns).union(equal).groupBy(*key, "adm4").agg(F.min("edits").alias("edits"))
-    return join_lookup(listings, matches, key, nulls_match=True).select("listing", "adm4", "edits")
+
+def _by_spelling(listings: DataFrame, settlements: DataFrame, readings: DataFrame) -> DataFrame:
+    """Settlements with a similar name in the district, the same name in the region, or alone in the country."""
+    region = codes.region_code(codes.old_region("old_district"))
+    scopes = F.when(F.col("edits") == 0, F.array("old_district", region, F.lit(""))).otherwise(F.array("old_district"))
+    homes = F.array("home_district", codes.area_code("adm4", Level.REGION), F.lit(""))
+    named = settlements.select(F.explode(homes).alias("scope"), "official", "adm4")
+    telling = F.col("count") <= F.when(F.col("scope") == "", 1).otherwise(_COMMON_NAME)
+    named = named.join(named.groupBy("scope", "official").count().where(telling), ["scope", "official"])
+    nominees = readings.withColumn("scope", F.explode(scopes)).join(named, ["scope", "official"])
+    nominees = nominees.select(*_TYPED, "adm4").distinct()
+    return join_lookup(listings, nominees, _TYPED, nulls_match=True).select("listing", "adm4")
 
 
 def _by_list_neighbours(listings: DataFrame) -> DataFrame:
@@ -168,12 +183,14 @@ def _type_word_habits(listings: DataFrame, settlements: DataFrame) -> DataFrame:
     return uses.where(F.col("type_word") != "").select("type_word", "category", habit.alias("habit"))
 
 
-def _with_features(nominations: DataFrame, listings: DataFrame, settlements: DataFrame) -> DataFrame:
+def _with_features(
+    nominations: DataFrame, listings: DataFrame, settlements: DataFrame, readings: DataFrame
+) -> DataFrame:
     """One row per listing and nominated settlement; ``correct`` is null where the listing does not link."""
-    candidates = nominations.groupBy("listing", "adm4").agg(
-        F.min("edits").alias("edits"), *(F.sum(clue).alias(clue) for clue in ("votes", "nearest", "usual"))
-    )
+    strengths = (F.sum(clue).alias(clue) for clue in ("votes", "nearest", "usual"))
+    candidates = nominations.groupBy("listing", "adm4").agg(*strengths)
     candidates = join_lookup(candidates.join(proximity.with_point(listings), "listing"), settlements, "adm4")
+    candidates = join_lookup(candidates, readings, [*_TYPED, "official"], "left", nulls_match=True)
     candidates = join_lookup(candidates, _type_word_habits(listings, settlements), ["type_word", "category"], "left")
 
     rivals = Window.partitionBy("listing")

@@ -40,17 +40,25 @@ def nearest_labels(memberships: DataFrame, labelled: DataFrame) -> DataFrame:
     """Find, for each unlabelled node, the labels of the closest labelled nodes, breadth first.
 
     Nodes are neighbours if they share a group in ``memberships`` (``group``, ``node``; distinct).
-    ``labelled`` holds (``node``, ``label``). The result has one row per ``node`` and ``label`` at
-    its least number of ``hops``. Labels travel through the groups, whose members are never paired up.
+    ``labelled`` holds (``node``, ``label``). Each ``node`` that is reached gets its least number of
+    ``hops``, the smallest ``label`` at that distance, and the number of distinct ``labels`` there.
+
+    The search goes through the groups, whose members are never paired up. After the first hop it
+    passes on the names of sets of labels, so a hub does not copy its many labels to every neighbour.
     """
     unlabelled = materialize(join_lookup(memberships, labelled.select("node").distinct(), "node", "left_anti"))
-    layers = [materialize(_pass_labels(labelled, memberships, unlabelled))]
+    first_hop = materialize(_pass_on(labelled, memberships, unlabelled))
+    size, least = F.count("*"), F.min("label")
+    # Sets of one label need no owner to tell them apart, so equal ones merge on their way.
+    name = F.struct(size.alias("size"), least.alias("least"), F.when(size > 1, F.col("node")).alias("owner"))
+    layers = [materialize(first_hop.groupBy("node").agg(name.alias("label")))]
     while not layers[-1].isEmpty():
         # Without directions, a step can lead back only into the current layer or the one before.
         seen = reduce(DataFrame.union, layers[-2:]).select("node")
         ahead = join_lookup(unlabelled, seen, "node", "left_anti")
-        layers.append(materialize(_pass_labels(layers[-1], unlabelled, ahead)))
-    return reduce(DataFrame.union, (layer.withColumn("hops", F.lit(n)) for n, layer in enumerate(layers, 1)))
+        layers.append(materialize(_pass_on(layers[-1], unlabelled, ahead)))
+    reached = reduce(DataFrame.union, (layer.withColumn("hops", F.lit(n)) for n, layer in enumerate(layers, 1)))
+    return _unite(reached.withColumnRenamed("label", "set"), first_hop.toDF("owner", "label"))
 
 
 def page_rank(
@@ -133,8 +141,21 @@ def _follow(later: DataFrame, earlier: DataFrame) -> DataFrame:
     return onward.select("node", F.coalesce("final", "component").alias("component"))
 
 
-def _pass_labels(labels: DataFrame, givers: DataFrame, takers: DataFrame) -> DataFrame:
+def _pass_on(labels: DataFrame, givers: DataFrame, takers: DataFrame) -> DataFrame:
     """Hand the labels of the ``givers`` memberships to the ``takers`` in the same groups."""
     givers = givers.join(takers, "group", "left_semi")
     offered = join_lookup(givers, labels, "node").select("group", "label").distinct()
     return takers.join(offered, "group").select("node", "label").distinct()
+
+
+def _unite(reached: DataFrame, members: DataFrame) -> DataFrame:
+    """Measure the union of the sets that reached each node: the largest, plus what the others add."""
+    largest = reached.groupBy("node", "hops").agg(F.max("set").alias("largest"), F.min("set.least").alias("label"))
+    others = join_lookup(reached, largest.select("node", "largest"), "node").where(F.col("set") != F.col("largest"))
+    offered = join_lookup(others.withColumn("owner", F.col("set.owner")), members, "owner", "left").select(
+        "node", "largest.owner", "largest.least", F.coalesce("label", "set.least").alias("label")
+    )
+    new = join_lookup(offered.where(F.col("label") != F.col("least")), members, ["owner", "label"], "left_anti")
+    added = new.groupBy("node").agg(F.count_distinct("label").alias("added"))
+    labels = (F.col("largest.size") + F.zeroifnull("added")).alias("labels")
+    return largest.join(added, "node", "left").select("node", "hops", "label", labels)

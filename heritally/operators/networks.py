@@ -43,11 +43,7 @@ def place_from_ensemble(uploads: DataFrame, catalog: DataFrame, linked: DataFram
     """
     memberships = materialize(group_shots(uploads, catalog).toDF("group", "node"))
     placed = materialize(linked.select(F.col("id").alias("node"), F.col("adm4").alias("label")).distinct())
-    return (
-        graphs.nearest_labels(memberships, placed)
-        .groupBy(F.col("node").alias("id"), "hops")
-        .agg(F.min("label").alias("adm4"), F.count("*").alias("candidates"))
-    )
+    return graphs.nearest_labels(memberships, placed).toDF("id", "hops", "adm4", "candidates")
 
 
 def monument_prominence(uploads: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -7,11 +7,14 @@ from heritally.functions import geo
 from heritally.operators import territories
 from heritally.operators.linking import PLACE_KEY, with_link_outcome
 from heritally.operators.lookups import join_lookup
+from heritally.operators.near_sites import join_near_sites
 from heritally.schemas import Level
 from heritally.scratch import materialize
 
 SEARCH_RADIUS_KM = 10.0
 
+_COUNTRY_EXTENT_KM = 1000.0
+
 
 def with_point(rows: DataFrame) -> DataFrame:
     """Add ``point``, parsed from the texts ``lat`` and ``lon``; null if they are not usable."""
@@ -30,8 +33,8 @@ def nearest_settlement(catalog: DataFrame, gazetteer: DataFrame, radius_km: floa
     are entered in every grid cell that their radius touches, so a point finds all its candidates by
     an equi-join on its own cell.
     """
-    centres = settlement_centres(gazetteer).groupBy("centre").agg(F.min("adm4").alias("adm4"))
-    by_cell = centres.withColumn("near_cell", F.explode(geo.grid_cells_around(F.col("centre"), radius_km)))
+    centres = _one_per_centre(settlement_centres(gazetteer))
+    by_cell = centres.withColumn("cell", F.explode(geo.grid_cells_around(F.col("centre"), radius_km)))
 
     # Copies of a row are searched once and repeated afterwards. They are counted within each input
     # partition, so that a row with very many copies is not repeated by a single task.
@@ -47,10 +50,10 @@ def nearest_settlement(catalog: DataFrame, gazetteer: DataFrame, radius_km: floa
     )
     in_reach = geo.within_latitudes(point, centre, radius_km) & (geo.distance_km(point, centre) <= radius_km)
     return (
-        located.join(by_cell, (F.col("cell") == F.col("near_cell")) & in_reach, "left")
+        join_near_sites(located, by_cell, ["cell"], radius_km, condition=in_reach)
         .transform(_with_distance)
         .groupBy(*row)
-        .agg(F.first("copies").alias("copies"), F.min(F.struct("distance_km", "adm4")).alias("nearest"))
+        .agg(F.first("copies").alias("copies"), _closest().alias("nearest"))
         .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
         .select(*catalog.columns, "nearest.adm4", "nearest.distance_km")
     )
@@ -71,11 +74,12 @@ def resolve_ambiguous(catalog: DataFrame, crosswalk: DataFrame, gazetteer: DataF
     namesakes = territories.official_places(crosswalk).join(known, "adm4", "left_semi").distinct()
     choice = namesakes.groupBy(*PLACE_KEY).agg(F.count("*").alias("candidates"), F.min("adm4").alias("only"))
     points = with_point(ambiguous.select(*PLACE_KEY, "lat", "lon").distinct()).where(F.col("point").isNotNull())
+    centres = _one_per_centre(namesakes.join(settlement_centres(gazetteer), "adm4"), *PLACE_KEY)
     nearest = (
-        join_lookup(points, namesakes.join(settlement_centres(gazetteer).distinct(), "adm4"), PLACE_KEY)
+        join_near_sites(points, centres, PLACE_KEY, _COUNTRY_EXTENT_KM)
         .transform(_with_distance)
         .groupBy(*PLACE_KEY, "lat", "lon")
-        .agg(F.min(F.struct("distance_km", "adm4"))["adm4"].alias("nearest"))
+        .agg(_closest()["adm4"].alias("nearest"))
     )
     rows = join_lookup(ambiguous, choice, PLACE_KEY, "left")
     rows = join_lookup(rows, nearest, [*PLACE_KEY, "lat", "lon"], "left")
@@ -122,5 +126,14 @@ def coordinate_audit(
     )
 
 
+def _one_per_centre(settlements: DataFrame, *within: str) -> DataFrame:
+    """Of the settlements that share a centre, only the one with the smallest code can win."""
+    return settlements.groupBy(*within, "centre").agg(F.min("adm4").alias("adm4"))
+
+
+def _closest() -> Column:
+    return F.min(F.when(F.col("adm4").isNotNull(), F.struct("distance_km", "adm4")))
+
+
 def _with_distance(rows: DataFrame) -> DataFrame:
     return rows.withColumn("distance_km", geo.distance_km(F.col("point"), F.col("centre")))

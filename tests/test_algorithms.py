@@ -4,12 +4,13 @@ import math
 import random
 import statistics
 from collections import Counter, defaultdict
-from functools import cache
+from functools import cache, partial
 
 import pytest
 
 from heritally import schemas
 from heritally.operators import graphs, proximity, ranking
+from heritally.operators.near_sites import join_near_sites
 from heritally.operators.similar_names import join_similar
 from tests.support import bag, frame, settlement
 
@@ -37,6 +38,14 @@ def rings(neighbours, start):
         seen |= ring
 
 
+def km(a, b):
+    def vector(lat, lon):
+        lat, lon = math.radians(float(lat)), math.radians(float(lon))
+        return math.cos(lat) * math.cos(lon), math.cos(lat) * math.sin(lon), math.sin(lat)
+
+    return 2 * 6371 * math.asin(min(math.dist(vector(*a), vector(*b)) / 2, 1))
+
+
 def test_ranking_counts_the_rows_with_more(spark, dice):
     rows = [(dice.choice(["a", "b", None]), n, dice.randrange(6)) for n in range(200)]
     ranked = ranking.with_ranking(frame(spark, "grp string, key int, score long", rows), ["grp"], "score")
@@ -94,13 +103,6 @@ def test_nearest_settlement_holds_at_the_poles_and_the_date_line(spark, dice, ra
         lat = dice.uniform(max(lat - spread, -90), min(lat + spread, 90))
         return f"{lat:.5f}", f"{(lon + 180) % 360 - 180:.5f}"
 
-    def km(a, b):
-        def vector(lat, lon):
-            lat, lon = math.radians(float(lat)), math.radians(float(lon))
-            return math.cos(lat) * math.cos(lon), math.cos(lat) * math.sin(lon), math.sin(lat)
-
-        return 2 * 6371 * math.asin(min(math.dist(vector(*a), vector(*b)) / 2, 1))
-
     centres = {f"UA{n:010}": point() for n in range(200)}
     centres["UA9999999999"] = centres["UA0000000000"]
     points = [*(point() for _ in range(600)), ("90", "0"), ("70", "180"), centres["UA0000000000"]]
@@ -115,6 +117,28 @@ def test_nearest_settlement_holds_at_the_poles_and_the_date_line(spark, dice, ra
         assert (row.adm4, row.distance_km) == expected
 
 
+def test_in_a_crowd_each_point_meets_few_sites_and_among_them_the_nearest(spark, dice):
+    def scatter(group, count, spread):
+        return [(group, (48 + dice.gauss(0, spread), 30 + dice.gauss(0, spread))) for _ in range(count)]
+
+    sites = scatter("crowded", 1500, 0.01) + scatter("crowded", 100, 1) + scatter("sparse", 5, 1)
+    points = scatter("crowded", 200, 0.02) + scatter("crowded", 100, 2) + scatter("sparse", 20, 1)
+    found = defaultdict(list)
+    for row in join_near_sites(
+        frame(spark, "grp string, point struct<lat double, lon double>", [*points, ("empty", (1.0, 1.0))]),
+        frame(spark, "grp string, centre struct<lat double, lon double>", sites),
+        ["grp"],
+        extent_km=50,
+        max_sites=100,
+    ).collect():
+        found[row.point].append(row.centre)
+
+    assert found[1.0, 1.0] == [None]
+    for group, point in points:
+        assert min((centre for g, centre in sites if g == group), key=partial(km, point)) in found[point]
+        assert len(found[point]) <= 100
+
+
 def test_components_of_a_chain_a_star_and_a_sparse_graph(spark, dice):
     edges = [(n, n + 1) for n in range(300)] + [(1000, n) for n in range(1000, 1300)] + [(5000, 5000)]
     edges += [(dice.randrange(2000, 2300), dice.randrange(2000, 2300)) for _ in range(150)] * 2
@@ -129,18 +153,18 @@ def test_components_of_a_chain_a_star_and_a_sparse_graph(spark, dice):
 
 
 def test_nearest_labels_are_all_those_at_the_least_distance(spark, dice):
-    groups = [dice.sample(range(80), dice.randint(1, 3)) for _ in range(70)]
-    labels = {(node, dice.choice("xyz")) for node in dice.choices(range(10), k=16)}
+    groups = [dice.sample(range(400), dice.randint(1, 4)) for _ in range(400)]
+    labels = {(node, dice.choice("stuvwxyz")) for node in dice.choices(range(20), k=30)}
     neighbours = adjacency((a, b) for group in groups for a in group for b in group)
     expected = []
     for node in set(neighbours) - {node for node, _ in labels}:
         for hops, ring in enumerate(rings(neighbours, node)):
             if reached := {label for source, label in labels if source in ring}:
-                expected += [(node, label, hops) for label in reached]
+                expected.append((node, hops, min(reached), len(reached)))
                 break
 
     memberships = frame(spark, "group int, node int", [(n, node) for n, group in enumerate(groups) for node in group])
-    assert max(hops for *_, hops in expected) > 2
+    assert any(hops > 2 and size > 3 for _, hops, _, size in expected)
     assert bag(graphs.nearest_labels(memberships, frame(spark, "node int, label string", labels))) == bag(expected)
 
 
