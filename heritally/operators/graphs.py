@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from heritally.operators.lookups import join_lookup
-from heritally.scratch import materialize
+from heritally.scratch import materialize, release, supersede
 from heritally.session import cached, partitions_for
 
 _ARCS_PER_PARTITION = 50_000
@@ -29,11 +29,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges = []
     while not graph.isEmpty():
         merges.append(materialize(_leaders(graph, seed=len(merges))))
+        contracted = graph
         for end in ("a", "b"):
-            moved = join_lookup(graph, merges[-1].withColumnRenamed("node", end), end)
-            graph = moved.drop(end).withColumnRenamed("component", end)
-        graph = materialize(_simple_edges(graph))
-    return materialize(reduce(_follow, reversed(merges))) if merges else graph.toDF("node", "component")
+            moved = join_lookup(contracted, merges[-1].withColumnRenamed("node", end), end)
+            contracted = moved.drop(end).withColumnRenamed("component", end)
+        graph = supersede(graph, _simple_edges(contracted))
+    if not merges:
+        return supersede(graph, graph.toDF("node", "component"))
+    components = materialize(reduce(_follow, reversed(merges)))
+    release(graph, *merges)
+    return components
 
 
 def nearest_labels(memberships: DataFrame, labelled: DataFrame) -> DataFrame:
@@ -98,6 +103,7 @@ def page_rank(
     figures = F.count("*").alias("neighbours"), new_score.alias("score")
     each_shard = F.explode(F.sequence(F.lit(0), shard_count - 1))
     scores = nodes.select("number", "neighbours", F.lit(even_share).alias("score"))
+    stored = None
     with cached(links):
         # Counting also fills the cache, after which the planner can rely on its layout.
         routes = links.hint("broadcast" if links.count() <= broadcast_arcs else "merge")
@@ -105,7 +111,7 @@ def page_rank(
             sent = scores.withColumn("shard", each_shard).join(routes, ["number", "shard"])
             scores = sent.groupBy(F.col("target").alias("number")).agg(*figures)
             if done % _ITERATIONS_PER_TABLE == 0 or done == iterations:
-                scores = materialize(scores)
+                scores = stored = materialize(scores) if stored is None else supersede(stored, scores)
     return nodes.select("node", "number").join(scores, "number").drop("number")
 
 

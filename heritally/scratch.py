@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +12,8 @@ from heritally import folders
 
 SCRATCH_SETTING = "spark.checkpoint.dir"
 
+_OWN_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """An unused path, inside a new folder on shared storage that goes when the application ends."""
@@ -23,7 +26,22 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage in a way that survives the loss of executors. It also shows the planner
     the true size of the rows, so a later join broadcasts them if and only if they are small.
     """
-    return _store(rows.sparkSession, rows, _new_folder(rows.sparkSession))
+    return _store(rows.sparkSession, rows)
+
+
+def release(*tables: DataFrame) -> None:
+    """Free tables that ``materialize`` returned and that nothing will read again. Others are refused."""
+    for table in tables:
+        file_system, location = folders.resolve(table.sparkSession, _OWN_FOLDERS.pop(table))
+        file_system.delete(location, True)
+        file_system.cancelDeleteOnExit(location)
+
+
+def supersede(table: DataFrame, rows: DataFrame) -> DataFrame:
+    """``materialize`` the rows, which may derive from ``table``, and ``release`` that table."""
+    successor = materialize(rows)
+    release(table)
+    return successor
 
 
 @contextmanager
@@ -33,18 +51,19 @@ def scratch_table(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
     The table belongs to ``spark``. A micro-batch itself belongs to a copy of the session in which
     adaptive execution, and with it the splitting of hot keys, is switched off.
     """
-    own_folder = _new_folder(spark)
+    table = _store(spark, rows)
     try:
-        yield _store(spark, rows, own_folder)
+        yield table
     finally:
-        file_system, location = folders.resolve(spark, own_folder)
-        file_system.delete(location, True)
-        file_system.cancelDeleteOnExit(location)
+        release(table)
 
 
-def _store(spark: SparkSession, rows: DataFrame, folder: str) -> DataFrame:
+def _store(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    folder = _new_folder(spark)
     rows.write.parquet(f"{folder}/rows")
-    return spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+    table = spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+    _OWN_FOLDERS[table] = folder
+    return table
 
 
 def _new_folder(spark: SparkSession) -> str:
