@@ -16,12 +16,12 @@ class Corpus:
 
     Attributes:
         rows: The caller's rows, with their document's number in the column named ``key``.
-        texts: Each document once: its number ``doc``, and its ``text``.
+        distinct_rows: One of those rows for each document.
     """
 
     rows: DataFrame
     key: str
-    texts: DataFrame
+    distinct_rows: DataFrame
 
     @classmethod
     def of(cls, docs: DataFrame) -> "Corpus":
@@ -30,13 +30,18 @@ class Corpus:
         is_whole = isinstance(docs.select("doc_id").schema[0].dataType, IntegralType)
         if is_whole and docs.agg(F.count("*") == F.count_distinct("doc_id")).first()[0]:
             rows = docs.withColumn(key, F.col("doc_id").cast("long"))
-            return cls(rows, key, rows.select(F.col(key).alias("doc"), "text"))
+            return cls(rows, key, rows)
 
         identity = F.struct(F.isnull("doc_id").alias("last"), "doc_id", F.sha2(utf8(), 256).alias("digest"))
         known = docs.withColumn(key, identity)
         numbers = numbered(known.select(key).distinct(), key).withColumnRenamed("number", f"{key}number")
         rows = join_lookup(known, numbers, key, nulls_match=True).drop(key).withColumnRenamed(f"{key}number", key)
-        return cls(rows, key, rows.select(F.col(key).alias("doc"), "text").dropDuplicates(["doc"]))
+        return cls(rows, key, rows.dropDuplicates([key]))
+
+    @property
+    def texts(self) -> DataFrame:
+        """Each document once: its number ``doc``, and its ``text``."""
+        return self.distinct_rows.select(F.col(self.key).alias("doc"), F.col("text").cast("string"))
 
     def found(self, name: str) -> Column:
         """Within the ``result`` of ``annotate``: a column of the findings, null if the document has none."""
@@ -45,4 +50,13 @@ class Corpus:
     def annotate(self, findings: DataFrame, result: Column) -> DataFrame:
         """The caller's rows with the fields of the ``result`` struct, given at most one finding per ``doc``."""
         names = [self.key if name == "doc" else self.key + name for name in findings.columns]
-        return with_fields(join_lookup(self.rows, findings.toDF(*names), self.key, "left"), result).drop(*names)
+        return with_fields(join_findings(self.rows, findings.toDF(*names), self.key, "left"), result).drop(*names)
+
+
+def join_findings(rows: DataFrame, findings: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join documents to what was found about them, by a shuffle at every size.
+
+    Findings grow with the corpus, and their lists take twenty times more memory than Parquet shows the
+    planner, so they are never left to be broadcast.
+    """
+    return join_lookup(rows, findings.hint("merge"), key, how, nulls_match=True)
