@@ -8,11 +8,18 @@ input row. Where SQL can state a report, it stands beside it in DuckDB's dialect
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from heritally.llm.capture_index import capture_histories
 from heritally.llm.decontamination import find_contamination
+from heritally.llm.html_extraction import extract_main_text, train_block_labeller
+from heritally.llm.jaccard_join import near_duplicate_groups
 from heritally.llm.language_id import identify_language, train_language_classifier
 from heritally.llm.line_dedup import dedup_lines
 from heritally.llm.mixing import cyclic_weights, plan_mix
+from heritally.llm.ngram_model import score_texts, train_ngram_model
 from heritally.llm.quality import REPETITION_LIMITS, judge_quality
+from heritally.llm.suffix_dedup import dedup_substrings
+from heritally.llm.warc import read_warc, write_warc
+from heritally.scratch import scratch_path
 
 SOURCE_WEIGHT_CYCLE = (5, 2, 1)
 
@@ -77,6 +84,43 @@ def source_mix(spark: SparkSession, table_dir: str) -> DataFrame:
     return planned.select("doc_id", "size", "source_size", "target", taken, "copies", "source")
 
 
+def page_main_texts(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The article of each page, without the menus, adverts, comments and other furniture around it."""
+    pages = read_table(spark, table_dir, "pages")
+    extracted = extract_main_text(pages, train_block_labeller(pages))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def language_model_scores(spark: SparkSession, table_dir: str) -> DataFrame:
+    """How probable each document is under a trigram model, for which a fifth of them is held out."""
+    docs = read_table(spark, table_dir, "documents").withColumn("held_out", _held_out(5))
+    model = train_ngram_model(docs.where(~F.col("held_out")))
+    base = F.lit(model.tokens).cast("long").alias("train_tokens"), F.col("unigram_score").alias("base_score")
+    return score_texts(docs, model).select("doc_id", "held_out", "n_tokens", "n_known", *base, "score", "perplexity")
+
+
+def archived_captures(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Archive all pages, read the archives back, and list each page's record from the merged capture index."""
+    pages = read_table(spark, table_dir, "pages")
+    captures = capture_histories(read_warc(write_warc(pages, scratch_path(spark, "archives"))))
+    page_id, refers_to = (F.col(name).cast(pages.schema["page_id"].dataType) for name in ("page_id", "refers_to"))
+    record = "payload_bytes", "payload_digest", "record_type"
+    return captures.select(page_id, *record, refers_to, "url_key", "timestamp", "position")
+
+
+def near_duplicate_components(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The groups of documents that are connected by sharing 85% of their four-word shingles."""
+    groups = near_duplicate_groups(read_table(spark, table_dir, "documents"), width=4, similarity=0.85)
+    return groups.select("doc_id", "n_shingles", "component_id", "component_size")
+
+
+def repeated_substrings(spark: SparkSession, table_dir: str) -> DataFrame:
+    """How much of each document lies in strings of 100 bytes that have occurred before, and a digest of the rest."""
+    cut = dedup_substrings(read_table(spark, table_dir, "documents"))
+    spans, digest = F.size("removed_spans").cast("long"), F.sha2("kept_bytes", 256)
+    return cut.select("doc_id", "n_bytes", "n_removed", spans.alias("n_spans"), digest.alias("kept_sha256"))
+
+
 def document_languages(spark: SparkSession, table_dir: str) -> DataFrame:
     """The language of each document, by a classifier for which a third of them is held out."""
     docs = read_table(spark, table_dir, "documents").withColumn("held_out", _held_out(3))
