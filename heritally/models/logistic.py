@@ -1,6 +1,7 @@
 """Logistic regression with the defaults that the models here share."""
 
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,17 +17,41 @@ def fit_probability(examples: DataFrame, label: str, weight: str | None = None,
     fades on large ones. Without examples of both kinds there is nothing to learn, and the rule of
     succession gives a constant. Fitting is by Newton's method, which needs only a few passes.
     """
-    training = examples.select(
-        array_to_vector("features").alias("features"),
-        F.col(label).cast("double").alias("label"),
-        (F.col(weight) if weight else F.lit(1)).alias("weight"),
-    )
+    training = _training_rows(examples.withColumn("features", array_to_vector("features")), label, weight)
     with cached(training):
-        size, positive = training.agg(F.sum("weight"), F.sum(F.col("weight") * F.col("label"))).fillna(0).first()
-        if positive in (0, size):
-            return F.lit((positive + 1) / (size + 2))
+        size, constant = _size_and_constant(training)
+        if constant is not None:
+            return F.lit(constant)
         learner = GeneralizedLinearRegression(family="binomial", weightCol="weight", regParam=penalty / size, tol=0.01)
         model = learner.fit(training)
     terms = F.zip_with("features", F.lit(model.coefficients.toArray()), lambda value, factor: value * factor)
     margin = F.aggregate(terms, F.lit(model.intercept), lambda total, term: total + term)
     return 1 / (1 + F.exp(-margin))
+
+
+def score_sparse(
+    rows: DataFrame, examples: DataFrame, label: str, weight: str | None = None, penalty: float = 5.0
+) -> DataFrame:
+    """Add the ``probability`` of a ``label`` that is learnt as in ``fit_probability``, but from sparse vectors.
+
+    Fitting is by L-BFGS, whose passes cost only as much as the ``features`` have entries.
+    """
+    training = _training_rows(examples, label, weight)
+    with cached(training):
+        size, constant = _size_and_constant(training)
+        if constant is not None:
+            return rows.withColumn("probability", F.lit(constant))
+        learner = LogisticRegression(weightCol="weight", regParam=penalty / size, standardization=False, tol=1e-3)
+        model = learner.fit(training)
+    return model.transform(rows).select(*rows.columns, vector_to_array("probability")[1].alias("probability"))
+
+
+def _training_rows(examples: DataFrame, label: str, weight: str | None) -> DataFrame:
+    weights = F.col(weight) if weight else F.lit(1)
+    return examples.select("features", F.col(label).cast("double").alias("label"), weights.alias("weight"))
+
+
+def _size_and_constant(training: DataFrame) -> tuple[float, float | None]:
+    """The total weight, and the probability to answer with if there is nothing to learn."""
+    size, positive = training.agg(F.sum("weight"), F.sum(F.col("weight") * F.col("label"))).fillna(0).first()
+    return size, (positive + 1) / (size + 2) if positive in (0, size) else None

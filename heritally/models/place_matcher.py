@@ -18,6 +18,7 @@ from heritally.models.logistic import fit_probability
 from heritally.operators import proximity
 from heritally.operators.linking import with_link_outcome
 from heritally.operators.lookups import join_lookup
+from heritally.operators.near_sites import join_near_sites
 from heritally.operators.similar_names import join_similar
 from heritally.schemas import Level
 from heritally.scratch import materialize
@@ -25,11 +26,9 @@ from heritally.scratch import materialize
 MAX_EDITS = 2
 
 _SETTLEMENT_SIZE_KM = 3.0
-_TYPED = ("old_district", "spelling")
-
-# A name that more settlements of an area share points to none of them. They are still credited with
-# the spelling when another clue nominates them.
-_COMMON_NAME = 20
+_COUNTRY_SIZE_KM = 1000.0
+_TYPED = ("old_district", "spelling_no")
+_NAME = ("scope", "official")
 
 # Editors number a settlement's monuments in a row, so these neighbours in the list get a vote.
 _NEIGHBOUR_STEPS = (-3, -2, -1, 1, 2, 3)
@@ -70,7 +69,7 @@ def propose_settlements(catalog: DataFrame, crosswalk: DataFrame, gazetteer: Dat
 def _listings(catalog: DataFrame, crosswalk: DataFrame, gazetteer: DataFrame) -> DataFrame:
     """Numbered listings with what the clues go by. Ids are read leniently, whatever their separators."""
     monument_id = F.regexp_replace("id", r"(?s)\A\D*(\d\d)\D?(\d{3})\D?(\d+).*", "$1-$2-$3")
-    return with_link_outcome(catalog, crosswalk, gazetteer).select(
+    listings = with_link_outcome(catalog, crosswalk, gazetteer).select(
         F.monotonically_increasing_id().alias("listing"),
         "id",
         "municipality",
@@ -84,6 +83,7 @@ def _listings(catalog: DataFrame, crosswalk: DataFrame, gazetteer: DataFrame) ->
         loose_spelling("place").alias("spelling"),
         type_word("municipality").alias("type_word"),
     )
+    return listings.withColumn("spelling_no", F.xxhash64("spelling"))
 
 
 def _settlements(crosswalk: DataFrame, gazetteer: DataFrame) -> DataFrame:
@@ -114,32 +114,51 @@ def _readings(listings: DataFrame, settlements: DataFrame) -> DataFrame:
 
     These are the spelling itself, and the district's names that are like it or like one of its words.
     """
-    places = listings.where(F.col("spelling") != "").select(*_TYPED).distinct()
-    phrases = F.array_distinct(F.array_append(F.split("spelling", " "), F.col("spelling")))
+    places = listings.where(F.col("spelling") != "").select(*_TYPED, "spelling").distinct()
+    words = F.array_distinct(F.array_append(F.split("spelling", " "), F.col("spelling")))
+    phrases = places.select(*_TYPED, F.explode(words).alias("phrase"))
     similar = join_similar(
-        places.withColumn("phrase", F.explode(phrases)),
+        phrases.select("old_district", "phrase").distinct(),
         settlements.select(F.col("home_district").alias("old_district"), "official").distinct(),
         text="phrase",
         name="official",
         within=["old_district"],
         max_edits=MAX_EDITS,
     ).where(2 * F.col("edits") < F.length("phrase"))
-    literal = places.withColumns({"official": F.col("spelling"), "edits": F.lit(0)})
-    readings = literal.union(similar.select(*literal.columns))
+    literal = places.select(*_TYPED, F.col("spelling").alias("official"), F.lit(0).alias("edits"))
+    readings = literal.union(phrases.join(similar, ["old_district", "phrase"]).select(*literal.columns))
     return readings.groupBy(*_TYPED, "official").agg(F.min("edits").alias("edits"))
 
 
 def _by_spelling(listings: DataFrame, settlements: DataFrame, readings: DataFrame) -> DataFrame:
-    """Settlements with a similar name in the district, the same name in the region, or alone in the country."""
+    """Settlements with a similar name in the district, or the same name in the region or the country.
+
+    However many ``namesakes`` an area has, evidence picks among them: the most linked one of each
+    category stands, and in the smallest area that has the name also the one nearest to the listing.
+    """
     region = codes.region_code(codes.old_region("old_district"))
     scopes = F.when(F.col("edits") == 0, F.array("old_district", region, F.lit(""))).otherwise(F.array("old_district"))
     homes = F.array("home_district", codes.area_code("adm4", Level.REGION), F.lit(""))
-    named = settlements.select(F.explode(homes).alias("scope"), "official", "adm4")
-    telling = F.col("count") <= F.when(F.col("scope") == "", 1).otherwise(_COMMON_NAME)
-    named = named.join(named.groupBy("scope", "official").count().where(telling), ["scope", "official"])
-    nominees = readings.withColumn("scope", F.explode(scopes)).join(named, ["scope", "official"])
-    nominees = nominees.select(*_TYPED, "adm4").distinct()
-    return join_lookup(listings, nominees, _TYPED, nulls_match=True).select("listing", "adm4")
+    links = listings.groupBy(F.col("linked_to").alias("adm4")).agg(F.count("*").alias("links"))
+    named = settlements.join(links, "adm4", "left").withColumn("scope", F.explode(homes))
+    names = (
+        named.groupBy(*_NAME, "category")
+        .agg(F.count("*").alias("namesakes"), F.max(F.struct("links", "adm4"))["adm4"].alias("favourite"))
+        .groupBy(*_NAME)
+        .agg(F.sum("namesakes").alias("namesakes"), F.collect_list("favourite").alias("favourites"))
+    )
+    meant = materialize(join_lookup(readings.select("*", F.posexplode(scopes).alias("width", "scope")), names, _NAME))
+    favourites = meant.select(*_TYPED, F.explode("favourites").alias("adm4"), "namesakes")
+    most_linked = join_lookup(listings, favourites, _TYPED, nulls_match=True).select("listing", "adm4", "namesakes")
+
+    narrowest = meant.groupBy(*_TYPED, "official").agg(F.min(F.struct("width", "scope", "namesakes")).alias("area"))
+    contested = narrowest.select(*_TYPED, "official", "area.*").where(F.col("namesakes") > 1)
+    located = proximity.with_point(listings).where(F.col("point").isNotNull()).select("listing", "point", *_TYPED)
+    sites = named.where(F.col("centre").isNotNull()).select(*_NAME, "adm4", "centre")
+    near = join_near_sites(join_lookup(located, contested, _TYPED, nulls_match=True), sites, _NAME, _COUNTRY_SIZE_KM)
+    nearest = F.min(F.struct(geo.distance_km(F.col("point"), F.col("centre")), "adm4"))["adm4"].alias("adm4")
+    closest = near.groupBy("listing", "official", "namesakes").agg(nearest).dropna()
+    return most_linked.unionByName(closest.drop("official"))
 
 
 def _by_list_neighbours(listings: DataFrame) -> DataFrame:
@@ -188,7 +207,7 @@ def _with_features(
 ) -> DataFrame:
     """One row per listing and nominated settlement; ``correct`` is null where the listing does not link."""
     strengths = (F.sum(clue).alias(clue) for clue in ("votes", "nearest", "usual"))
-    candidates = nominations.groupBy("listing", "adm4").agg(*strengths)
+    candidates = nominations.groupBy("listing", "adm4").agg(*strengths, F.min("namesakes").alias("namesakes"))
     candidates = join_lookup(candidates.join(proximity.with_point(listings), "listing"), settlements, "adm4")
     candidates = join_lookup(candidates, readings, [*_TYPED, "official"], "left", nulls_match=True)
     candidates = join_lookup(candidates, _type_word_habits(listings, settlements), ["type_word", "category"], "left")
@@ -201,6 +220,7 @@ def _with_features(
     features = {
         "has the closest spelling": edits == F.min(edits).over(rivals),
         "some candidate is spelt alike": F.min(edits).over(rivals).isNotNull(),
+        "shares the name with others": F.when(edits.isNotNull(), F.log("namesakes")),
         "lies in another district": district_known & (F.col("old_district") != F.col("home_district")),
         "votes of list neighbours": F.col("votes"),
         "votes for all candidates": F.sum("votes").over(rivals),

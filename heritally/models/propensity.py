@@ -1,18 +1,19 @@
 """Which monuments tend to have a picture. An unpictured one that scores high should be easy to get."""
 
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.functions import vector_to_array
+from functools import reduce
+
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from heritally.functions import codes, geo
 from heritally.functions.measures import has_picture
-from heritally.functions.place_names import type_word
-from heritally.models.logistic import fit_probability
+from heritally.functions.place_names import clean_place_name, type_word
+from heritally.models.logistic import score_sparse
 from heritally.operators.lookups import join_lookup
 from heritally.scratch import materialize
 
-_MODELLED_TRAITS = 1024
+_HASHED_FEATURES = 1 << 16
 
 
 def pictured_propensity(catalog: DataFrame, folds: int = 3) -> DataFrame:
@@ -20,7 +21,8 @@ def pictured_propensity(catalog: DataFrame, folds: int = 3) -> DataFrame:
 
     Ids are dealt into folds, and each fold is scored by a model trained on the others, so that no
     id's own picture has any part in its score. Monuments with equal traits are counted together,
-    so training iterates over their distinct profiles, not over the catalog.
+    so training iterates over their distinct profiles, not over the catalog. Traits are hashed into sparse
+    vectors, so every one of them counts however many there are.
     """
     monuments = materialize(
         catalog.where(F.col("id").isNotNull())
@@ -31,29 +33,31 @@ def pictured_propensity(catalog: DataFrame, folds: int = 3) -> DataFrame:
     profiles = materialize(
         monuments.groupBy("fold", "traits").agg(F.count_if("pictured").alias("yes"), F.count("*").alias("all"))
     )
-    encoder = CountVectorizer(inputCol="traits", outputCol="present", vocabSize=_MODELLED_TRAITS).fit(profiles)
-    profiles = encoder.transform(profiles).withColumn("features", vector_to_array("present"))
+    encoder = HashingTF(inputCol="traits", outputCol="features", numFeatures=_HASHED_FEATURES, binary=True)
+    profiles = encoder.transform(profiles)
 
     outcomes = F.create_map(F.lit(True), "yes", F.lit(False), F.col("all") - F.col("yes"))
     examples = profiles.select("fold", "features", F.explode(outcomes).alias("pictured", "monuments"))
 
-    def held_out(fold: int) -> Column:
+    def held_out(fold: int) -> DataFrame:
         others = examples.where((F.col("fold") != fold) & (F.col("monuments") > 0))
-        return F.when(F.col("fold") == fold, fit_probability(others, "pictured", "monuments"))
+        return score_sparse(profiles.where(F.col("fold") == fold), others, "pictured", "monuments")
 
-    scores = profiles.select("fold", "traits", F.coalesce(*map(held_out, range(folds))).alias("probability"))
+    scores = reduce(DataFrame.union, map(held_out, range(folds))).select("fold", "traits", "probability")
     return join_lookup(monuments, scores, ["fold", "traits"]).select("id", "pictured", "probability")
 
 
 def _traits() -> Column:
-    """Texts of the form ``trait=value``. A name starts with what the monument is: a church, a mound."""
+    """Every word of the name, and texts of the form ``trait=value`` for all else."""
     monument_id = codes.repaired_id("id")
     traits = {
-        "kind": F.regexp_extract("name", r"\p{L}+", 0),
         "has_article": F.col("name").contains("[["),
+        "place": clean_place_name(F.col("municipality")),
         "place_type": type_word("municipality"),
         "has_point": geo.parse_point(F.col("lat"), F.col("lon")).isNotNull(),
         "region": codes.old_region(monument_id),
         "district_type": F.substring(monument_id, 4, 1),
     }
-    return F.array(*(F.concat_ws("=", F.lit(name), value.cast("string")) for name, value in traits.items()))
+    words = F.regexp_extract_all(F.lower(F.coalesce("name", F.lit(""))), F.lit(r"\p{L}+"), 0)
+    others = F.array(*(F.concat_ws("=", F.lit(name), value.cast("string")) for name, value in traits.items()))
+    return F.concat(others, F.sort_array(F.array_distinct(words)))

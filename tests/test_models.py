@@ -15,7 +15,7 @@ from heritally.operators.linking import link_catalog
 from heritally.plans import models
 from heritally.plans.shared_sql import LINKED, PAIRS
 from heritally.sources.tables import Tables
-from tests.support import bag, frame, run_sql, upload
+from tests.support import bag, frame, run_sql, settlement, upload
 
 
 def area_under_curve(truth: pd.Series, score: pd.Series) -> float:
@@ -36,6 +36,20 @@ def test_propensity_is_accurate_and_calibrated(spark, sample_dir):
     assert scored.probability.mean() == pytest.approx(scored.pictured.mean(), abs=0.02)
 
 
+def test_a_rare_word_late_in_the_name_is_learnt_among_thousands_of_commoner_ones(spark):
+    def filler(number):
+        return "".join("abcdefghij"[int(digit)] for digit in str(number % 2000))
+
+    def listing(number):
+        rare = number % 2001 == 0
+        name = f"Church {'splendid' if rare else 'plain'} {' '.join(filler(number + 500 * n) for n in range(4))}"
+        return f"01-101-{number:06}", name, "Яр", "x.jpg" if rare or number % 7 == 0 else None
+
+    scored = propensity.pictured_propensity(frame(spark, schemas.CATALOG, map(listing, range(120_000)))).toPandas()
+    splendid = scored.id.str[-6:].astype(int) % 2001 == 0
+    assert scored.probability[splendid].min() > scored.probability[~splendid].max()
+
+
 def test_an_ids_own_picture_has_no_part_in_its_score(spark, awkward_dir):
     catalog, chosen = Tables(spark, awkward_dir).catalog, "01-101-0007"
     scores = [
@@ -163,6 +177,30 @@ def test_place_matcher_recovers_held_out_settlements(spark, sample_dir):
     assert held_out.confidence.mean() == pytest.approx(right.mean(), abs=0.05)
 
 
+def test_place_matcher_picks_among_any_number_of_namesakes(spark, sample_dir, monkeypatch):
+    counts = {"97": 21, "98": 2000}
+    places = [(region, f"UA{region}01{n:06}", f"{40 + n / 200:.3f}") for region in counts for n in range(counts[region])]
+    crosswalk = [(f"{code}0000000", f"{region}10100000", "C", f"Тезка {region}") for region, code, _ in places]
+    gazetteer = [settlement(code, "Namesake", lat, region) for region, code, lat in places]
+    catalog = [(f"{region}-101-{code[6:]}", None, f"Тезка {region}", None, None, lat, region) for region, code, lat in places]
+    catalog += [(f"{region}-101-999999", None, f"Тезка {region}") for region in counts]
+
+    nominations = []
+
+    def watched(rows, *arguments, with_features=place_matcher._with_features):
+        nominations.append(rows.where(F.col("adm4") >= "UA97").count())
+        return with_features(rows, *arguments)
+
+    monkeypatch.setattr(place_matcher, "_with_features", watched)
+    tables = Tables(spark, sample_dir)
+    inputs = zip((tables.catalog, tables.crosswalk, tables.gazetteer), (catalog, crosswalk, gazetteer), strict=True)
+    proposals = place_matcher.propose_settlements(*(rows.union(frame(spark, rows.schema, new)) for rows, new in inputs))
+    proposed = dict(proposals.where(F.col("confidence") > 0).select("id", "adm4").collect())
+    assert all(proposed[f"{region}-101-{code[6:]}"] == code for region, code, _ in places)
+    assert all(proposed[f"{region}-101-999999"].startswith(f"UA{region}") for region in counts)
+    assert nominations[0] < 10 * len(catalog)
+
+
 def test_place_matcher_answers_for_every_unlinked_row(spark, awkward_dir):
     from_links = "SELECT id, municipality, outcome FROM outcomes WHERE outcome <> 'linked'"
     proposals = models.learned_place_matcher(spark, awkward_dir).collect()
