@@ -10,6 +10,7 @@ from heritally.operators.uploads import contest_entries, timed_pairs
 from heritally.scratch import scratch_table
 from heritally.session import cached
 from heritally.sinks.batch_folder import BatchFolder, worth_storing
+from heritally.streaming.clock import StreamClock
 from heritally.streaming.runtime import StreamSettings
 
 SLIDING_ACTIVITY = "sliding_activity"
@@ -33,9 +34,9 @@ def start_sliding_activity(
 
     The two distinct counts are estimates, so the state of a window has a fixed size until it closes.
     """
+    clock = StreamClock.in_steps_of(spark, slide)
     activity = (
-        timed_pairs(settings.watch(spark))
-        .withWatermark("upload_date_ts", delay)
+        clock.watermarked(timed_pairs(settings.watch(spark)), "upload_date_ts", delay)
         .groupBy(F.window("upload_date_ts", window, slide), "region")
         .agg(
             F.count("*").alias("pairs"),
@@ -43,6 +44,7 @@ def start_sliding_activity(
             F.approx_count_distinct("monument", _STANDARD_ERROR).alias("monuments"),
         )
         .select(*window_bounds(), "region", "pairs", "authors", "monuments")
+        .transform(clock.restored, "window_start", "window_end")
     )
     published = BatchFolder(spark, settings.output(SLIDING_ACTIVITY))
 
@@ -88,9 +90,9 @@ def start_author_sessions(
             waiting = placed.where(F.col("sitting").isNull()).drop("sitting")
             waiting.write.mode("overwrite").parquet(waiting_room(batch_id))
 
+    clock = StreamClock.in_steps_of(spark, "1 day")
     sessions = (
-        contest_entries(settings.watch(spark))
-        .withWatermark("upload_date_ts", delay)
+        clock.watermarked(contest_entries(settings.watch(spark)), "upload_date_ts", delay)
         .withColumn("monument", F.explode(F.array("monument", F.lit(None))))
         .groupBy("author", "monument", F.session_window("upload_date_ts", f"{gap_minutes} minutes"))
         .agg(
@@ -99,6 +101,7 @@ def start_author_sessions(
             F.count("*").alias("pairs"),
         )
         .drop("session_window")
+        .transform(clock.restored, "first_upload", "last_upload")
     )
     writer = sessions.writeStream.outputMode("append").foreachBatch(publish)
     return settings.start(spark, SESSIONS, writer, _MERGE_SESSIONS_EARLY)

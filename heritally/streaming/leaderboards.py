@@ -11,6 +11,8 @@ from heritally.scratch import materialize
 from heritally.session import cached
 from heritally.sinks.batch_folder import BatchFolder, worth_storing
 from heritally.sinks.parquet import preview
+from heritally.sinks.snapshot_folder import SnapshotFolder
+from heritally.streaming.clock import StreamClock
 from heritally.streaming.runtime import StreamSettings
 
 WINDOWED = "windowed"
@@ -46,9 +48,10 @@ def start_windowed_leaderboard(
                 published.write(leaderboard, batch_id)
                 preview(leaderboard, settings.preview_rows)
 
-    pairs = timed_pairs(settings.watch(spark)).withWatermark("upload_date_ts", delay)
-    counts = leaderboards.with_region_name(leaderboards.windowed_counts(pairs, window), names)
-    writer = counts.writeStream.outputMode("append").foreachBatch(publish)
+    clock = StreamClock.in_steps_of(spark, window)
+    pairs = clock.watermarked(timed_pairs(settings.watch(spark)), "upload_date_ts", delay)
+    counts = clock.restored(leaderboards.windowed_counts(pairs, window), "window_start", "window_end")
+    writer = leaderboards.with_region_name(counts, names).writeStream.outputMode("append").foreachBatch(publish)
     return settings.start(spark, WINDOWED, writer, _CURRENT_WATERMARK)
 
 
@@ -63,15 +66,17 @@ def start_cumulative_leaderboard(
     """Replace ``cumulative/`` by the whole all-time leaderboard after each batch.
 
     Nothing is ever late, and state is one sketch per author and region. Every batch writes all of
-    them, and a reader may find the folder empty meanwhile; ``standings.start_exact_leaderboard``
+    them beside the last snapshot, which stays until they are complete. ``standings.start_exact_leaderboard``
     writes only what changed.
     """
     names = materialize(leaderboards.region_names(gazetteer, language))
+    published = SnapshotFolder(spark, settings.output(CUMULATIVE))
+    published.recover()
 
     def publish(snapshot: DataFrame, _batch_id: int) -> None:
         with cached(snapshot):
             leaderboard = leaderboards.best_first(snapshot)
-            leaderboard.write.mode("overwrite").parquet(settings.output(CUMULATIVE))
+            published.replace(leaderboard)
             preview(leaderboard, settings.preview_rows)
 
     counts = leaderboards.cumulative_counts(upload_pairs(settings.watch(spark)))
@@ -81,4 +86,4 @@ def start_cumulative_leaderboard(
 
 def read_cumulative_leaderboard(spark: SparkSession, output_dir: str) -> DataFrame:
     """The latest snapshot, the best first."""
-    return leaderboards.best_first(spark.read.parquet(f"{output_dir}/{CUMULATIVE}"))
+    return leaderboards.best_first(SnapshotFolder(spark, f"{output_dir}/{CUMULATIVE}").read())

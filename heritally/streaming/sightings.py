@@ -11,7 +11,8 @@ def sightings(stream: DataFrame, key: Sequence[str], *aggregates: Column) -> Dat
 
     Streaming ``dropDuplicates`` sends every copy of a key to one task. An aggregate merges the copies
     before the shuffle. In a stream, the current time is the logged start of the micro-batch, the same
-    when the batch is repeated, so a key is new exactly if its first and last sighting coincide.
+    when the batch is repeated, so a key is new exactly if its first and last sighting coincide. That
+    holds unless two batches start in the same millisecond, for which a clock would have to be set back.
     """
     is_new = F.min("_batch_time") == F.max("_batch_time")
     stamped = stream.withColumn("_batch_time", F.current_timestamp())

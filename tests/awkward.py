@@ -44,6 +44,13 @@ TIME_FORMS += ["%Y-%m-%d %H:%M", "%Y-%m-%dT%H:%M:%S-0130", "%Y-%m-%dT%H:%M:%S+03
 ODD_TIMES = [None, "", "n/a", "10:00:00", "2023-02-30T10:00:00Z", "2023-10-01T24:00:00Z", "01.10.2023 10:00"]
 
 
+# Uploads from before a watermark's starting point, by authors that a CSV file cannot tell apart.
+EARLY_UPLOADS = [
+    {"author": author, "upload_date": time, "monument_id": "01-101-0001", "export_no": 0}
+    for author, time in (("Ann", "1969-12-20T10:00:00Z"), ("", "1901-05-01"), (None, "1901-05-01"))
+]
+
+
 def tables(seed: int = 1) -> dict[str, list[dict]]:
     dice = random.Random(seed)
     crosswalk, gazetteer = _territories(dice)
@@ -53,7 +60,7 @@ def tables(seed: int = 1) -> dict[str, list[dict]]:
         "populated_places": _spoil(dice, gazetteer),
         "monuments": _spoil(dice, [_listing(dice, monument) for monument in ids + ids[::9] + ODD_IDS]),
         "monument_edits": [_edit(dice, 3 * n, dice.choice(ids[::4] + ODD_IDS + ["14-101-9999"])) for n in range(90)],
-        "uploads": _spoil(dice, [_upload(dice, ids) for _ in range(500)], keep="export_no"),
+        "uploads": _spoil(dice, [_upload(dice, ids) for _ in range(500)], keep="export_no") + EARLY_UPLOADS,
         "upload_lines": [line for file_id in range(8) for line in _file(dice, file_id, ids)],
     }
 

@@ -16,12 +16,12 @@ FROM pairs LEFT JOIN region_names USING (region) GROUP BY ALL
 """
 
 
-def closed_windows(table_dir: str, delivery: str):
+def closed_windows(table_dir: str, delivery: str, source: str = FROM_CSV):
     """The exact windowed leaderboard if the uploads arrive in the order of that expression."""
     return run_sql(
         table_dir,
         f"""
-        WITH {FROM_CSV}, {PAIRS}, {REGION_NAMES},
+        WITH {source}, {PAIRS}, {REGION_NAMES},
         arrivals AS (SELECT *, {delivery} AS arrival FROM timed),
         marks AS (SELECT arrival AS step, max(ts) - INTERVAL 1 DAY AS mark FROM arrivals GROUP BY arrival),
         closings AS (SELECT window_end, min(step) AS run_no FROM timed JOIN marks ON window_end <= mark GROUP BY 1)
@@ -83,7 +83,7 @@ def test_restarted_windowed_stream(spark, table_dir):
 
 
 def test_windowed_stream_with_late_rows(spark, awkward_dir):
-    exact = closed_windows(awkward_dir, "export_no").project("* EXCLUDE (run_no)")
+    exact = closed_windows(awkward_dir, "export_no", "uploads AS (FROM main.uploads)").project("* EXCLUDE (run_no)")
     assert_estimates(streams.windowed_leaderboard_late_rows(spark, awkward_dir), exact, "monuments_pictured")
 
 
