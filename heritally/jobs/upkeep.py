@@ -5,23 +5,25 @@ from pyspark.sql import functions as F
 
 from heritally.operators import monuments, versions
 from heritally.schemas import CATALOG, CATALOG_EDITS
-from heritally.sinks.keyed_table import KeyedTable
+from heritally.sinks.keyed_table import DEFAULT_BUCKETS, KeyedTable
 from heritally.sinks.parquet import append_new, replace_partitions, save
 
 
-def merge_exports(exports: DataFrame, output_dir: str) -> DataFrame:
+def merge_exports(exports: DataFrame, output_dir: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Merge whole exports into the table ``pages/`` of current uploads, and return that table.
 
     New pages are inserted and known ones replaced by their latest export, in whatever order and
     however often exports are merged. Rows without a page id go to ``quarantine/``, by export.
     """
     replace_partitions(exports.where(F.col("page_id").isNull()), f"{output_dir}/quarantine", "export_no")
-    pages = KeyedTable(exports.sparkSession, f"{output_dir}/pages", ["page_id"])
+    pages = KeyedTable(exports.sparkSession, f"{output_dir}/pages", ["page_id"], buckets=buckets)
     pages.merge(versions.page_versions(exports), versions.current_pages)
     return pages.read()
 
 
-def merge_catalog_edits(catalog: DataFrame, edits: DataFrame, output_dir: str) -> DataFrame:
+def merge_catalog_edits(
+    catalog: DataFrame, edits: DataFrame, output_dir: str, buckets: int = DEFAULT_BUCKETS
+) -> DataFrame:
     """Apply edits to the table ``catalog/`` and return its listings, each with its last ``edit_id``.
 
     ``catalog`` is what the table starts from; it is not read again once the table exists. The table
@@ -29,7 +31,7 @@ def merge_catalog_edits(catalog: DataFrame, edits: DataFrame, output_dir: str) -
     Edits without an id go to ``quarantine/``.
     """
     append_new(edits.where(F.col("id").isNull()), f"{output_dir}/quarantine", "edit_id")
-    listings = KeyedTable(catalog.sparkSession, f"{output_dir}/catalog", ["id"])
+    listings = KeyedTable(catalog.sparkSession, f"{output_dir}/catalog", ["id"], buckets=buckets)
     listings.initialize(catalog.withColumn("removed", F.lit(False)).to(CATALOG_EDITS))
     listings.merge(edits.where(F.col("id").isNotNull()), versions.winning_edits)
     return listings.read().where(~F.col("removed")).select(*CATALOG.names, "edit_id")

@@ -1,21 +1,25 @@
 """Upserts on plain Parquet."""
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
+from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from heritally import folders
 from heritally.operators.lookups import join_lookup
-from heritally.scratch import materialize, scratch_table
+from heritally.scratch import scratch_table
 from heritally.sinks.batch_folder import BatchFolder
 
+DEFAULT_BUCKETS = 16
+
 _BEFORE_FIRST_BATCH = -1
 
 
 class _Layers(NamedTuple):
-    """What a table consists of at some point: at most one snapshot, and the changes since."""
+    """What a table consists of at some point: its snapshots, and the changes since the last."""
 
     snapshot_ids: list[int]
     change_ids: list[int]
@@ -29,40 +33,48 @@ class _Layers(NamedTuple):
 class KeyedTable:
     """A table in which the rows of a batch replace all earlier rows with the same key.
 
-    An upsert writes only the rows it touches, to ``changes/``. Reading lays the changes over the
-    latest full copy in ``snapshots/``, and a new copy is made whenever ``compact_every`` batches have
-    piled up. Stored rows are never rewritten in place, so a failed write loses nothing. Folders older
-    than the last two snapshots are not read again and may be expired. Null is a key like any other.
+    Rows lie in ``buckets`` by a hash of the key and are sorted by it; the first write fixes their number.
+    An upsert writes only the rows it touches, to ``changes/``, and a merge reads only their buckets. When
+    ``compact_every`` batches have piled up, the buckets that they touched are copied anew to ``snapshots/``.
+
+    Nothing is rewritten in place, so a failed write loses nothing. What is older than the last two
+    copies of a bucket is not read again and may be expired. Null is a key like any other.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], compact_every: int = 100):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str],
+        compact_every: int = 20,
+        buckets: int = DEFAULT_BUCKETS,
+    ):
         self.spark, self.path, self.key = spark, path, list(key)
         self._compact_every = compact_every
         self._snapshots = BatchFolder(spark, f"{path}/snapshots")
+        # A table without rows keeps the columns, and its name the number of buckets.
+        self._layout = min(folders.matching(spark, f"{path}/layout_*"), default=f"{path}/layout_{buckets}")
 
     def initialize(self, rows: DataFrame) -> None:
         """Store the table's first rows, unless it has been written to before."""
         if not self._layers().batch_ids:
-            self._snapshots.write(rows, _BEFORE_FIRST_BATCH)
+            self._write(self._snapshots, rows, _BEFORE_FIRST_BATCH)
 
-    def read(self) -> DataFrame:
-        """The current rows."""
+    def read(self, buckets: Collection[int] | None = None) -> DataFrame:
+        """The current rows, of all buckets or of some. No row is scanned until the result is used."""
         layers = self._layers()
-        rows = self._all_versions(layers)
-        if len(layers.batch_ids) == 1:
-            return rows.drop("batch_id")
-        # Rewritten keys are found from the key columns alone. As a rule they are few enough to be
-        # broadcast, and then the rows themselves are not shuffled.
-        changed = self._latest_batches(rows, layers.changes.read(layers.change_ids))
-        rewritten = materialize(changed.where("rewritten").select(*self.key, "latest"))
-        rows = join_lookup(rows, rewritten, self.key, "left", nulls_match=True)
-        return rows.where(F.col("batch_id") == F.coalesce("latest", "batch_id")).drop("batch_id", "latest")
+        versions = self._versions(layers, buckets)
+        if not layers.change_ids or len(layers.batch_ids) == 1:
+            return versions.drop("batch_id")
+        return self._latest(versions, versions.where(F.col("batch_id") >= layers.change_ids[0]))
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Replace the rows of the keys that occur in ``rows``. The last batch may be repeated."""
-        self._layers(before=batch_id).changes.write(rows, batch_id)
-        if len(self._layers().change_ids) >= self._compact_every:
-            self._snapshots.write(self.read(), batch_id)
+        self._write(self._layers(before=batch_id).changes, rows, batch_id)
+        layers = self._layers()
+        if len(layers.change_ids) >= self._compact_every:
+            touched = {bucket for bucket, _ in self._folders(layers.changes, layers.change_ids)}
+            self._write(self._snapshots, self.read(touched), batch_id)
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], batch_id: int | None = None) -> None:
         """Upsert what ``combine`` makes of the new rows together with the stored rows of their keys.
@@ -76,30 +88,49 @@ class KeyedTable:
         if not layers.batch_ids:
             self.upsert(combine(rows), batch_id)
             return
-        versions = self._all_versions(layers)
-        wanted = self._latest_batches(versions, rows).select(*self.key, F.col("latest").alias("batch_id"))
-        with scratch_table(self.spark, wanted) as known:
-            stored = join_lookup(versions, known, known.columns, nulls_match=True).drop("batch_id")
-            self.upsert(combine(stored.unionByName(rows)), batch_id)
+        touched = {row.bucket for row in rows.select(self._bucket()).distinct().collect()}
+        keys = rows.select(*self.key).distinct()
+        wanted = join_lookup(self._versions(layers, touched), keys, self.key, nulls_match=True)
+        with scratch_table(self.spark, wanted) as versions:
+            self.upsert(combine(self._latest(versions, versions).unionByName(rows)), batch_id)
+
+    def _bucket(self) -> Column:
+        key_hash = F.xxhash64(*(F.col(name).cast("string") for name in self.key))
+        return F.pmod(key_hash, int(self._layout.rpartition("_")[2])).alias("bucket")
+
+    def _write(self, target: BatchFolder, rows: DataFrame, batch_id: int) -> None:
+        if not folders.matching(self.spark, f"{self._layout}/*.parquet"):
+            rows.limit(0).write.mode("append").parquet(self._layout)
+        dealt = rows.select("*", self._bucket()).hint("rebalance", "bucket")
+        target.write(dealt.sortWithinPartitions("bucket", *self.key), batch_id, "bucket")
 
     def _layers(self, before: float = math.inf) -> _Layers:
         """Each snapshot starts a folder of changes, so old changes are not even listed."""
-        snapshot_ids = [n for n in self._snapshots.batch_ids() if n < before][-1:]
+        snapshot_ids = [n for n in self._snapshots.batch_ids() if n < before]
         first_change = max(snapshot_ids, default=_BEFORE_FIRST_BATCH) + 1
         changes = BatchFolder(self.spark, f"{self.path}/changes/from_{first_change}")
         return _Layers(snapshot_ids, [n for n in changes.batch_ids() if n < before], changes)
 
-    def _all_versions(self, layers: _Layers) -> DataFrame:
-        if not layers.snapshot_ids:
-            return layers.changes.read(layers.change_ids)
-        snapshot = self._snapshots.read(layers.snapshot_ids)
-        return snapshot.unionByName(layers.changes.read(layers.change_ids)) if layers.change_ids else snapshot
-
-    def _latest_batches(self, versions: DataFrame, touched: DataFrame) -> DataFrame:
-        """For the stored keys that are also in ``touched``: their ``latest`` batch, and if ``rewritten``."""
-        first, last = F.min("batch_id"), F.max("batch_id")
-        return (
-            join_lookup(versions, touched.select(*self.key).distinct(), self.key, nulls_match=True)
-            .groupBy(*self.key)
-            .agg(last.alias("latest"), (first < last).alias("rewritten"))
-        )
+    def _folders(self, source: BatchFolder, batch_ids: list[int]) -> Iterator[tuple[int, str]]:
+        """The number and the path of each bucket in these batches, the oldest first."""
+        for batch_id in batch_ids:
+            for path in folders.matching(self.spark, f"{source.path}/batch_id={batch_id}/bucket=*"):
+                yield int(path.rpartition("=")[2]), path
+
+    def _versions(self, layers: _Layers, buckets: Collection[int] | None) -> DataFrame:
+        """The last copy of each bucket and the changes to it, with their ``batch_id``."""
+        layout = self.spark.read.parquet(self._layout)
+        parts = [layout.limit(0).withColumn("batch_id", F.lit(_BEFORE_FIRST_BATCH))]
+        copies = dict(self._folders(self._snapshots, layers.snapshot_ids)).items()
+        changes = self._folders(layers.changes, layers.change_ids)
+        for source, found in ((self._snapshots, copies), (layers.changes, changes)):
+            if paths := [path for bucket, path in found if buckets is None or bucket in buckets]:
+                reader = self.spark.read.schema(layout.schema).option("basePath", source.path)
+                parts.append(reader.parquet(*paths).drop("bucket"))
+        return reduce(DataFrame.unionByName, parts)
+
+    def _latest(self, versions: DataFrame, changes: DataFrame) -> DataFrame:
+        """The versions that none of the ``changes`` has replaced."""
+        newest = changes.groupBy(*self.key).agg(F.max("batch_id").alias("latest"))
+        rows = join_lookup(versions, newest, self.key, "left", nulls_match=True)
+        return rows.where(F.col("batch_id") == F.coalesce("latest", "batch_id")).drop("batch_id", "latest")

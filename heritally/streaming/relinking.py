@@ -8,7 +8,7 @@ from heritally.operators.linking import link_catalog
 from heritally.operators.versions import winning_edits
 from heritally.schemas import CATALOG_EDITS, Language
 from heritally.scratch import scratch_table
-from heritally.sinks.keyed_table import KeyedTable
+from heritally.sinks.keyed_table import DEFAULT_BUCKETS, KeyedTable
 from heritally.streaming.runtime import StreamSettings
 
 LINKED_CATALOG = "linked_catalog"
@@ -29,7 +29,7 @@ def start_relinking(
     neither a newer one nor a removal. An id that is removed, or no longer links, is stored as a row
     with nothing but the id, which hides its earlier rows.
     """
-    table = _table(spark, settings.output_dir)
+    table = _table(spark, settings.output_dir, settings.buckets)
     table.initialize(link_catalog(catalog, crosswalk, gazetteer, language))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
@@ -46,5 +46,5 @@ def read_linked_catalog(spark: SparkSession, output_dir: str) -> DataFrame:
     return _table(spark, output_dir).read().where(F.col("adm4").isNotNull())
 
 
-def _table(spark: SparkSession, output_dir: str) -> KeyedTable:
-    return KeyedTable(spark, f"{output_dir}/{LINKED_CATALOG}", ["id"])
+def _table(spark: SparkSession, output_dir: str, buckets: int = DEFAULT_BUCKETS) -> KeyedTable:
+    return KeyedTable(spark, f"{output_dir}/{LINKED_CATALOG}", ["id"], buckets=buckets)

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 from heritally import folders
 from heritally.schemas import UPLOAD_FILE
 from heritally.session import session_settings
+from heritally.sinks.keyed_table import DEFAULT_BUCKETS
 from heritally.sources.streams import watch_folder
 
 # What sinks that go by batch ids leave behind. A new checkpoint would count from 0 again, and its
@@ -39,6 +40,7 @@ class StreamSettings:
             session's number of shuffle partitions.
         state_on_disk: Keep state in RocksDB, so that it may outgrow the executors' memory. If false,
             the session's state store is used.
+        buckets: Number of buckets, for a job that keeps a keyed table; fixed by the first run.
         preview_rows: How many rows of each published leaderboard to print.
         conf: Further session settings that apply to the stream alone.
     """
@@ -51,6 +53,7 @@ class StreamSettings:
     until_idle: bool = False
     state_partitions: int | None = None
     state_on_disk: bool = True
+    buckets: int = DEFAULT_BUCKETS
     preview_rows: int = 20
     conf: Mapping[str, str] = field(default_factory=dict)
 

@@ -12,7 +12,7 @@ from heritally.operators import monuments
 from heritally.operators.uploads import contest_entries, upload_pairs
 from heritally.scratch import materialize, scratch_table
 from heritally.sinks.batch_folder import BatchFolder
-from heritally.sinks.keyed_table import KeyedTable
+from heritally.sinks.keyed_table import DEFAULT_BUCKETS, KeyedTable
 from heritally.streaming.runtime import StreamSettings
 from heritally.streaming.sightings import sightings
 
@@ -27,7 +27,7 @@ def start_exact_leaderboard(spark: SparkSession, settings: StreamSettings) -> St
     State is kept per author and monument, not as a set per author, so the busiest author is spread
     over all partitions. Each batch adds its newly seen monuments to the stored counts it touches.
     """
-    table = _leaderboard_table(spark, settings.output_dir)
+    table = _leaderboard_table(spark, settings.output_dir, settings.buckets)
 
     def add_up(rows: DataFrame) -> DataFrame:
         return rows.groupBy(*table.key).agg(
@@ -54,7 +54,7 @@ def start_first_photos(spark: SparkSession, settings: StreamSettings, catalog: D
 
     An earlier photo that arrives late takes the credit over.
     """
-    table = _first_photos_table(spark, settings.output_dir)
+    table = _first_photos_table(spark, settings.output_dir, settings.buckets)
     unpictured = materialize(monuments.unpictured_ids(catalog))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
@@ -101,9 +101,9 @@ def read_live_coverage(spark: SparkSession, output_dir: str) -> DataFrame:
     return snapshots.read(snapshots.batch_ids()[-1:]).drop("batch_id")
 
 
-def _leaderboard_table(spark: SparkSession, output_dir: str) -> KeyedTable:
-    return KeyedTable(spark, f"{output_dir}/{LEADERBOARD}", ["author", "region"])
+def _leaderboard_table(spark: SparkSession, output_dir: str, buckets: int = DEFAULT_BUCKETS) -> KeyedTable:
+    return KeyedTable(spark, f"{output_dir}/{LEADERBOARD}", ["author", "region"], buckets=buckets)
 
 
-def _first_photos_table(spark: SparkSession, output_dir: str) -> KeyedTable:
-    return KeyedTable(spark, f"{output_dir}/{FIRST_PHOTOS}", ["id"])
+def _first_photos_table(spark: SparkSession, output_dir: str, buckets: int = DEFAULT_BUCKETS) -> KeyedTable:
+    return KeyedTable(spark, f"{output_dir}/{FIRST_PHOTOS}", ["id"], buckets=buckets)

@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from heritally import folders
+from heritally.scratch import SCRATCH_SETTING
+
 
 def arrow_table(schema: StructType, rows: Iterable[dict | tuple]) -> pa.Table:
     """Rows are dicts, or tuples of the leading columns. What they leave out is null."""
@@ -41,6 +44,12 @@ def bag(rows: DataFrame | Iterable[tuple]) -> Counter:
     return Counter(tuple(float(f"{v:.9g}") if isinstance(v, float) else v for v in row) for row in rows)
 
 
+def scratch_folders(spark: SparkSession) -> set[str]:
+    """The folders that the library has in scratch space at the moment."""
+    shared = spark.conf.get(SCRATCH_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    return set(folders.matching(spark, f"{shared}/heritally-*"))
+
+
 def run_sql(table_dir: str, sql: str) -> duckdb.DuckDBPyRelation:
     """Run a statement in DuckDB over the tables of a folder."""
     connection = duckdb.connect()

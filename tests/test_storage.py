@@ -5,16 +5,18 @@ from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from heritally import schemas, scratch
+from heritally import folders, schemas, scratch
 from heritally.session import session_settings
 from heritally.sinks.batch_folder import BatchFolder
 from heritally.sinks.csv_files import write_csv
 from heritally.sinks.keyed_table import KeyedTable
+from heritally.sinks.snapshot_folder import SnapshotFolder
 from heritally.sources import csv_files
-from tests.support import bag, frame
+from tests.support import bag, frame, scratch_folders
 
 
 def test_csv_keeps_every_value_but_empty_text(spark, tmp_path):
@@ -84,6 +86,50 @@ def test_a_repeated_merge_adds_nothing_twice_even_after_compaction(spark, tmp_pa
     assert table.read().collect() == [(None, 111)]
 
 
+def test_a_merge_reads_and_compacts_only_the_bucket_of_its_key(spark, tmp_path):
+    KeyedTable(spark, str(tmp_path), ["id"], buckets=8).initialize(spark.range(400).withColumn("value", F.col("id")))
+    table = KeyedTable(spark, str(tmp_path), ["id"], compact_every=2)
+    stored = {file: pq.ParquetFile(file).read()["id"].to_pylist() for file in tmp_path.glob("snapshots/*/*/*.parquet")}
+    assert len(stored) == 8 and all(keys == sorted(keys) for keys in stored.values())
+
+    # All other buckets are made unreadable for the length of the merges.
+    others = {file: file.read_bytes() for file, keys in stored.items() if 7 not in keys}
+    for file in others:
+        file.write_bytes(b"not Parquet")
+    before = scratch_folders(spark)
+    for _ in range(3):
+        gain = frame(spark, "id long, value long", [(7, 1000)])
+        table.merge(gain, lambda rows: rows.groupBy("id").agg(F.sum("value").alias("value")))
+    table.read()
+    assert len(list(tmp_path.glob("snapshots/batch_id=1/bucket=*"))) == 1
+    assert scratch_folders(spark) == before
+
+    for file, content in others.items():
+        file.write_bytes(content)
+    assert dict(table.read().collect()) == {n: n for n in range(400)} | {7: 3007}
+
+
+@pytest.mark.parametrize("moves", [0, 1, 2])
+def test_a_snapshot_is_whole_wherever_its_replacement_is_interrupted(spark, tmp_path, monkeypatch, moves):
+    snapshot, allowed = SnapshotFolder(spark, f"{tmp_path}/table"), [folders.move] * moves
+    snapshot.replace(spark.range(1))
+    with monkeypatch.context() as patch, pytest.raises(IndexError):
+        patch.setattr(folders, "move", lambda *arguments: allowed.pop()(*arguments))
+        snapshot.replace(spark.range(2))
+    assert snapshot.read().count() == (2 if moves == 2 else 1)
+
+    snapshot.recover()
+    assert spark.read.parquet(snapshot.path).count() == (2 if moves else 1)
+    snapshot.replace(spark.range(3))
+    assert snapshot.read().count() == 3
+
+
+def test_only_scratch_tables_can_be_released(spark, tmp_path):
+    spark.range(1).write.parquet(f"{tmp_path}/table")
+    with pytest.raises(KeyError):
+        scratch.release(spark.read.parquet(f"{tmp_path}/table"))
+
+
 def test_scratch_tables_lie_in_the_shared_folder_and_last_for_their_block(spark):
     shared = spark.conf.get(scratch.SCRATCH_SETTING, None) or spark.sparkContext.getCheckpointDir()
     with scratch.scratch_table(spark, spark.range(3)) as table:

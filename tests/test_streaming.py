@@ -1,12 +1,14 @@
 """The streaming jobs, fed by hand and stopped, crashed and resumed between deliveries."""
 
 import csv
+import gzip
 import os
 from dataclasses import replace
 from datetime import datetime
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from heritally import schemas
 from heritally.streaming import activity, archive, leaderboards, relinking, standings
@@ -130,6 +132,22 @@ def test_the_cumulative_snapshot_is_replaced_and_reads_no_file_twice(spark, tmp_
     assert snapshot.collect() == [("Ann", "14", "East", 2, 3), (None, "", None, 1, 1)]
 
 
+def test_a_failed_batch_leaves_the_last_snapshot_whole(spark, tmp_path, gazetteer):
+    job = Job(spark, tmp_path, leaderboards.start_cumulative_leaderboard, gazetteer=gazetteer)
+    job.run(upload("Ann", None, "14-1"))
+    export = job.deliver(upload("Ann", None, "14-2"))
+    # A second copy of the export is delivered under a name that claims a compression it lacks.
+    broken = job.inbox / "broken.csv.gz"
+    broken.write_bytes(export.read_bytes())
+    with pytest.raises(StreamingQueryException):
+        job.run()
+    assert spark.read.parquet(f"{job.output}/cumulative").collect() == [("Ann", "14", "East", 1, 1)]
+
+    broken.write_bytes(gzip.compress(export.read_bytes()))
+    job.run()
+    assert leaderboards.read_cumulative_leaderboard(spark, job.output).collect() == [("Ann", "14", "East", 2, 3)]
+
+
 def test_the_exact_leaderboard_writes_only_touched_rows(spark, tmp_path):
     job = Job(spark, tmp_path, standings.start_exact_leaderboard)
     job.run(upload(None, at("10:00"), "14-1;14-1"), upload("Bo", None, "14-1"))
@@ -138,7 +156,8 @@ def test_the_exact_leaderboard_writes_only_touched_rows(spark, tmp_path):
 
     touched = (None, "14", 2, instant("11:00"))
     assert bag(standings.read_exact_leaderboard(spark, job.output)) == bag([touched, ("Bo", "14", 1, None)])
-    assert spark.read.parquet(f"{job.output}/leaderboard/changes/from_0/batch_id=1").collect() == [touched]
+    changes = spark.read.parquet(f"{job.output}/leaderboard/changes/from_0/batch_id=1")
+    assert changes.drop("bucket").collect() == [touched]
 
 
 def test_an_earlier_photo_that_arrives_late_takes_the_credit(spark, tmp_path):
