@@ -1,7 +1,7 @@
 """Gates for incoming data.
 
-Each job stores sound rows in ``accepted/`` and the others, with what is wrong with them, in
-``quarantine/``. No row is lost, and a bad one never stops the job.
+In one pass, each job stores sound rows in ``checked/verdict=accepted/`` and the others, with what is
+wrong with them, in ``checked/verdict=quarantine/``. No row is lost, and a bad one never stops the job.
 """
 
 from collections.abc import Sequence
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from heritally.operators import upload_files, validation
 from heritally.operators.validation import CATALOG_FAULTS, UPLOAD_FAULTS, has_fault
-from heritally.sinks.parquet import save
+from heritally.sinks.parquet import save_by_verdict
 
 
 class Intake(NamedTuple):
@@ -54,7 +54,8 @@ def validate_catalog(
 
 
 def _sort_out(rows: DataFrame, faulty: Column, diagnosis: Sequence[str], output_dir: str, mode: str) -> Intake:
-    return Intake(
-        accepted=save(rows.where(~faulty).drop(*diagnosis), f"{output_dir}/accepted", mode),
-        quarantine=save(rows.where(faulty), f"{output_dir}/quarantine", mode),
-    )
+    judged = rows.withColumn("verdict", F.when(faulty, "quarantine").otherwise("accepted"))
+    quarantined = F.col("verdict") == "quarantine"
+    explained = judged.withColumns({name: F.when(quarantined, F.col(name)) for name in diagnosis})
+    stored = save_by_verdict(explained, f"{output_dir}/checked", mode)
+    return Intake(stored.where(~quarantined).drop("verdict", *diagnosis), stored.where(quarantined).drop("verdict"))

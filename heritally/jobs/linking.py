@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from heritally.operators import coverage, linking
 from heritally.schemas import Language, Level
-from heritally.sinks.parquet import preview, save
+from heritally.sinks.parquet import preview, save, save_by_verdict
 from heritally.sources import csv_files
 
 LINKED_PREVIEW_ROWS = 20
@@ -44,7 +44,10 @@ def link_and_report(
 def store_link_outcomes(
     catalog: DataFrame, crosswalk: DataFrame, gazetteer: DataFrame, output_dir: str, mode: str = "errorifexists"
 ) -> DataFrame:
-    """Store the listings that linking would drop, with the reason; return the outcome of every listing."""
+    """Store the outcome of every listing, and return it.
+
+    The listings that linking would drop lie apart in ``verdict=unlinked/``, each with the reason.
+    """
     outcomes = linking.with_link_outcome(catalog, crosswalk, gazetteer).drop("adm4")
-    save(outcomes.where(F.col("outcome") != "linked"), output_dir, mode)
-    return outcomes
+    verdict = F.when(F.col("outcome") == "linked", "linked").otherwise("unlinked")
+    return save_by_verdict(outcomes.withColumn("verdict", verdict), output_dir, mode).drop("verdict")

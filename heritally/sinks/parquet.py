@@ -11,6 +11,12 @@ def save(rows: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def save_by_verdict(rows: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
+    """``save`` the rows in one pass, in a subfolder ``verdict=...`` for each value of their last column."""
+    rows.write.mode(mode).option("partitionOverwriteMode", "static").partitionBy("verdict").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def replace_partitions(rows: DataFrame, path: str, partition_by: str) -> None:
     """Replace the partitions that the rows fall into, and keep the others.
 

@@ -49,7 +49,8 @@ def test_link_and_report_stores_previews_and_does_not_overwrite(spark, tmp_path,
 
 def test_unlinked_listings_are_stored_with_their_outcome(spark, tables, output):
     outcomes = linking.store_link_outcomes(tables.catalog, tables.crosswalk, tables.gazetteer, output)
-    assert bag(spark.read.parquet(output)) == bag(row for row in outcomes.collect() if row.outcome != "linked")
+    unlinked = spark.read.parquet(f"{output}/verdict=unlinked")
+    assert bag(unlinked) == bag(row for row in outcomes.collect() if row.outcome != "linked")
 
 
 def test_gates_store_every_row_once_and_unchanged(tables, output):
