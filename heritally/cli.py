@@ -11,6 +11,7 @@ from heritally.functions.times import DEFAULT_DELAY, DEFAULT_WINDOW
 from heritally.jobs import history, intake, linking, upkeep
 from heritally.plans.registry import all_queries
 from heritally.schemas import Language, Level
+from heritally.sinks.keyed_table import DEFAULT_BUCKETS
 from heritally.sinks.parquet import preview, save
 from heritally.sources import csv_files
 from heritally.streaming import activity, archive, leaderboards, relinking, standings
@@ -22,8 +23,8 @@ BATCH_JOBS = {
     "ingest-upload-files": (intake.ingest_upload_files, "lines mode by_header"),
     "validate-uploads": (intake.validate_uploads, "uploads mode"),
     "validate-catalog": (intake.validate_catalog, "catalog gazetteer mode"),
-    "merge-exports": (upkeep.merge_exports, "exports"),
-    "merge-catalog-edits": (upkeep.merge_catalog_edits, "catalog edits"),
+    "merge-exports": (upkeep.merge_exports, "exports buckets"),
+    "merge-catalog-edits": (upkeep.merge_catalog_edits, "catalog edits buckets"),
     "fill-catalog-images": (upkeep.fill_catalog_images, "catalog uploads mode"),
     "backfill-windows": (history.backfill_windows, "uploads gazetteer window language"),
     "summarize-windows": (history.summarize_windows, "uploads"),
@@ -49,6 +50,15 @@ _OPTIONS = {
     "level": {"default": 1, "type": int, "choices": range(len(Level)), "help": "0 country to 4 settlement"},
     "mode": {"default": "errorifexists", "choices": ["errorifexists", "overwrite"], "help": "if output exists"},
     "by_header": {"action": "store_true", "help": "follow the header of files whose columns are reordered"},
+    "buckets": {"default": DEFAULT_BUCKETS, "type": int, "help": "of a new keyed table (%(default)s)"},
+}
+
+_CSV_OPTION = {
+    "action": "append",
+    "default": [],
+    "nargs": 2,
+    "metavar": ("NAME", "VALUE"),
+    "help": "for Spark's CSV reader; 'multiLine false' lets several tasks read a file without line breaks in values",
 }
 
 # Inputs that are read as CSV unless their path ends in ".parquet". All others are Parquet.
@@ -57,7 +67,7 @@ _CSV_READERS = {
     "crosswalk": csv_files.read_crosswalk,
     "gazetteer": csv_files.read_gazetteer,
     "uploads": csv_files.read_uploads,
-    "lines": csv_files.read_lines,
+    "lines": lambda spark, path, **_options: csv_files.read_lines(spark, path),
 }
 
 
@@ -90,9 +100,12 @@ def _parser() -> argparse.ArgumentParser:
     for table in ("catalog", "crosswalk", "gazetteer"):
         report.add_argument(f"--{table}", required=True, help="CSV")
     report.add_argument("--output", required=True)
+    report.add_argument("--csv-option", **_CSV_OPTION)
 
     for name, (job, parameters) in BATCH_JOBS.items():
-        command(name, _run_batch_job, job, parameters).add_argument("--output", required=True)
+        batch = command(name, _run_batch_job, job, parameters)
+        batch.add_argument("--output", required=True)
+        batch.add_argument("--csv-option", **_CSV_OPTION)
 
     for name, (job, parameters) in STREAMING_JOBS.items():
         stream = command(name, _run_streaming_job, job, parameters)
@@ -102,6 +115,8 @@ def _parser() -> argparse.ArgumentParser:
         stream.add_argument("--until-idle", action="store_true", help="stop when no new file is left")
         stream.add_argument("--files-per-batch", type=int, help="read at most so many files in one batch")
         stream.add_argument("--state-partitions", type=int, help="fixed by the first run")
+        stream.add_argument("--buckets", **_OPTIONS["buckets"])
+        stream.add_argument("--csv-option", **_CSV_OPTION)
     return parser
 
 
@@ -119,7 +134,7 @@ def _run_query(args: argparse.Namespace) -> None:
 
 def _link_and_report(args: argparse.Namespace) -> None:
     paths = (args.catalog, args.crosswalk, args.gazetteer, args.output)
-    args.job(_session(), *paths, language=args.language, level=Level(args.level), mode=args.mode)
+    args.job(_session(), *paths, **_job_arguments(args), **dict(args.csv_option))
 
 
 def _run_batch_job(args: argparse.Namespace) -> None:
@@ -127,26 +142,28 @@ def _run_batch_job(args: argparse.Namespace) -> None:
 
 
 def _run_streaming_job(args: argparse.Namespace) -> None:
+    batch_limit = {"maxFilesPerTrigger": args.files_per_batch} if args.files_per_batch else {}
     settings = StreamSettings(
         args.input,
         args.output,
         args.checkpoint,
         input_format=args.format,
-        reader_options={"maxFilesPerTrigger": args.files_per_batch} if args.files_per_batch else {},
+        reader_options=dict(args.csv_option) | batch_limit,
         until_idle=args.until_idle,
         state_partitions=args.state_partitions,
+        buckets=args.buckets,
     )
     args.job(_session(), settings, **_job_arguments(args)).awaitTermination()
 
 
 def _job_arguments(args: argparse.Namespace) -> dict[str, object]:
     given = {name: getattr(args, name) for name in args.parameters}
-    return {name: value if name in _OPTIONS else _read(name, value) for name, value in given.items()}
+    return {name: value if name in _OPTIONS else _read(name, value, args) for name, value in given.items()}
 
 
-def _read(name: str, path: str) -> DataFrame:
+def _read(name: str, path: str, args: argparse.Namespace) -> DataFrame:
     if name in _CSV_READERS and not path.rstrip("/").endswith(".parquet"):
-        return _CSV_READERS[name](_session(), path)
+        return _CSV_READERS[name](_session(), path, **dict(args.csv_option))
     return _session().read.parquet(path)
 
 

@@ -5,6 +5,7 @@ import inspect
 import pytest
 
 from heritally import cli, schemas
+from heritally.session import session_settings
 
 
 def test_every_command_offers_only_parameters_of_its_job():
@@ -40,6 +41,23 @@ def test_export_files_are_ingested_and_streamed(spark, sample_dir, tmp_path):
     gazetteer = ["--gazetteer", f"{sample_dir}/populated_places.parquet"]
     cli.main(["cumulative-leaderboard", *folders, *gazetteer, "--until-idle", "--files-per-batch", "1"])
 
-    assert spark.read.parquet(f"{tmp_path}/out/quarantine").select("line_no", "status").collect() == [(3, "short")]
+    quarantine = spark.read.parquet(f"{tmp_path}/out/checked/verdict=quarantine")
+    assert quarantine.select("line_no", "status").collect() == [(3, "short")]
     leaderboard = spark.read.parquet(f"{tmp_path}/out/cumulative")
     assert leaderboard.select("author", "monuments_pictured").collect() == [("Ann", 2)]
+
+
+@pytest.mark.parametrize("option", [[], ["--csv-option", "multiLine", "false"]])
+def test_a_reader_option_lets_several_tasks_share_one_file(spark, tmp_path, option):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    lines = [",".join(schemas.UPLOAD_FILE.names), *["a.jpg,Ann,2022-10-01,80-391-0001" + "," * 11] * 300]
+    (inbox / "export.csv").write_text("\n".join(lines))
+    stream = ["pairs-archive", "--input", str(inbox), "--checkpoint", f"{tmp_path}/checkpoint", "--until-idle"]
+
+    for command in (["validate-uploads", "--uploads", str(inbox)], stream):
+        with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4000"}):
+            cli.main([*command, "--output", f"{tmp_path}/{command[0]}", *option])
+        one_per_task = [str(file) for file in (tmp_path / command[0]).rglob("part-*.parquet")]
+        assert len(one_per_task) == (4 if option else 1)
+        assert spark.read.parquet(*one_per_task).count() == 300
