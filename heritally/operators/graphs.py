@@ -5,13 +5,15 @@ short, and a lost executor costs no more than the work since the last table.
 """
 
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from heritally.operators.lookups import join_lookup
-from heritally.scratch import materialize, release, supersede
+from heritally.scratch import materialize, release, scratch_path, scratch_table, supersede
 from heritally.session import cached, partitions_for
+from heritally.sinks.batch_folder import BatchFolder
 
 _ARCS_PER_PARTITION = 50_000
 _ITERATIONS_PER_TABLE = 5
@@ -48,22 +50,31 @@ def nearest_labels(memberships: DataFrame, labelled: DataFrame) -> DataFrame:
     ``labelled`` holds (``node``, ``label``). Each ``node`` that is reached gets its least number of
     ``hops``, the smallest ``label`` at that distance, and the number of distinct ``labels`` there.
 
-    The search goes through the groups, whose members are never paired up. After the first hop it
-    passes on the names of sets of labels, so a hub does not copy its many labels to every neighbour.
+    The search passes on only the names of sets of labels, one for each group and one for each node, so
+    it takes a row per membership however large a group is. Afterwards each distinct set is measured once.
     """
-    unlabelled = materialize(join_lookup(memberships, labelled.select("node").distinct(), "node", "left_anti"))
-    first_hop = materialize(_pass_on(labelled, memberships, unlabelled))
-    size, least = F.count("*"), F.min("label")
-    # Sets of one label need no owner to tell them apart, so equal ones merge on their way.
-    name = F.struct(size.alias("size"), least.alias("least"), F.when(size > 1, F.col("node")).alias("owner"))
-    layers = [materialize(first_hop.groupBy("node").agg(name.alias("label")))]
-    while not layers[-1].isEmpty():
-        # Without directions, a step can lead back only into the current layer or the one before.
-        seen = reduce(DataFrame.union, layers[-2:]).select("node")
-        ahead = join_lookup(unlabelled, seen, "node", "left_anti")
-        layers.append(materialize(_pass_on(layers[-1], unlabelled, ahead)))
-    reached = reduce(DataFrame.union, (layer.withColumn("hops", F.lit(n)) for n, layer in enumerate(layers, 1)))
-    return _unite(reached.withColumnRenamed("label", "set"), first_hop.toDF("owner", "label"))
+    spark = memberships.sparkSession
+    layers = BatchFolder(spark, scratch_path(spark, "layers"))
+    frontier = named = labelled.withColumn("set", F.struct(*_hashes("label")))
+    givers = memberships
+    takers = materialize(join_lookup(memberships, labelled.select("node").distinct(), "node", "left_anti"))
+    for hops in count(1):
+        offered = join_lookup(givers.join(takers, "group", "left_semi"), frontier, "node")
+        with scratch_table(spark, _named_unions(offered, "group")) as groups:
+            nodes = _named_unions(join_lookup(takers, groups.where("is_first"), "group"), "node")
+            layers.write(nodes.unionByName(groups.drop("group"), allowMissingColumns=True), hops)
+        if hops > 1:
+            release(givers)
+        frontier = layers.read([hops]).where(F.col("node").isNotNull() & F.col("is_first"))
+        if frontier.isEmpty():
+            break
+        givers, takers = takers, materialize(join_lookup(takers, frontier, "node", "left_anti"))
+    release(takers)
+
+    unions = layers.read().withColumnRenamed("batch_id", "hops")
+    reached = unions.where(F.col("node").isNotNull() & F.col("is_first"))
+    measures = _measure_sets(reached.select("set").distinct(), unions, named.select("set", "label").distinct())
+    return join_lookup(reached, measures, "set", nulls_match=True).select("node", "hops", "label", "labels")
 
 
 def page_rank(
@@ -81,7 +92,8 @@ def page_rank(
     a hub are dealt out to shards of about ``edges_per_shard``, each of which gets a copy of its score.
     A graph is broadcast instead if its edges, counted both ways, are no more than ``broadcast_arcs``.
     """
-    arcs = _both_ways(materialize(edges.toDF("a", "b")))
+    edges = materialize(edges.toDF("a", "b"))
+    arcs = _both_ways(edges)
     degrees = arcs.groupBy("node").agg(F.count("*").alias("neighbours"))
     nodes = materialize(degrees.withColumn("number", F.monotonically_increasing_id()))
     node_count, arc_count = nodes.agg(F.count("*"), F.sum("neighbours")).first()
@@ -112,6 +124,7 @@ def page_rank(
             scores = sent.groupBy(F.col("target").alias("number")).agg(*figures)
             if done % _ITERATIONS_PER_TABLE == 0 or done == iterations:
                 scores = stored = materialize(scores) if stored is None else supersede(stored, scores)
+    release(edges)
     return nodes.select("node", "number").join(scores, "number").drop("number")
 
 
@@ -147,21 +160,63 @@ def _follow(later: DataFrame, earlier: DataFrame) -> DataFrame:
     return onward.select("node", F.coalesce("final", "component").alias("component"))
 
 
-def _pass_on(labels: DataFrame, givers: DataFrame, takers: DataFrame) -> DataFrame:
-    """Hand the labels of the ``givers`` memberships to the ``takers`` in the same groups."""
-    givers = givers.join(takers, "group", "left_semi")
-    offered = join_lookup(givers, labels, "node").select("group", "label").distinct()
-    return takers.join(offered, "group").select("node", "label").distinct()
+def _hashes(value: str) -> list[Column]:
+    return [F.xxhash64(F.lit(half), value).alias(half) for half in ("high", "low")]
 
 
-def _unite(reached: DataFrame, members: DataFrame) -> DataFrame:
-    """Measure the union of the sets that reached each node: the largest, plus what the others add."""
-    largest = reached.groupBy("node", "hops").agg(F.max("set").alias("largest"), F.min("set.least").alias("label"))
-    others = join_lookup(reached, largest.select("node", "largest"), "node").where(F.col("set") != F.col("largest"))
-    offered = join_lookup(others.withColumn("owner", F.col("set.owner")), members, "owner", "left").select(
-        "node", "largest.owner", "largest.least", F.coalesce("label", "set.least").alias("label")
-    )
-    new = join_lookup(offered.where(F.col("label") != F.col("least")), members, ["owner", "label"], "left_anti")
-    added = new.groupBy("node").agg(F.count_distinct("label").alias("added"))
-    labels = (F.col("largest.size") + F.zeroifnull("added")).alias("labels")
-    return largest.join(added, "node", "left").select("node", "hops", "label", labels)
+def _named_unions(holdings: DataFrame, holder: str) -> DataFrame:
+    """For each ``set`` that a holder has: that ``part``, the name of the union as ``set``, and if it ``is_first``.
+
+    The union of one set is that set. Any other is named by 128 bits that depend on its parts alone.
+    """
+    parts = holdings.select(holder, F.col("set").alias("part")).distinct()
+    combined = F.struct(*(F.bit_xor(half).alias(half) for half in ("high", "low")))
+    name = F.when(F.count("*") == 1, F.min("part")).otherwise(combined)
+    names = parts.select("*", *_hashes("part")).groupBy(holder).agg(name.alias("set"), F.min("part").alias("first"))
+    is_first = (F.col("part") == F.col("first")).alias("is_first")
+    return join_lookup(parts, names, holder).select(holder, "part", "set", is_first)
+
+
+def _measure_sets(wanted: DataFrame, unions: DataFrame, labels: DataFrame) -> DataFrame:
+    """The least ``label`` and the number of ``labels`` of each wanted ``set``.
+
+    Only *pieces* are spelled out as labels: the set of a group in the first hop, and what a node's
+    other groups add to its largest. Every set is traced back to pieces, and counted as its largest piece
+    plus what the others add. So neither a large group nor a hub is copied for each of its neighbours.
+    """
+
+    def lookup(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
+        return join_lookup(rows, table, on, how, nulls_match=True)
+
+    def described(members: DataFrame) -> DataFrame:
+        about = F.struct(F.count("*").alias("size"), F.min("label").alias("least"), F.col("part").alias("piece"))
+        return members.groupBy("part").agg(about.alias("about"))
+
+    def edges(condition: Column) -> DataFrame:
+        return unions.where(condition).select("set", "part").distinct()
+
+    in_first_hop, of_group, is_merger = F.col("hops") == 1, F.col("node").isNull(), F.col("set") != F.col("part")
+    spelled = lookup(edges(in_first_hop & of_group), labels.toDF("part", "label"), "part")
+    in_groups = materialize(spelled.select(F.col("set").alias("part"), "label"))
+    mergers = edges(in_first_hop & ~of_group & is_merger)
+    bases = lookup(mergers, described(in_groups), "part").groupBy("set").agg(F.max("about")["piece"].alias("base"))
+    bases = materialize(bases)
+    added = lookup(lookup(mergers, bases, "set").where(F.col("part") != F.col("base")), in_groups, "part")
+    members = supersede(in_groups, in_groups.union(added.select("set", "label")).distinct())
+
+    steps = edges(~in_first_hop & is_merger).toDF("part", "earlier")
+    traced = materialize(wanted.withColumn("part", F.col("set")))
+    while not lookup(traced, steps, "part", "left_semi").isEmpty():
+        back = lookup(traced, steps, "part", "left").select("set", F.coalesce("earlier", "part").alias("part"))
+        traced = supersede(traced, back.distinct())
+
+    pieces = lookup(traced, bases.toDF("part", "base"), "part", "left").select("set", F.explode(F.array("part", "base")))
+    pieces = supersede(traced, lookup(pieces.toDF("set", "part").distinct(), described(members), "part"))
+    release(bases)
+    largest = pieces.groupBy("set").agg(F.max("about").alias("largest"), F.min("about.least").alias("least"))
+    others = lookup(pieces, largest, "set").where(F.col("about") != F.col("largest"))
+    offered = lookup(others, members, "part").select("set", F.col("largest.piece").alias("part"), "label")
+    new = lookup(offered, members, ["part", "label"], "left_anti")
+    gains = new.groupBy("set").agg(F.count_distinct("label").alias("gain"))
+    size = (F.col("largest.size") + F.zeroifnull("gain")).alias("labels")
+    return largest.join(gains, "set", "left").select("set", F.col("least").alias("label"), size)

@@ -8,11 +8,11 @@ from functools import cache, partial
 
 import pytest
 
-from heritally import schemas
+from heritally import schemas, scratch
 from heritally.operators import graphs, proximity, ranking
 from heritally.operators.near_sites import join_near_sites
 from heritally.operators.similar_names import join_similar
-from tests.support import bag, frame, settlement
+from tests.support import bag, frame, scratch_folders, settlement
 
 
 @pytest.fixture
@@ -168,6 +168,35 @@ def test_nearest_labels_are_all_those_at_the_least_distance(spark, dice):
     assert bag(graphs.nearest_labels(memberships, frame(spark, "node int, label string", labels))) == bag(expected)
 
 
+def test_large_groups_and_hubs_store_rows_in_proportion_to_their_members(spark, monkeypatch):
+    placed, beside, beyond, others = (range(2000 * n, 2000 * (n + 1)) for n in range(4))
+    groups = [[*placed, *beside], [*beside, *beyond], *zip(beside, others, strict=True)]
+    memberships = [(number, node) for number, group in enumerate(groups) for node in group]
+    labels = frame(spark, "node int, label int", [(node, node) for node in [*placed, *others]])
+    sizes, before = [], scratch_folders(spark)
+
+    def counted(*arguments, store=scratch._store):
+        table = store(*arguments)
+        sizes.append(table.count())
+        return table
+
+    monkeypatch.setattr(scratch, "_store", counted)
+    found = graphs.nearest_labels(frame(spark, "group int, node int", memberships), labels)
+    assert bag(found) == bag([(node, 1, 0, 2001) for node in beside] + [(node, 2, 0, 4000) for node in beyond])
+
+    left = scratch_folders(spark) - before
+    sizes += [spark.read.parquet(folder, recursiveFileLookup=True).count() for folder in left]
+    assert len(left) == 3 and max(sizes) <= len(memberships)
+
+
+def test_iterations_leave_no_superseded_tables(spark):
+    chain, before = frame(spark, "a int, b int", [(n, n + 1) for n in range(40)]), scratch_folders(spark)
+    assert graphs.connected_components(chain).select("component").distinct().count() == 1
+    assert len(scratch_folders(spark) - before) == 1
+    assert graphs.page_rank(chain, 11).count() == 41
+    assert len(scratch_folders(spark) - before) == 3
+
+
 @pytest.mark.parametrize("layout", [{}, {"edges_per_shard": 4, "broadcast_arcs": 0}])
 def test_page_rank_does_not_depend_on_sharding(spark, dice, layout):
     edges = {(dice.choice([0, dice.randrange(10)]), dice.randrange(10, 60)) for _ in range(120)}
