@@ -14,20 +14,23 @@ LAG_QUANTILES = {"lag_p50": 0.5, "lag_p90": 0.9, "lag_p99": 0.99}
 
 
 def contest_year_summary(uploads: DataFrame) -> DataFrame:
-    """Distinct photos, authors and monuments by year and region, by each alone, and in total."""
+    """Distinct photos, authors and monuments by year and region, by each alone, and in total.
+
+    Values are made distinct within a year and region first, and only these are rolled up.
+    """
     grains = F.array(*map(F.lit, ("year_region", "year", "region", "total")))
-    return (
+    counted = {"photos": "page_id", "authors": "author", "monuments": "monument"}
+    values = (
         timed_pairs(uploads, "page_id")
         .withColumn("contest_year", utc_year("upload_date_ts"))
-        .cube("contest_year", "region")
-        .agg(
-            grains[F.grouping_id()].alias("grain"),
-            F.count_distinct("page_id").alias("photos"),
-            F.count_distinct("author").alias("authors"),
-            F.count_distinct("monument").alias("monuments"),
-        )
-        .select("grain", "contest_year", "region", "photos", "authors", "monuments")
+        .select("contest_year", "region", F.posexplode(F.array(*counted.values())).alias("kind", "value"))
+        .distinct()
     )
+    cells = [("kind", "contest_year", "region"), ("kind", "contest_year"), ("kind", "region"), ("kind",)]
+    figures = grains[F.grouping_id()].alias("grain"), F.count_distinct("value").alias("values")
+    by_kind = values.groupingSets(cells, *cells[0]).agg(*figures)
+    columns = (F.max(F.when(F.col("kind") == kind, F.col("values"))).alias(name) for kind, name in enumerate(counted))
+    return by_kind.groupBy("grain", "contest_year", "region").agg(*columns)
 
 
 def daily_totals(pairs: DataFrame) -> DataFrame:
