@@ -5,6 +5,7 @@ import io
 import math
 import random
 from datetime import datetime
+from functools import reduce
 
 import pytest
 from pyspark.sql import functions as F
@@ -50,6 +51,45 @@ def test_cleaning_steps_are_literal_and_ordered(spark):
     assert_maps(spark, place_names.clean_place_name, cases)
 
 
+def test_every_cleaning_step_has_a_case_that_needs_it(spark):
+    cases = {
+        "Яр р-н": "Яр район",
+        "Яр сільська рада": "Яр",
+        "Яр селищна рада": "Яр",
+        "[[Яр": "Яр",
+        "Яр]]": "Яр",
+        "Білий&nbsp;Яр": "Білий Яр",
+        "Білий\N{NO-BREAK SPACE}Яр": "Білий Яр",
+        "м.Яр": "Яр",
+        "місто Яр": "Яр",
+        "с.Яр": "Яр",
+        "С.Яр": "Яр",
+        "Яр.": "Яр",
+        "село Яр": "Яр",
+        "смт Яр": "Яр",
+        "Смт Яр": "Яр",
+        "с-ще Яр": "Яр",
+        "с-щ Яр": "Яр",
+        "'''Яр": "Яр",
+        "''Яр": "Яр",
+        "Яр,": "Яр",
+        "В’язи": "В'язи",
+        "В”язи": "В'язи",
+        "Яр(2)": "Яр",
+        "Яр|тут": "Яр",
+        "\tЯр\n": "Яр",
+    }
+    assert_maps(spark, place_names.clean_place_name, cases)
+
+    steps = place_names.cleaning_steps()
+    lacking_one = (steps[:n] + steps[n + 1 :] for n in range(len(steps)))
+    results = (reduce(lambda text, step: step(text), rest, F.col("text")) for rest in lacking_one)
+    rows = frame(spark, "text string, wanted string", cases.items())
+    missed = rows.agg(*(F.bool_or(result != F.col("wanted")) for result in results)).first()
+    # Only one step is never missed, because all dots are gone before it.
+    assert [place_names.CLEANING_REPLACEMENTS[n] for n, flag in enumerate(missed) if not flag] == [("сел.", "")]
+
+
 def test_cleaning_takes_other_rules(spark):
     rules = [("сел.", "")]
     assert_maps(spark, lambda text: place_names.clean_place_name(text, rules), {"сел. Новоселове (2)": "Новоселове"})
