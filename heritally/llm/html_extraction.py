@@ -20,6 +20,7 @@ from heritally.llm.page_layouts import PageComposer
 from heritally.llm.texts import ALPHANUMERIC, Texts
 
 _WORD_SLOTS = 128
+_SHAPE_VALUES = 9
 _HIDDEN = 32
 _PAGES_PER_STEP = 32
 _FURNITURE = ("aside", "button", "footer", "form", "nav", *(f"role:{role}" for role in ROLE_WORDS if role != "content"))
@@ -84,13 +85,14 @@ def block_vectors(pages: Sequence[Sequence[Block]]) -> np.ndarray:
     slots = words.owners() * _WORD_SLOTS + texts.hashes(words).view(np.int64) % _WORD_SLOTS
     bags = np.bincount(slots, minlength=len(blocks) * _WORD_SLOTS).reshape(-1, _WORD_SLOTS)
 
-    shapes = np.array([shape for page in pages for shape in _shapes(page)], np.float32).reshape(-1, 7)
+    shapes = np.array([shape for page in pages for shape in _shapes(page)], np.float32).reshape(-1, _SHAPE_VALUES)
     parts = marks.reshape(-1, 3 * len(MARKS)), bags / (words.counts()[:, None] + 4), shapes
     return np.hstack((*parts, np.log1p(texts.lengths)[:, None] / 2 - 2), dtype=np.float32)
 
 
 def _shapes(page: Sequence[Block]) -> Iterator[tuple[float, ...]]:
-    """Each block's link share, the boxes that open before and close after it, and the prose around it."""
+    """Each block's link share, the boxes that open before and close after it, and the prose and titles around it."""
+    titled = {block.box.parent for block in page if block.box.tag == "h1"}
     root = page[0].box if page else None
     while root and root.parent:
         root = root.parent
@@ -99,7 +101,8 @@ def _shapes(page: Sequence[Block]) -> Iterator[tuple[float, ...]]:
         grandparent = parent.parent or root
         opened, closed = block.box.depth - block.fork, block.box.depth - (following.fork if following else 0)
         shares = (box.prose / max(root.prose, 1) for box in (block.box, parent, grandparent))
-        yield block.link_share, min(opened, 5) / 2, min(closed, 5) / 2, block.text[-1] in ".!?", *shares
+        flags = block.text[-1] in ".!?", parent in titled, grandparent in titled
+        yield block.link_share, min(opened, 5) / 2, min(closed, 5) / 2, *shares, *flags
 
 
 def _labels_by_text(blocks: list[Block], main_text: str) -> list[bool]:

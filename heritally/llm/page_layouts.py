@@ -44,10 +44,10 @@ class PageComposer:
     def compose(self) -> tuple[str, str]:
         """The html of a new page, and its main text."""
         self._style, self._main = self._random.choice(("tags", "tags", "names", "names", "mute", "mute")), []
-        above = self._some(notice=0.25, header=0.7, menu=0.7, advert=0.3, form=0.1)
-        left, right = self._some(sidebar=0.3, menu=0.1), self._some(sidebar=0.4, advert=0.2)
-        middle = self._article() + self._some(byline=0.15, advert=0.15, comments=0.5, form=0.2)
-        below = self._some(form=0.1, menu=0.15, footer=0.85, notice=0.2)
+        above = self._around(notice=0.25, header=0.7, menu=0.7, advert=0.3, form=0.1)
+        left, right = self._around(sidebar=0.3, menu=0.1), self._around(sidebar=0.4, advert=0.2)
+        middle = self._article() + self._around(byline=0.15, advert=0.15, comments=0.5, form=0.2)
+        below = self._around(form=0.1, menu=0.15, footer=0.85, notice=0.2)
         if self._style != "tags" and self._chance(0.2):
             middle = f"<table><tr><td>{left}</td><td>{middle}</td><td>{right}</td></tr></table>"
         else:
@@ -56,6 +56,7 @@ class PageComposer:
             self._main = []
             above, middle, below = "", self._title() + self._paragraphs(), ""
         body = self._wrapped(above + middle + below)
+        body = f"<form>{body}</form>" if self._chance(0.04) else body
         return body if self._chance(0.1) else f"<html><body>{body}</body></html>", "\n".join(self._main)
 
     def _article(self) -> str:
@@ -67,7 +68,10 @@ class PageComposer:
             body += self._some(byline=0.1, footer=0.1, sidebar=0.1, form=0.1, comments=0.15)
         elif self._chance(0.25):
             body = self._region("", body)
-        return title + self._region("content", body) if self._chance(0.1) else self._region("content", title + body)
+        style = "mute" if self._chance(0.15) else self._style
+        if self._chance(0.1):
+            return title + self._region("content", body, style)
+        return self._region("content", title + body, style)
 
     def _title(self) -> str:
         return self._kept(self._random.choice(("h1", "h1", "h1", "h2")), 1, 14) if self._chance(0.85) else ""
@@ -87,7 +91,7 @@ class PageComposer:
             elif self._style != "mute":
                 parts.append(self._furniture(self._random.choice(_INTRUDERS)))
             elif kind < 0.9:
-                parts.append(self._furniture("advert"))
+                parts.append(self._region("", self._dropped("a", "advert", 2, 30)))
         if self._chance(0.15):
             tag, step = self._random.choice(("section", "div")), self._size(1, 6)
             parts = [f"<{tag}>{''.join(parts[at : at + step])}</{tag}>" for at in range(0, len(parts), step)]
@@ -123,7 +127,7 @@ class PageComposer:
         elif role == "sidebar":
             inner = self._dropped(self._random.choice(("h2", "h3", "h4")), role, 1, 4) * self._chance(0.5)
             teasers = [self._dropped(tag, role, 6, 70) for _ in range(self._random.choice((0, 1, 1, 3)))]
-            has_links = self._style == "mute" or not teasers or self._chance(0.3)
+            has_links = not teasers or self._chance(0.35)
             inner += self._links(role, 12) * has_links + "".join(teasers)
         elif role == "comments":
             inner = self._comments(tag)
@@ -131,15 +135,18 @@ class PageComposer:
             inner = f"{self._dropped(tag, role, 1, 30)}<input>{self._dropped('button', role, 1, 2)}"
             inner = inner if self._style == "tags" else f"<form>{inner}</form>"
         else:
-            inner = "".join(self._dropped(tag, role, 2, 12 if role == "byline" else 50) for _ in range(self._size(1, 2)))
-            if role == "advert" and (self._style == "mute" or self._chance(0.3)):
+            longest = 12 if role == "byline" else 60
+            inner = "".join(self._dropped(tag, role, 2, longest) for _ in range(self._size(1, 2)))
+            if role == "advert" and self._chance(0.4):
                 inner = f'<a href="/">{inner}</a>'
             elif self._chance(0.4):
                 inner += self._dropped("button", role, 1, 2) if role == "notice" else self._links(role, 3)
+        if self._style != "mute" and self._chance(0.1):
+            inner = self._region("content", inner, "names")
         return self._region(role, inner)
 
     def _comments(self, tag: str) -> str:
-        is_signed, is_list = self._style == "mute" or self._chance(0.6), self._chance(0.3)
+        is_signed, is_list = self._chance(0.65), self._chance(0.3)
         signature, style = self._random.choice(("a", "b", "div", "h4", "p")), self._random.choice((self._style, "mute"))
         holder, entries = "article" if style == "tags" and self._chance(0.4) else "li" * is_list, []
         for _ in range(self._size(1, 10)):
@@ -160,7 +167,8 @@ class PageComposer:
         else:
             tag = "section" if self._chance(0.15) else "div"
             names = ROLE_WORDS[role] if role and style != "mute" else _NEUTRAL_NAMES
-        return f'<{tag} class="{self._random.choice(names)}">{inner}</{tag}>'
+        prefix = "post-" if style != "mute" and role and self._chance(0.15) else ""
+        return f'<{tag} class="{prefix}{self._random.choice(names)}">{inner}</{tag}>'
 
     def _wrapped(self, inner: str) -> str:
         """Often as it is; else in a box that says nothing, or that claims too much, as ``has-sidebar`` does."""
@@ -172,6 +180,15 @@ class PageComposer:
     def _some(self, **chances: float) -> str:
         return "".join(self._furniture(role) for role, chance in chances.items() if self._chance(chance))
 
+    def _around(self, **chances: float) -> str:
+        """Furniture outside the article, which need not be marked as such even if the article is."""
+        style, parts = self._style, []
+        for role, chance in chances.items():
+            self._style = "mute" if self._chance(0.15) else style
+            parts.append(self._some(**{role: chance}))
+        self._style = style
+        return "".join(parts)
+
     def _kept(self, tag: str, shortest: int, longest: int) -> str:
         words = self._phrase(shortest, longest)
         self._main.append(" ".join(words))

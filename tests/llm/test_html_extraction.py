@@ -34,6 +34,13 @@ LAYOUTS = [
     f"""<article><header><h1>{TITLE}</h1></header><div class="entry-content"><p>{ONE}<h2>{SUBHEAD}</h2><blockquote>
     {TWO}</blockquote><ul><li>Yes.</ul><p>{THREE}</div><div class="share">{LINKS}</div><div class="comments">
     <p>{REMARK}</p></div></article>""",
+    f"""<div class="main-nav">{LINKS}</div><div class="k3">{TEASER}</div><article>{BODY.format("")}<div id="comments">
+    <div class="comment-body"><div class="text"><p>{REMARK}</p></div></div></div></article><div class="zq"><p>{TEASER}
+    </p></div><div class="main-footer"><div class="content">{REMARK}</div></div>""",
+    f"""<form><div class="top">{LINKS}</div><div class="qq">{BODY.format("")}</div><div class="sidebar"><p>{TEASER}</p>
+    </div><div class="footer">{REMARK}</div></form>""",
+    f"""<div><p>{TEASER}</p></div><div>{LINKS}</div><div><div>{BODY.format("")}</div><div><h3>{SUBHEAD}.</h3>
+    {f"<div><p>{REMARK}</p></div>" * 5}</div></div><div><p>{TEASER}</p></div>""",
     BODY.format("<script>document.write('<p>no</p>')</script>"),
 ]
 
@@ -81,7 +88,8 @@ def test_gradients_equal_finite_differences_and_sequences_do_not_mix():
 
 
 def test_hand_written_layouts_give_exactly_the_article(spark, labeller):
-    assert [row["text"] for row in extracted(spark, labeller, [(html,) for html in LAYOUTS])] == [ARTICLE] * len(LAYOUTS)
+    rows = extracted(spark, labeller, [(html,) for html in LAYOUTS])
+    assert [row["text"] for row in rows] == [ARTICLE] * len(LAYOUTS)
 
 
 def test_held_out_composed_pages_in_another_language(spark, labeller):
