@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from heritally.llm.corpus import Corpus
+from heritally.llm.corpus import Corpus, join_findings
 from heritally.llm.cube import fly, land
 from heritally.llm.frames import numbered, stage, text_function, with_fields
 from heritally.operators.lookups import join_lookup
@@ -74,7 +74,7 @@ def plan_mix(
     figures = F.struct("size", "source_size", "target", F.col("copies").cast("long").alias("copies"))
     plans = reduce(DataFrame.union, decided).select(F.col("doc").alias(key), "source", figures.alias(plan))
     keyed = [rows.withColumn(key, F.struct(key, "source")) for rows in (corpus.rows, plans)]
-    planned = join_lookup(keyed[0], keyed[1].drop("source"), key, nulls_match=True)
+    planned = join_findings(keyed[0], keyed[1].drop("source"), key)
     return with_fields(planned, F.col(plan)).drop(key, plan)
 
 

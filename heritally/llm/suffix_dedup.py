@@ -100,7 +100,8 @@ def _suspect_fragments(texts: DataFrame, min_bytes: int, hot_fragments: int) ->
     totals = fragments.groupBy("signature").agg(F.sum("sightings").alias("total")).where(F.col("total") > 1)
     repeated = stage(totals.select("signature", (F.col("total") > hot_fragments).alias("is_hot")))
     listed = F.collect_list(F.struct("start", "windows", "signature", "is_hot")).alias("fragments")
-    suspects = stage(fragments.join(repeated, "signature").groupBy("doc").agg(listed, F.sum("windows").alias("windows")))
+    by_document = fragments.join(repeated, "signature").groupBy("doc")
+    suspects = stage(by_document.agg(listed, F.sum("windows").alias("windows")))
     release(fragments, repeated)
     return suspects
 
