@@ -2,9 +2,11 @@
 
 The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``benchmark`` (item_id, text) and
 ``pages`` (page_id, url, html). Each report applies one operator to a whole table and has one row per
-input row. Where SQL can state a report, it stands beside it in DuckDB's dialect.
+input row. Beside it stands SQL in DuckDB's dialect for those of its columns that SQL can state.
 """
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +25,25 @@ from heritally.scratch import scratch_path
 
 SOURCE_WEIGHT_CYCLE = (5, 2, 1)
 
+_TEXT = "coalesce(text, '')"
+_LOWERED = f"translate({_TEXT}, '{ascii_uppercase}', '{ascii_lowercase}')"
+_WORD = r"'[^\x20\x09-\x0D]+'"
+
+# CRC-32 bit by bit; the constants are its reversed polynomial and its start value.
+_CRC32_OF_ID = """xor(4294967295, list_reduce(
+    flatten([[ascii(c)::BIGINT >> place & 1 FOR place IN range(8)] FOR c IN string_split(doc_id::VARCHAR, '')]),
+    lambda crc, digit: xor(crc >> 1, 3988292384 * xor(crc & 1, digit)), 4294967295))"""
+
+
+def _windows_of(rows: str) -> str:
+    """SQL for each ``phrase`` of ``n`` of the ``words`` of a ``row``, with the place of its ``first`` word."""
+    return f"""
+    SELECT * EXCLUDE (word), string_agg(word, ' ') OVER onward AS phrase
+    FROM (SELECT * EXCLUDE (words), unnest(words) AS word, unnest(range(len(words))) AS first FROM ({rows}))
+    WINDOW onward AS (PARTITION BY row, n ORDER BY first ROWS BETWEEN CURRENT ROW AND n - 1 FOLLOWING)
+    QUALIFY count(*) OVER onward = n
+    """
+
 
 def read_table(spark: SparkSession, table_dir: str, name: str) -> DataFrame:
     """One of the folder's tables."""
@@ -42,20 +63,16 @@ def benchmark_contamination(spark: SparkSession, table_dir: str) -> DataFrame:
     )
 
 
-BENCHMARK_CONTAMINATION_SQL = r"""
+BENCHMARK_CONTAMINATION_SQL = rf"""
 WITH worded AS (
-    SELECT is_item, id, row_number() OVER () AS row, regexp_extract_all(
-        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
-        '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
+    SELECT is_item, id, row_number() OVER () AS row,
+        regexp_extract_all({_LOWERED}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
     FROM (SELECT false AS is_item, doc_id AS id, text FROM documents
           UNION ALL SELECT true, item_id, text FROM benchmark)
 ), lengths AS (
     SELECT list(DISTINCT least(len(words), 10)) AS lengths FROM worded WHERE is_item AND len(words) > 0
 ), windows AS (
-    SELECT is_item, id, row, n, unnest(range(1, len(words) - n + 2)) AS first,
-        unnest([array_to_string(words[i:i + n - 1], ' ') FOR i IN range(1, len(words) - n + 2)]) AS phrase
-    FROM (SELECT *, unnest(if(is_item, [least(len(words), 10)], (SELECT lengths FROM lengths))) AS n FROM worded)
-    WHERE n > 0
+    {_windows_of("SELECT *, unnest(if(is_item, [least(len(words), 10)], (FROM lengths))) AS n FROM worded")}
 ), hits AS (
     SELECT row, count(DISTINCT word) AS n_hit, list_sort(list_distinct(list(item))) AS items
     FROM (SELECT d.row, b.id::VARCHAR AS item, unnest(range(d.first, d.first + d.n)) AS word
@@ -76,6 +93,24 @@ def repetition_quality(spark: SparkSession, table_dir: str) -> DataFrame:
     return judged.select("doc_id", *counts, "base_failed", "kept", failed, *REPETITION_LIMITS)
 
 
+REPETITION_COUNTS_SQL = rf"""
+WITH worded AS (
+    SELECT row_number() OVER () AS row, doc_id, {_TEXT} AS body, regexp_extract_all(body, {_WORD}) AS words,
+        [line FOR line IN string_split(body, chr(10)) IF regexp_matches(line, {_WORD})] AS lines
+    FROM documents
+), windows AS (
+    {_windows_of("SELECT row, words, 3 AS n FROM worded")}
+), repeats AS (
+    SELECT row, count(DISTINCT first + step) AS repeated
+    FROM (FROM windows QUALIFY count(*) OVER (PARTITION BY row, phrase) > 1), range(3) steps(step) GROUP BY row
+)
+SELECT doc_id, len(words) AS n_words, length(body) - length(regexp_replace(body, {_WORD}, '', 'g')) AS word_chars,
+    len(regexp_extract_all(body, '[#*$%&|<>]')) AS n_symbols, len(lines) - len(list_distinct(lines)) AS n_dup_lines,
+    coalesce(repeated, 0) AS n_repeat_words, n_words < 50 OR 100 * n_repeat_words > 50 * n_words AS base_failed
+FROM worded LEFT JOIN repeats USING (row)
+"""
+
+
 def source_mix(spark: SparkSession, table_dir: str) -> DataFrame:
     """The words that a mix as large as the corpus takes from each document, with sources weighing 5, 2, 1 in turn."""
     docs = read_table(spark, table_dir, "documents")
@@ -99,6 +134,20 @@ def language_model_scores(spark: SparkSession, table_dir: str) -> DataFrame:
     return score_texts(docs, model).select("doc_id", "held_out", "n_tokens", "n_known", *base, "score", "perplexity")
 
 
+UNIGRAM_SCORES_SQL = rf"""
+WITH tokens AS (
+    SELECT row, doc_id, held_out, unnest(list_append(regexp_extract_all({_LOWERED}, {_WORD}), ' end')) AS token
+    FROM (SELECT row_number() OVER () AS row, *, coalesce({_CRC32_OF_ID} % 5 = 1, false) AS held_out FROM documents)
+), counts AS (
+    SELECT token, count(*) AS c FROM tokens WHERE NOT held_out GROUP BY token
+)
+SELECT doc_id, held_out, count(*) AS n_tokens, count(c) AS n_known, n AS train_tokens,
+    sum(log10((coalesce(c, 0) + 0.5) / (n + 0.5 * (v + 1)))) AS base_score
+FROM tokens LEFT JOIN counts USING (token), (SELECT coalesce(sum(c), 0)::BIGINT AS n, count(*) AS v FROM counts)
+GROUP BY row, doc_id, held_out, n
+"""
+
+
 def archived_captures(spark: SparkSession, table_dir: str) -> DataFrame:
     """Archive all pages, read the archives back, and list each page's record from the merged capture index."""
     pages = read_table(spark, table_dir, "pages")
@@ -108,12 +157,39 @@ def archived_captures(spark: SparkSession, table_dir: str) -> DataFrame:
     return captures.select(page_id, *record, refers_to, "url_key", "timestamp", "position")
 
 
+PAYLOAD_REVISITS_SQL = """
+SELECT page_id, strlen(payload) AS payload_bytes,
+    if(page_id IS NOT DISTINCT FROM largest, 'response', 'revisit') AS record_type,
+    if(record_type = 'revisit', largest, NULL) AS refers_to
+FROM (SELECT page_id, coalesce(html, '') AS payload, max(page_id) OVER (PARTITION BY payload) AS largest FROM pages)
+"""
+
+
 def near_duplicate_components(spark: SparkSession, table_dir: str) -> DataFrame:
     """The groups of documents that are connected by sharing 85% of their four-word shingles."""
     groups = near_duplicate_groups(read_table(spark, table_dir, "documents"), width=4, similarity=0.85)
     return groups.select("doc_id", "n_shingles", "component_id", "component_size")
 
 
+NEAR_DUPLICATE_COMPONENTS_SQL = rf"""
+WITH RECURSIVE worded AS (
+    SELECT doc_id AS row, regexp_extract_all({_LOWERED}, {_WORD}) AS words, least(len(words), 4) AS n FROM documents
+), sets AS (
+    SELECT row AS doc_id, list_distinct(list(phrase)) AS shingles
+    FROM (SELECT row FROM worded) LEFT JOIN ({_windows_of("FROM worded")}) USING (row) GROUP BY row
+), postings AS (
+    SELECT doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM sets
+), links AS (
+    SELECT a.doc_id, b.doc_id AS other FROM postings a JOIN postings b USING (shingle)
+    GROUP BY a.doc_id, b.doc_id, a.size, b.size HAVING 100 * count(*) >= 85 * (a.size + b.size - count(*))
+), reached AS (
+    SELECT doc_id, doc_id AS origin FROM sets UNION SELECT other, origin FROM reached JOIN links USING (doc_id)
+)
+SELECT doc_id, len(shingles) AS n_shingles, min(origin) AS component_id, count(*) AS component_size
+FROM sets JOIN reached USING (doc_id) GROUP BY ALL
+"""
+
+
 def repeated_substrings(spark: SparkSession, table_dir: str) -> DataFrame:
     """How much of each document lies in strings of 100 bytes that have occurred before, and a digest of the rest."""
     cut = dedup_substrings(read_table(spark, table_dir, "documents"))
@@ -121,6 +197,33 @@ def repeated_substrings(spark: SparkSession, table_dir: str) -> DataFrame:
     return cut.select("doc_id", "n_bytes", "n_removed", spans.alias("n_spans"), digest.alias("kept_sha256"))
 
 
+REPEATED_SUBSTRINGS_SQL = rf"""
+WITH texts AS (
+    SELECT doc_id, encode({_TEXT}) AS bytes, octet_length(bytes) AS n_bytes FROM documents
+), stretches AS MATERIALIZED (
+    SELECT doc_id, origin, hex(bytes[origin + 1:origin + 599]) AS digits
+    FROM (SELECT *, unnest(range(0, n_bytes, 500)) AS origin FROM texts)
+), repeats AS (
+    SELECT doc_id, origin + step AS first
+    FROM (SELECT *, unnest(range(strlen(digits) // 2 - 99)) AS step FROM stretches)
+    QUALIFY row_number() OVER (PARTITION BY md5_number(substr(digits, 2 * step + 1, 200)) ORDER BY doc_id, first) > 1
+), spans AS (
+    SELECT doc_id, min(first) AS first, max(first) + 100 AS stop
+    FROM (SELECT *, count(*) FILTER (opens) OVER (PARTITION BY doc_id ORDER BY first) AS span
+          FROM (SELECT *, first > 100 + lag(first) OVER (PARTITION BY doc_id ORDER BY first) AS opens FROM repeats))
+    GROUP BY doc_id, span
+), cuts AS (
+    SELECT doc_id, list(first ORDER BY first) AS firsts, list(stop ORDER BY first) AS stops, sum(stop - first) AS size
+    FROM spans GROUP BY doc_id
+)
+SELECT doc_id, n_bytes, coalesce(size, 0)::BIGINT AS n_removed, coalesce(len(firsts), 0) AS n_spans,
+    sha256(unhex(array_to_string(
+        [hex(bytes[kept[1] + 1:kept[2]]) FOR kept IN list_zip(list_prepend(0, stops), list_append(firsts, n_bytes))], ''
+    ))) AS kept_sha256
+FROM texts LEFT JOIN cuts USING (doc_id)
+"""
+
+
 def document_languages(spark: SparkSession, table_dir: str) -> DataFrame:
     """The language of each document, by a classifier for which a third of them is held out."""
     docs = read_table(spark, table_dir, "documents").withColumn("held_out", _held_out(3))
