@@ -15,6 +15,7 @@ from heritally.llm.set_families import Members, Threshold, link_matrix
 from tests.llm.corpora import collect_whole, documents, edited, in_order, odd_rows, prose
 
 token_sets = st.frozensets(st.integers(0, 11), min_size=1)
+families = st.lists(token_sets, min_size=1, max_size=4)
 
 
 def shingles(text, width):
@@ -62,14 +63,14 @@ def test_components_equal_those_of_all_pairs(spark, monkeypatch, width, percent,
 
 
 @settings(deadline=None, database=None)
-@given(token_sets, token_sets, st.lists(token_sets, min_size=1, max_size=4), st.lists(token_sets, min_size=1, max_size=4))
+@given(token_sets, token_sets, families, families)
 def test_answers_derived_from_any_leaders_are_exact(left_leader, right_leader, lefts, rights):
     def tokens(own):
         return np.array(sorted(own), np.int64)
 
     def members(sets, leader):
-        made = Members(np.arange(len(sets)), np.array([len(own) for own in sets]), [tokens(own ^ leader) for own in sets])
-        return Members.unpack(made.pack())
+        sizes, deltas = np.array([len(own) for own in sets]), [tokens(own ^ leader) for own in sets]
+        return Members.unpack(Members(np.arange(len(sets)), sizes, deltas).pack())
 
     gap = tokens(left_leader ^ right_leader)
     links = link_matrix(members(lefts, left_leader), members(rights, right_leader), gap, Threshold(1, 2))

@@ -98,7 +98,8 @@ def test_a_hash_table_returns_its_rows_and_zeros_for_other_keys(tmp_path, exact)
 
 def test_blocks_give_back_the_records_of_each_shard():
     draw = np.random.default_rng(0)
-    shards, columns = draw.integers(4, size=500), [draw.integers(top, size=500, dtype=np.uint64) for top in (2**64, 300)]
+    shards = draw.integers(4, size=500)
+    columns = [draw.integers(top, size=500, dtype=np.uint64) for top in (2**64, 300)]
     blocks = count_blocks.to_blocks(shards, columns)
     for shard, block in zip(blocks["shard"], blocks["block"], strict=True):
         wanted = list(zip(*(column[shards == shard] for column in columns), strict=True))
