@@ -30,7 +30,8 @@ def remove_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
     ``n_chars`` follows a changed text. Documents that lose nothing, null and empty ones too, stay as they are.
     """
-    cut = dedup_lines(docs.select(F.struct("*").alias("row"), "doc_id", "text"))
+    other_columns = F.struct("*").withField("text", F.lit("")).alias("row")
+    cut = dedup_lines(docs.select(other_columns, "doc_id", "text"))
     untouched = F.col("n_removed_lines") == 0
     n_chars = F.when(untouched, F.col("row.n_chars")).otherwise(F.length("text"))
     row = F.col("row").withField("text", F.col("text")).withField("n_chars", n_chars)
