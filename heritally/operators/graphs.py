@@ -210,8 +210,9 @@ def _measure_sets(wanted: DataFrame, unions: DataFrame, labels: DataFrame) -> Da
         back = lookup(traced, steps, "part", "left").select("set", F.coalesce("earlier", "part").alias("part"))
         traced = supersede(traced, back.distinct())
 
-    pieces = lookup(traced, bases.toDF("part", "base"), "part", "left").select("set", F.explode(F.array("part", "base")))
-    pieces = supersede(traced, lookup(pieces.toDF("set", "part").distinct(), described(members), "part"))
+    pieces = lookup(traced, bases.toDF("part", "base"), "part", "left")
+    pieces = pieces.select("set", F.explode(F.array("part", "base")).alias("part")).distinct()
+    pieces = supersede(traced, lookup(pieces, described(members), "part"))
     release(bases)
     largest = pieces.groupBy("set").agg(F.max("about").alias("largest"), F.min("about.least").alias("least"))
     others = lookup(pieces, largest, "set").where(F.col("about") != F.col("largest"))

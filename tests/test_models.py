@@ -179,10 +179,13 @@ def test_place_matcher_recovers_held_out_settlements(spark, sample_dir):
 
 def test_place_matcher_picks_among_any_number_of_namesakes(spark, sample_dir, monkeypatch):
     counts = {"97": 21, "98": 2000}
-    places = [(region, f"UA{region}01{n:06}", f"{40 + n / 200:.3f}") for region in counts for n in range(counts[region])]
+    serials = [(region, n) for region, count in counts.items() for n in range(count)]
+    places = [(region, f"UA{region}01{n:06}", f"{40 + n / 200:.3f}") for region, n in serials]
     crosswalk = [(f"{code}0000000", f"{region}10100000", "C", f"Тезка {region}") for region, code, _ in places]
     gazetteer = [settlement(code, "Namesake", lat, region) for region, code, lat in places]
-    catalog = [(f"{region}-101-{code[6:]}", None, f"Тезка {region}", None, None, lat, region) for region, code, lat in places]
+    catalog = [
+        (f"{region}-101-{code[6:]}", None, f"Тезка {region}", None, None, lat, region) for region, code, lat in places
+    ]
     catalog += [(f"{region}-101-999999", None, f"Тезка {region}") for region in counts]
 
     nominations = []
