@@ -3,16 +3,18 @@
 Documents are reduced to outlines: the hash and size of each line. A rare line pairs every later holder
 with its first holder, so a group of n copies makes n - 1 pairs. The outlines of each pair are aligned by
 patience diff. Only the numbers of the lines to delete travel back to the texts.
+
+Long documents pair up in overlapping sections, so that an anthology is not copied for each text it quotes.
 """
 
 from collections.abc import Iterator
 from itertools import groupby
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from heritally.llm.corpus import Corpus
+from heritally.llm.corpus import Corpus, join_findings
 from heritally.llm.frames import Columns, map_batches, stage, text_function
 from heritally.llm.patience import common_blocks
 from heritally.llm.texts import Texts
@@ -20,6 +22,7 @@ from heritally.operators.lookups import join_lookup
 from heritally.scratch import release
 
 _WHITE_SPACE = " \t\v\f\r"
+_SECTION_LINES, _MARGIN_LINES = 128, 32
 _RESULT = "text string, n_lines long, n_removed_lines long, removed_lines array<int>"
 
 
@@ -38,15 +41,11 @@ def dedup_lines(docs: DataFrame, *, min_block_bytes: int = 20, max_rare_document
     stays, with an empty text.
     """
     corpus = Corpus.of(docs)
-    trimmed = F.transform(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(_WHITE_SPACE)))
-    hashes = F.transform("lines", lambda line: F.xxhash64(line)).alias("hashes")
-    sizes = F.transform("lines", lambda line: F.octet_length(line)).alias("sizes")
-    outlines = stage(corpus.texts.select("doc", trimmed.alias("lines")).select("doc", hashes, sizes))
-
+    outlines = stage(_outlines(corpus.texts, max(_MARGIN_LINES, min_block_bytes)))
     repeats = stage(_repeated_lines(outlines, max_rare_documents))
-    pairs = repeats.where("is_rare").select("doc", "first_holder").distinct()
+    pairs = repeats.where("is_rare").select("section", "first_holder").distinct()
     aligned = _aligned_lines(pairs, outlines, min_block_bytes)
-    common = repeats.where(~F.col("is_rare")).select("doc", F.col("line").alias("common"))
+    common = repeats.where(~F.col("is_rare")).select("section.doc", F.col("line").alias("common"))
     marks = aligned.unionByName(common, allowMissingColumns=True).groupBy("doc")
     marked = stage(marks.agg(*(F.collect_set(kind).alias(kind) for kind in ("aligned", "common"))))
     release(outlines, repeats)
@@ -69,18 +68,38 @@ def dedup_lines(docs: DataFrame, *, min_block_bytes: int = 20, max_rare_document
     return corpus.annotate(marked, text_function(delete, _RESULT, *findings))
 
 
+def _outlines(texts: DataFrame, margin: int) -> DataFrame:
+    """Each ``section`` with the ``hashes`` and ``sizes`` of its lines, of which ``lead`` belong to the one before."""
+    trimmed = F.transform(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(_WHITE_SPACE)))
+
+    def outline(start: Column) -> Column:
+        lead = F.least(start, F.lit(margin))
+        lines = F.slice("lines", start - lead + 1, lead + _SECTION_LINES + margin)
+        return F.struct(
+            F.struct("doc", start.alias("start")).alias("section"),
+            lead.alias("lead"),
+            F.transform(lines, lambda line: F.xxhash64(line)).alias("hashes"),
+            F.transform(lines, lambda line: F.octet_length(line)).alias("sizes"),
+        )
+
+    starts = F.sequence(F.lit(0), F.array_size("lines") - 1, F.lit(_SECTION_LINES))
+    return texts.select("doc", trimmed.alias("lines")).select(F.inline(F.transform(starts, outline)))
+
+
 def _repeated_lines(outlines: DataFrame, max_rare_documents: int) -> DataFrame:
-    """Each ``line`` of a ``doc`` that an earlier one has too, with its ``first_holder`` and whether it ``is_rare``."""
-    lines = outlines.select("doc", F.posexplode("hashes").alias("line", "hash"))
-    held = outlines.select("doc", F.explode(F.array_distinct("hashes")).alias("hash"))
+    """Each ``line`` of a ``section`` that an earlier document has, with its ``first_holder`` and if it ``is_rare``."""
+    own = outlines.select("section", F.posexplode(F.slice("hashes", F.col("lead") + 1, _SECTION_LINES)))
+    lines = own.toDF("section", "place", "hash").where(F.col("hash") != F.xxhash64(F.lit("")))
     shared = (
-        held.where(F.col("hash") != F.xxhash64(F.lit("")))
+        lines.groupBy("hash", "section.doc")
+        .agg(F.min("section.start").alias("start"))
         .groupBy("hash")
-        .agg(F.min("doc").alias("first_holder"), F.count("*").alias("holders"))
+        .agg(F.min(F.struct("doc", "start")).alias("first_holder"), F.count("*").alias("holders"))
         .where(F.col("holders") > 1)
     )
-    later = join_lookup(lines, shared, "hash").where(F.col("doc") > F.col("first_holder"))
-    return later.select("doc", "line", "first_holder", (F.col("holders") <= max_rare_documents).alias("is_rare"))
+    later = join_lookup(lines, shared, "hash").where(F.col("section.doc") > F.col("first_holder.doc"))
+    line, is_rare = F.col("section.start") + F.col("place"), F.col("holders") <= max_rare_documents
+    return later.select("section", line.alias("line"), "first_holder", is_rare.alias("is_rare"))
 
 
 def _aligned_lines(pairs: DataFrame, outlines: DataFrame, min_block_bytes: int) -> DataFrame:
@@ -90,16 +109,19 @@ def _aligned_lines(pairs: DataFrame, outlines: DataFrame, min_block_bytes: int)
         for batch in batches:
             docs, lines = [], []
             for row in zip(*batch.columns, strict=True):
-                doc, hashes, sizes, earlier = (value.as_py() for value in row)
+                doc, origin = (value.as_py() for value in row[:2])
+                hashes, sizes, earlier = (value.values.to_numpy().tolist() for value in row[2:])
                 for first, _, length in common_blocks(hashes, earlier):
                     if sum(sizes[first : first + length]) >= max(min_block_bytes, 1):
                         docs += [doc] * length
-                        lines += range(first, first + length)
+                        lines += range(origin + first, origin + first + length)
             yield {"doc": docs, "aligned": lines}
 
-    partners = outlines.select(F.col("doc").alias("first_holder"), F.col("hashes").alias("earlier"))
-    both = join_lookup(join_lookup(pairs, outlines, "doc"), partners, "first_holder")
-    return map_batches(both.select("doc", "hashes", "sizes", "earlier"), align_pairs, "doc long, aligned int")
+    partners = outlines.select(F.col("section").alias("first_holder"), F.col("hashes").alias("earlier"))
+    both = join_findings(join_findings(pairs, outlines, "section"), partners, "first_holder")
+    origin = F.col("section.start") - F.col("lead")
+    both = both.select("section.doc", origin.alias("origin"), "hashes", "sizes", "earlier")
+    return map_batches(both, align_pairs, "doc long, aligned int")
 
 
 def _long_runs(lines: list[bytes], marked: set[int], min_bytes: int) -> Iterator[int]:

@@ -53,5 +53,12 @@ def test_short_lines_go_only_within_an_aligned_block(spark):
     assert [tuple(row) for row in cut.collect()] == [(texts[0], []), ("New\nEnd", [1, 2, 3, 4]), (texts[2], [])]
 
 
+def test_an_anthology_loses_what_it_quotes_across_the_bounds_of_its_sections(spark):
+    poems = ["\n".join(f"{poem}:{verse}" for verse in range(7)) for poem in range(600)]
+    texts = [*poems[::2], "\n".join(poems), *poems[1::2]]
+    cut = dedup_lines(documents(spark, enumerate(texts))).orderBy("doc_id")
+    assert [row.text for row in cut.collect()] == [*poems[::2], "\n".join(poems[1::2]), *[""] * 300]
+
+
 def test_empty_table(spark):
     assert dedup_lines(documents(spark, [])).collect() == []
