@@ -15,7 +15,7 @@ Hashes only route the windows. Every match is found by comparing bytes, so the r
 import math
 import zlib
 from collections.abc import Iterator
-from itertools import pairwise
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +30,7 @@ from heritally.llm.texts import CHUNK_BYTES, SPANS, Texts, chunks
 from heritally.scratch import release
 
 _MAX_FRAGMENT_WINDOWS = 1 << 12
-_COMBINE_BYTES = 4 << 20
+_COMBINED_FRAGMENTS = 100_000
 _RESULT = f"n_bytes long, n_removed long, removed_spans {SPANS}, kept_bytes binary"
 
 
@@ -140,21 +140,21 @@ def _fragments(docs: np.ndarray, texts: Texts, first: int, limit: int, min_bytes
 def _cut_fragments(suspects: DataFrame, min_bytes: int, shards: int) -> DataFrame:
     """The fragments with their ``shard`` and ``text``. Of equal ones in a task's batch, only the first has text."""
 
-    def cut(docs: np.ndarray, texts: Texts, listed: pa.ListArray) -> Iterator[tuple[int, int, int, bytes]]:
+    def cut(docs: np.ndarray, texts: list[bytes], listed: pa.ListArray) -> Iterator[tuple[int, int, int, bytes]]:
         rows, found = flat_rows(listed)
         order = np.lexsort((found.field("start").to_numpy(), docs[rows]))
         columns = (column.to_numpy(zero_copy_only=False)[order].tolist() for column in found.flatten())
         for row, start, windows, signature, is_hot in zip(rows[order].tolist(), *columns, strict=True):
-            text = texts.items[row]
+            text = texts[row]
             if is_hot:
                 for at in range(start, start + windows):
                     yield zlib.crc32(window := text[at : at + min_bytes]), row, at, window
             else:
                 yield signature, row, start, text[start : start + windows + min_bytes - 1]
 
-    def combine(docs: np.ndarray, texts: Texts, listed: pa.ListArray) -> Iterator[Columns]:
+    def combine(docs: np.ndarray, fragments: list[tuple[int, int, int, bytes]]) -> Columns:
         firsts, copies = {}, []
-        for route, row, start, text in cut(docs, texts, listed):
+        for route, row, start, text in fragments:
             if text not in firsts:
                 firsts[text] = route % shards, row, start, start + len(text)
             elif copies and copies[-1][1] == row and copies[-1][3] >= start:
@@ -162,12 +162,14 @@ def _cut_fragments(suspects: DataFrame, min_bytes: int, shards: int) -> DataFram
             else:
                 copies.append([hash((docs[row], start)) % shards, row, start, start + len(text)])
         shard, row, start, end = np.array([*firsts.values(), *copies], np.int64).T
-        yield {"shard": shard, "doc": docs[row], "start": start, "end": end, "text": [*firsts] + [None] * len(copies)}
+        return {"shard": shard, "doc": docs[row], "start": start, "end": end, "text": [*firsts] + [None] * len(copies)}
 
     def cut_all(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
-            for rows, texts in chunks(batch[1], _COMBINE_BYTES):
-                yield from combine(batch[0][rows].to_numpy(), texts, batch[2][rows])
+            docs = batch[0].to_numpy()
+            fragments = cut(docs, batch[1].to_pylist(), batch[2])
+            while some := list(islice(fragments, _COMBINED_FRAGMENTS)):
+                yield combine(docs, some)
 
     fields = "shard long, doc long, start int, end int, text binary"
     return map_batches(suspects.select("doc", utf8(), "fragments"), cut_all, fields)
