@@ -43,6 +43,11 @@ class Corpus:
         """Each document once: its number ``doc``, and its ``text``."""
         return self.distinct_rows.select(F.col(self.key).alias("doc"), F.col("text").cast("string"))
 
+    def with_id(self, findings: DataFrame, number: str, name: str) -> DataFrame:
+        """Add, under that ``name``, the ``doc_id`` of the document whose number is in the column ``number``."""
+        ids = self.rows.select(self.key, "doc_id").distinct().toDF(number, name)
+        return join_findings(findings, ids, number)
+
     def found(self, name: str) -> Column:
         """Within the ``result`` of ``annotate``: a column of the findings, null if the document has none."""
         return F.col(self.key + name)

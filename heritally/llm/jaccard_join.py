@@ -8,12 +8,13 @@
 4. *Answer-level skipping*: only the leaders of two candidate families are compared in full. Their
    members' answers are derived from that one (see ``set_families``), or not needed at all.
 
-Links between sets that are already known to be connected are not spelled out.
+``similar_pairs`` lists every link. The grouping operators skip those between sets already known to be connected.
 """
 
 import hashlib
 from collections.abc import Iterator
 from fractions import Fraction
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -52,9 +53,8 @@ def near_duplicate_groups(
     recognised and kept out of the index; it has no effect on the result.
     """
     corpus = Corpus.of(docs)
-    groups = _groups(corpus.texts, width, similarity, sketch_bits)
-    ids = corpus.rows.select(F.col(corpus.key).alias("first"), F.col("doc_id").alias("component_id")).distinct()
-    found = join_lookup(groups, ids, "first").withColumn("is_first", F.col("doc") == F.col("first"))
+    groups = _groups(_index(corpus.texts, width, similarity, sketch_bits))
+    found = corpus.with_id(groups, "first", "component_id").withColumn("is_first", F.col("doc") == F.col("first"))
     names = "n_shingles", "component_id", "component_size", "is_first"
     return corpus.annotate(found, F.struct(*(corpus.found(name).alias(name) for name in names)))
 
@@ -64,13 +64,57 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One row, unchanged, of the first document in each of the ``near_duplicate_groups``."""
     corpus = Corpus.of(docs)
-    later = _groups(corpus.texts, width, similarity, sketch_bits).where(F.col("doc") != F.col("first"))
+    later = _groups(_index(corpus.texts, width, similarity, sketch_bits)).where(F.col("doc") != F.col("first"))
     dropped = later.select(F.col("doc").alias(corpus.key))
     return join_findings(corpus.distinct_rows, dropped, corpus.key, "left_anti").drop(corpus.key)
 
 
-def _groups(texts: DataFrame, width: int, similarity: float, sketch_bits: int) -> DataFrame:
-    """Each ``doc`` with its ``n_shingles``, and the ``first`` document and ``component_size`` of its component."""
+class SimilarPairs(NamedTuple):
+    """The whole result of the join. A class of documents with one set is named by the ``doc_id`` of its first.
+
+    Attributes:
+        members: The documents, each with its ``class_id``.
+        pairs: Every two classes that link, once: ``earlier_id``, ``later_id`` and their ``similarity``.
+    """
+
+    members: DataFrame
+    pairs: DataFrame
+
+
+def similar_pairs(docs: DataFrame, *, width: int = 5, similarity: float = 0.8, sketch_bits: int = 22) -> SimilarPairs:
+    """All links, as ``near_duplicate_groups`` defines them. A wordless document is a class of its own.
+
+    Copies are not spelled out, but n different texts that all link are n (n - 1) / 2 pairs by nature.
+    """
+    corpus = Corpus.of(docs)
+    nodes, parts, gaps, threshold = index = _index(corpus.texts, width, similarity, sketch_bits)
+
+    def list_links(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for left, right, links in _compared(batches, threshold):
+            rows, columns = links.nonzero()
+            a, b = np.sort((left.docs[rows], right.docs[columns]), axis=0)
+            yield {"a": a, "b": b, "similarity": links[rows, columns]}
+
+    within_parts = parts.select(F.array().cast("array<long>"), "members", "members")
+    links = map_batches(_tiles(index, F.lit(True)).union(within_parts), list_links, "a long, b long, similarity double")
+    pairs = stage(links.where(F.col("a") != F.col("b")).distinct())
+    release(parts, gaps)
+    named = corpus.with_id(corpus.with_id(pairs, "a", "earlier_id"), "b", "later_id")
+    class_id = F.struct(corpus.found("class_id").alias("class_id"))
+    members = corpus.annotate(corpus.with_id(nodes, "node", "class_id"), class_id)
+    return SimilarPairs(members, named.select("earlier_id", "later_id", "similarity"))
+
+
+class _Index(NamedTuple):
+    """Stored tables: the ``node`` that stands for each ``doc``, the ``_family_parts``, and the ``_leader_gaps``."""
+
+    nodes: DataFrame
+    parts: DataFrame
+    gaps: DataFrame
+    threshold: Threshold
+
+
+def _index(texts: DataFrame, width: int, similarity: float, sketch_bits: int) -> _Index:
     if width < 1 or not 0 < similarity <= 1:
         raise ValueError("width must be positive, and similarity above 0 and at most 1")
     threshold = Threshold(*Fraction(similarity).limit_denominator(10_000).as_integer_ratio())
@@ -84,12 +128,32 @@ def _groups(texts: DataFrame, width: int, similarity: float, sketch_bits: int) -
 
     followers = stage(_followers(postings))
     candidates = stage(_candidate_families(postings, followers, threshold))
-    sets = stage(_sets_of(texts, followers.select("doc", "family").union(candidates), shingler))
+    pairs = followers.select("doc", "family").union(candidates)
+    wanted = stage(pairs.select(F.explode(F.array("doc", "family")).alias("doc")).distinct())
+    sets = stage(_sets_of(texts, wanted, shingler))
     parts = stage(_family_parts(sets, followers, threshold))
     gaps = stage(_leader_gaps(candidates, sets, parts, threshold))
-    bridges = stage(_links_between_parts(gaps, parts, threshold))
+    release(postings, followers, candidates, wanted, sets)
+    return _Index(nodes, parts, gaps, threshold)
+
+
+def _groups(index: _Index) -> DataFrame:
+    """Each ``doc`` with its ``n_shingles``, and the ``first`` document and ``component_size`` of its component."""
+    nodes, parts, gaps, threshold = index
+
+    def span(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        """For each tile, a forest that connects the same sets as all its links do."""
+        for left, right, across in _compared(batches, threshold):
+            links = np.pad(across > 0, ((0, len(right.labels)), (len(left.labels), 0)))
+            labels = np.concatenate((left.labels, right.labels))
+            a, b = np.unique((labels, labels[first_connected(links | links.T)]), axis=1)
+            yield {"a": a, "b": b}
+
+    connected_by_leaders = F.col("linked") & F.col("attached_a") & F.col("attached_b")
+    derived = map_batches(_tiles(index, ~connected_by_leaders), span, "a long, b long")
+    bridges = stage(gaps.where("linked").select("a", "b").union(derived))
     components = connected_components(parts.select(F.inline("links")).union(bridges))
-    release(postings, followers, candidates, sets, parts, gaps, bridges)
+    release(parts, gaps, bridges)
 
     placed = join_lookup(nodes, components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     summary = placed.groupBy("component").agg(F.min("doc").alias("first"), F.count("*").alias("component_size"))
@@ -178,9 +242,8 @@ def _candidate_families(postings: DataFrame, followers: DataFrame, threshold: Th
     return met.where(F.col("votes") >= F.least(F.lit(_VOTES), least_overlap)).select("a", "b")
 
 
-def _sets_of(texts: DataFrame, pairs: DataFrame, shingler: Shingler) -> DataFrame:
-    """All ``tokens`` of each ``doc`` that a pair names. If these are few enough, the texts are not shuffled."""
-    wanted = stage(pairs.select(F.explode(F.array("*")).alias("doc")).distinct())
+def _sets_of(texts: DataFrame, wanted: DataFrame, shingler: Shingler) -> DataFrame:
+    """All ``tokens`` of each wanted ``doc``. If these are few enough, the texts are not shuffled."""
     if wanted.count() <= _MAX_BROADCAST_DOCS:
         wanted = F.broadcast(wanted)
     tokens = text_function(lambda chunk: {"tokens": _token_lists(list(shingler.sets(chunk)))}, "tokens array<long>")
@@ -200,7 +263,7 @@ def _family_parts(sets: DataFrame, followers: DataFrame, threshold: Threshold) -
             docs = np.append(docs, others.field("doc").to_numpy())
             own += [tokens.values.to_numpy() for tokens in others.field("tokens")]
         deltas = [_NO_TOKENS] + [np.setxor1d(tokens, leader, assume_unique=True) for tokens in own[1:]]
-        members = Members(docs, np.array([len(tokens) for tokens in own]), deltas)
+        members = Members(docs, docs, np.array([len(tokens) for tokens in own]), deltas)
         members = members._replace(labels=docs[first_connected(link_matrix(members, members, _NO_TOKENS, threshold))])
         for attached in (True, False):
             if (chosen := (members.labels == family) == attached).any():
@@ -242,31 +305,27 @@ def _leader_gaps(candidates: DataFrame, sets: DataFrame, parts: DataFrame, thres
     return across.union(cut.select("family", "family", F.array().cast("array<long>"), F.lit(True)))
 
 
-def _links_between_parts(gaps: DataFrame, parts: DataFrame, threshold: Threshold) -> DataFrame:
-    """Links ``a``, ``b`` that connect whatever any links between two parts do, as one forest for each two."""
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in batches:
-            forest = set()
-            for gap, *packed in zip(*batch.columns, strict=True):
-                left, right = (Members.unpack(members.as_py()) for members in packed)
-                if (across := link_matrix(left, right, gap.values.to_numpy(), threshold)).any():
-                    links = np.pad(across, ((0, len(right.labels)), (len(left.labels), 0)))
-                    labels = np.concatenate((left.labels, right.labels))
-                    forest.update(zip(labels, labels[first_connected(links | links.T)], strict=True))
-            yield {"a": [a for a, _ in forest], "b": [b for _, b in forest]}
-
-    tiles = gaps
+def _tiles(index: _Index, needed: Column) -> DataFrame:
+    """The ``gap`` and both sides' members of every two parts that are ``needed`` and have credit enough to link."""
+    tiles = index.gaps
     for end in "ab":
         tiles = tiles.withColumn(f"attached_{end}", F.explode(F.array(F.lit(True), F.lit(False))))
-    tiles = tiles.where(~(F.col("linked") & F.col("attached_a") & F.col("attached_b")))
+    tiles = tiles.where(needed)
     for end in "ab":
         own = (F.col(name).alias(f"{name}_{end}") for name in ("piece", "attached", "credit", "members"))
-        tiles = join_lookup(tiles, parts.select(F.col("family").alias(end), *own), [end, f"attached_{end}"])
+        tiles = join_lookup(tiles, index.parts.select(F.col("family").alias(end), *own), [end, f"attached_{end}"])
     is_new = (F.col("a") != F.col("b")) | (F.col("piece_a") < F.col("piece_b"))
-    tiles = tiles.where(is_new & (threshold.cost(_length("gap")) <= F.col("credit_a") + F.col("credit_b")))
-    derived = map_batches(tiles.select("gap", "members_a", "members_b"), compare, "a long, b long")
-    return gaps.where("linked").select("a", "b").union(derived)
+    may_link = index.threshold.cost(_length("gap")) <= F.col("credit_a") + F.col("credit_b")
+    return tiles.where(is_new & may_link).select("gap", "members_a", "members_b")
+
+
+def _compared(tiles: Iterator[pa.RecordBatch], threshold: Threshold) -> Iterator[tuple[Members, Members, np.ndarray]]:
+    """Both sides and the ``link_matrix`` of each tile that has a link."""
+    for batch in tiles:
+        for gap, *packed in zip(*batch.columns, strict=True):
+            left, right = (Members.unpack(members.as_py()) for members in packed)
+            if (links := link_matrix(left, right, gap.values.to_numpy(), threshold)).any():
+                yield left, right, links
 
 
 def _length(tokens: str) -> Column:

@@ -37,8 +37,9 @@ class Threshold(NamedTuple):
 
 
 class Members(NamedTuple):
-    """Some sets of one family. Sets with the same one of the ``labels`` are known to be connected."""
+    """The sets of some ``docs`` of one family. Those with the same one of the ``labels`` are known to be connected."""
 
+    docs: np.ndarray
     labels: np.ndarray
     sizes: np.ndarray
     deltas: Sequence[np.ndarray]
@@ -47,12 +48,13 @@ class Members(NamedTuple):
     def unpack(cls, packed: bytes) -> "Members":
         """The reverse of ``pack``."""
         numbers = np.frombuffer(packed, np.int64)
-        labels, sizes, lengths, tokens = np.split(numbers[1:], numbers[0] * np.arange(1, 4))
-        return cls(labels, sizes, np.split(tokens, offsets(lengths)[1:-1]))
+        docs, labels, sizes, lengths, tokens = np.split(numbers[1:], numbers[0] * np.arange(1, 5))
+        return cls(docs, labels, sizes, np.split(tokens, offsets(lengths)[1:-1]))
 
     def pack(self) -> bytes:
         """The members as one value that Spark can carry."""
-        return np.concatenate(([len(self.labels)], self.labels, self.sizes, self.lengths(), *self.deltas)).tobytes()
+        columns = self.docs, self.labels, self.sizes, self.lengths()
+        return np.concatenate(([len(self.docs)], *columns, *self.deltas)).tobytes()
 
     def lengths(self) -> np.ndarray:
         """The size of each delta."""
@@ -60,11 +62,12 @@ class Members(NamedTuple):
 
     def where(self, chosen: np.ndarray) -> "Members":
         """The members whose flag is set."""
-        return Members(self.labels[chosen], self.sizes[chosen], [self.deltas[at] for at in np.flatnonzero(chosen)])
+        deltas = [self.deltas[at] for at in np.flatnonzero(chosen)]
+        return Members(self.docs[chosen], self.labels[chosen], self.sizes[chosen], deltas)
 
 
 def link_matrix(left: Members, right: Members, gap: np.ndarray, threshold: Threshold) -> np.ndarray:
-    """Whether each left member links with each right one, given the ``gap`` between their leaders.
+    """The similarity of each left member to each right one where they link, and else 0; given their leaders' ``gap``.
 
     A token of one delta widens the difference by 1, or narrows it if it lies in the gap. A token of
     both deltas does neither, and those are counted for all pairs at once by a matrix product.
@@ -83,7 +86,10 @@ def link_matrix(left: Members, right: Members, gap: np.ndarray, threshold: Thres
         columns = shared[first : first + _TOKENS_PER_PRODUCT]
         has_left, has_right = (_incidence(tokens, owners, len(change), columns) for tokens, owners, change in sides)
         differences -= (has_left * np.where(np.isin(columns, gap), np.float32(-2), np.float32(2))) @ has_right.T
-    return threshold.cost(differences) <= threshold.allowance(left.sizes[:, None] + right.sizes)
+    if left is right:
+        np.fill_diagonal(differences, 0)
+    sizes = left.sizes[:, None] + right.sizes
+    return (threshold.cost(differences) <= threshold.allowance(sizes)) * (sizes - differences) / (sizes + differences)
 
 
 def first_connected(links: np.ndarray) -> np.ndarray:

@@ -10,9 +10,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from heritally.llm import jaccard_join
-from heritally.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups
+from heritally.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups, similar_pairs
 from heritally.llm.set_families import Members, Threshold, link_matrix
 from tests.llm.corpora import collect_whole, documents, edited, in_order, odd_rows, prose
+from tests.support import bag
 
 token_sets = st.frozensets(st.integers(0, 11), min_size=1)
 families = st.lists(token_sets, min_size=1, max_size=4)
@@ -23,6 +24,10 @@ def shingles(text, width):
     return {tuple(words[at : at + width]) for at in range(max(len(words) - width, 0) + 1) if words}
 
 
+def similarity(one, other):
+    return len(one & other) / max(len(one | other), 1)
+
+
 def first_documents(docs, width, percent):
     """For each of the ordered documents, the first that it is connected to."""
     sets, firsts = [shingles(text, width) for _, text in docs], list(range(len(docs)))
@@ -62,6 +67,19 @@ def test_components_equal_those_of_all_pairs(spark, monkeypatch, width, percent,
         assert (row["component_id"], row["component_size"], row["is_first"]) == (first[0], sizes[first], first == doc)
 
 
+def test_every_link_between_different_sets_is_listed_once(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "_PIECE_SETS", 20)
+    sets = {3 * n: frozenset(shingles(text, 5)) for n, text in enumerate([*hard_texts(), None, ""])}
+    classes = {n: min(other for other in sets if sets[other] == own) if own else n for n, own in sets.items()}
+    scored = ((a, b, similarity(sets[a], sets[b])) for a, b in combinations(sorted({*classes.values()}), 2))
+
+    rows = list(zip(sets, [*hard_texts(), None, ""], strict=True))
+    docs = documents(spark, rows + rows[:1])
+    members, pairs = similar_pairs(docs)
+    assert {row["doc_id"]: row["class_id"] for row in collect_whole(members, docs)} == classes
+    assert bag(pairs) == bag(pair for pair in scored if pair[2] >= 0.8)
+
+
 @settings(deadline=None, database=None)
 @given(token_sets, token_sets, families, families)
 def test_answers_derived_from_any_leaders_are_exact(left_leader, right_leader, lefts, rights):
@@ -70,11 +88,11 @@ def test_answers_derived_from_any_leaders_are_exact(left_leader, right_leader, l
 
     def members(sets, leader):
         sizes, deltas = np.array([len(own) for own in sets]), [tokens(own ^ leader) for own in sets]
-        return Members.unpack(Members(np.arange(len(sets)), sizes, deltas).pack())
+        return Members.unpack(Members(np.arange(len(sets)), np.arange(len(sets)), sizes, deltas).pack())
 
     gap = tokens(left_leader ^ right_leader)
     links = link_matrix(members(lefts, left_leader), members(rights, right_leader), gap, Threshold(1, 2))
-    assert links.tolist() == [[2 * len(a & b) >= len(a | b) for b in rights] for a in lefts]
+    assert links.tolist() == [[similarity(a, b) * (similarity(a, b) >= 0.5) for b in rights] for a in lefts]
 
 
 def test_thousands_of_copies_and_near_copies_cost_linear_work(spark, monkeypatch):
