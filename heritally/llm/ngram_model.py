@@ -24,7 +24,8 @@ from heritally.llm.hash_tables import HashTable
 from heritally.llm.texts import Texts, chunks
 from heritally.scratch import release, scratch_path
 
-_UNKNOWN, _BEGIN, _FIRST_WORD = 0, 1, 2
+# Word number 0 is what a table gives for a missing key, and so stands for any unknown word.
+_BEGIN, _FIRST_WORD = 1, 2
 _END_HASH = GOLDEN
 _CHUNK_BYTES = 4 << 20
 _SCORE_CHUNK_BYTES = 2 << 20
