@@ -6,7 +6,7 @@ from pyspark.sql.types import StructType
 
 import corpus_pipeline
 from tests.llm.corpora import CLASHING, documents, edited, odd_rows, prose
-from tests.support import arrow_table
+from tests.support import arrow_table, bag
 
 QUESTION, BANNER = prose(500, 20), prose(501, 12)
 CLEAN = {n: prose(n, 120, "de" if n % 2 else "en") for n in range(60)}
@@ -59,5 +59,13 @@ def test_each_stage_removes_its_case_and_keeps_clean_documents(spark, tables_of,
     assert {row["copy_no"] for row in results[4] if row["source"] == "b"} == {1, 2, 3}
 
 
+@pytest.mark.parametrize("name", ["line_dedup", "decontamination"])
+def test_a_later_stage_passes_on_the_blank_texts_that_the_first_would_have_dropped(spark, tables_of, name):
+    docs, is_blank = documents(spark, odd_rows()), r"text IS NULL OR NOT text RLIKE r'\S'"
+    kept = dict(corpus_pipeline.STAGES)[name](spark, docs, tables_of([]))
+    assert kept.dtypes == docs.dtypes
+    assert bag(kept.where(is_blank)) == bag(docs.where(is_blank)) and docs.where(is_blank).count() == 4
+
+
 def test_empty_table(spark, tables_of):
     assert corpus_pipeline.run(spark, tables_of([])).collect() == []
