@@ -77,16 +77,22 @@ def unused_name(rows: DataFrame) -> str:
     return name
 
 
-def count_slots(docs: DataFrame, slots_of: Callable[[Texts], np.ndarray], size: int) -> np.ndarray:
-    """How often ``slots_of`` names each of ``size`` counters, over all texts.
-
-    Every task counts by itself. The counters are then added up in slices, so no task sees them all
-    from everyone, and only the ``size`` totals are fetched.
+def count_slots(
+    docs: DataFrame,
+    slots_of: Callable[[Texts], np.ndarray],
+    size: int,
+    finish: Callable[[np.ndarray], np.ndarray] = narrowed,
+) -> np.ndarray:
+    """How often ``slots_of`` names each of ``size`` counters over all texts, in the smallest type that will do.
+
+    Every task counts by itself. The counters are then added up in slices, so no task sees them all from
+    everyone. Only what ``finish`` makes of each slice of totals is fetched; it must leave zeros as they are.
     """
 
-    def in_slices(counters: np.ndarray) -> Iterator[Columns]:
+    def in_slices(counters: np.ndarray, convert: Callable[[np.ndarray], np.ndarray]) -> Iterator[Columns]:
         for first in range(0, size, _COUNTERS_PER_SLICE):
-            if (part := narrowed(counters[first : first + _COUNTERS_PER_SLICE])).any():
+            if (part := counters[first : first + _COUNTERS_PER_SLICE]).any():
+                part = convert(part)
                 yield {"first": [first], "type": [part.dtype.str], "counts": [part.tobytes()]}
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -94,19 +100,21 @@ def count_slots(docs: DataFrame, slots_of: Callable[[Texts], np.ndarray], size:
         for batch in batches:
             for _, texts in chunks(batch[0]):
                 np.add.at(counters, slots_of(texts), 1)
-        return in_slices(counters)
+        return in_slices(counters, narrowed)
 
-    def add_up(batches: Iterable[pa.RecordBatch]) -> np.ndarray:
-        counters = np.zeros(size, np.int64)
-        for batch in batches:
-            for row in batch.to_pylist():
-                part = np.frombuffer(row["counts"], row["type"]).astype(np.int64)
-                counters[row["first"] : row["first"] + len(part)] += part
-        return counters
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        counters = np.zeros(size, np.uint64)
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            counters[row["first"] : row["first"] + _COUNTERS_PER_SLICE] += np.frombuffer(row["counts"], row["type"])
+        return in_slices(counters, finish)
 
     fields = "first long, type string, counts binary"
     partial = map_batches(docs.select(utf8()), count, fields).repartition("first")
-    return add_up(map_batches(partial, lambda batches: in_slices(add_up(batches)), fields).toArrow().to_batches())
+    slices = map_batches(partial, add_up, fields).collect()
+    totals = np.zeros(size, np.result_type(np.uint8, *{row.type for row in slices}))
+    for first, kind, counts in slices:
+        totals[first : first + _COUNTERS_PER_SLICE] = np.frombuffer(counts, kind)
+    return totals
 
 
 def numbered(rows: DataFrame, *order: Column | str) -> DataFrame:

@@ -4,8 +4,9 @@ Document frequencies are counted over all labelled texts. The weights are fitted
 and the model, whose size does not depend on the corpus, is applied in the scan.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from heritally.llm.arrays import list_array, row_sums, run_bounds
-from heritally.llm.frames import Columns, count_slots, text_function, with_fields
+from heritally.llm.frames import Columns, count_slots, map_batches, text_function, with_fields
 from heritally.llm.ftrl import Example, Ftrl, fit_temperature, softmax
 from heritally.llm.texts import Texts
 
@@ -57,22 +58,18 @@ def train_language_classifier(
         raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
     languages = sorted(sizes)
 
-    frequencies = count_slots(labelled, lambda texts: _term_counts(texts)[1], _FEATURES)
+    frequencies = count_slots(labelled, lambda texts: _term_counts(texts)[1], _FEATURES).astype(np.float32)
     # Feature 0 stands for the gaps between words. Every text has it, so it also counts the texts.
-    idf = (1 + np.log((1 + frequencies[0]) / (1 + frequencies))).astype(np.float32)
+    idf = 1 + np.log((1 + frequencies[0]) / (1 + frequencies))
     idf[0] = 0
     if not languages:
         return LanguageClassifier([], idf, np.zeros(0, np.int64), np.zeros((0, 0), np.float32), 1.0)
 
-    training, calibration, seen = [], [], [0] * len(languages)
-    for example in _sample(lots, sizes, idf, max_examples):
-        seen[example.label] += 1
-        (training if seen[example.label] % _CALIBRATE_ON_EVERY else calibration).append(example)
-    weights = (optimizer or Ftrl()).fit(training, _FEATURES, len(languages))
-    logits = np.array([example.values @ weights[example.features] for example in calibration])
-    temperature = fit_temperature(logits, np.array([example.label for example in calibration]))
-    features = np.flatnonzero(weights.any(axis=1))
-    return LanguageClassifier(languages, idf, features, weights[features], temperature)
+    fit = partial(_fit, languages, optimizer or Ftrl())
+    fields = "features binary, weights binary, temperature double"
+    [(features, weights, temperature)] = map_batches(_sample(lots, sizes, idf, max_examples), fit, fields).collect()
+    weights = np.frombuffer(weights, np.float32).reshape(-1, len(languages))
+    return LanguageClassifier(languages, idf, np.frombuffer(features, np.int64), weights, temperature)
 
 
 def identify_language(docs: DataFrame, model: LanguageClassifier) -> DataFrame:
@@ -104,8 +101,8 @@ def keep_identified(docs: DataFrame, model: LanguageClassifier, *, min_score: fl
     return judged.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)).select("row.*")
 
 
-def _sample(lots: DataFrame, sizes: dict[str, int], idf: np.ndarray, max_examples: int) -> Iterator[Example]:
-    """The texts with the lowest lots in each language. A lot times the language's size is about its rank."""
+def _sample(lots: DataFrame, sizes: dict[str, int], idf: np.ndarray, max_examples: int) -> DataFrame:
+    """One partition of the vectors with the lowest lots of each language. A lot times its size is about a rank."""
     shared = lots.sparkSession.sparkContext.broadcast(idf)
 
     def vectorise(texts: Texts) -> Columns:
@@ -115,10 +112,23 @@ def _sample(lots: DataFrame, sizes: dict[str, int], idf: np.ndarray, max_example
     size = F.create_map(*(F.lit(part) for entry in sizes.items() for part in entry))[F.col("lang")]
     drawn = lots.withColumn("rank", F.col("lot") * size).where(F.col("rank") < max_examples / len(sizes))
     vectors = with_fields(drawn.distinct(), text_function(vectorise, "features array<int>, values array<float>"))
-    sample = vectors.select("rank", "lang", "features", "values").orderBy("rank", "lang").limit(max_examples).toArrow()
-    labels = {language: number for number, language in enumerate(sorted(sizes))}
-    for language, features, values in zip(sample["lang"], sample["features"], sample["values"], strict=True):
-        yield Example(features.values.to_numpy(), values.values.to_numpy(), labels[language.as_py()])
+    return vectors.select("rank", "lang", "features", "values").orderBy("rank", "lang").limit(max_examples).coalesce(1)
+
+
+def _fit(languages: list[str], optimizer: Ftrl, sample: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
+    """The ``features`` with weights, those ``weights``, and the ``temperature``."""
+    training, calibration, seen = [], [], [0] * len(languages)
+    for batch in sample:
+        for _, language, features, values in zip(*batch.columns, strict=True):
+            label = languages.index(language.as_py())
+            seen[label] += 1
+            example = Example(features.values.to_numpy(), values.values.to_numpy(), label)
+            (training if seen[label] % _CALIBRATE_ON_EVERY else calibration).append(example)
+    weights = optimizer.fit(training, _FEATURES, len(languages))
+    logits = np.array([example.values @ weights[example.features] for example in calibration])
+    temperature = fit_temperature(logits, np.array([example.label for example in calibration]))
+    spared = np.flatnonzero(weights.any(axis=1))
+    yield {"features": [spared.tobytes()], "weights": [weights[spared].tobytes()], "temperature": [temperature]}
 
 
 def _tf_idf(texts: Texts, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -44,12 +44,16 @@ def fit_shingler(docs: DataFrame, width: int, sketch_bits: int) -> Shingler:
     binary digits of its excess. The order only saves work: a join is exact under any order.
     """
     size = 1 << sketch_bits
-    counters = count_slots(docs, lambda texts: _slots(_shingle_hashes(texts, width)[0], size), size)
+    levels = count_slots(docs, lambda texts: _slots(_shingle_hashes(texts, width)[0], size), size, _levels)
+    return Shingler(width, docs.sparkSession.sparkContext.broadcast(levels))
+
+
+def _levels(counters: np.ndarray) -> np.ndarray:
     usual, one_deviation_up = np.quantile(counters, (0.5, 0.84))
-    frequent = np.flatnonzero(counters > usual + 3 * (one_deviation_up - usual) + 1)
-    levels = np.zeros(size, np.uint8)
+    frequent = counters > usual + 3 * (one_deviation_up - usual) + 1
+    levels = np.zeros(len(counters), np.uint8)
     levels[frequent] = 1 + np.log2(counters[frequent] - usual)
-    return Shingler(width, docs.sparkSession.sparkContext.broadcast(levels))
+    return levels
 
 
 def _shingle_hashes(texts: Texts, width: int) -> tuple[np.ndarray, np.ndarray]:
