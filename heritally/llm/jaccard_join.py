@@ -126,7 +126,7 @@ def _index(texts: DataFrame, width: int, similarity: float, sketch_bits: int) ->
     nodes = stage(copies.select("doc", F.col("size").alias("n_shingles"), F.coalesce("original", "doc").alias("node")))
     release(profiles)
 
-    followers = stage(_followers(postings))
+    followers = stage(_followers(postings, threshold))
     candidates = stage(_candidate_families(postings, followers, threshold))
     pairs = followers.select("doc", "family").union(candidates)
     wanted = stage(pairs.select(F.explode(F.array("doc", "family")).alias("doc")).distinct())
@@ -195,15 +195,19 @@ def _shared_postings(profiles: DataFrame, threshold: Threshold) -> DataFrame:
     return shared.select("token", "doc", "size", "rarity", reach.alias("reach"))
 
 
-def _followers(postings: DataFrame) -> DataFrame:
+def _followers(postings: DataFrame, threshold: Threshold) -> DataFrame:
     """The sets that join a ``family``: that of the least unusual head which they fit in enough lists.
 
-    A set that others follow leads its own family. The choice affects the work, never the result.
+    A list has a head for each narrow band of sizes. Otherwise near copies of a passage would find only a
+    longer document that quotes it, and be left to pair with each other. A set that others follow leads
+    its own family. The choice affects the work, never the result.
     """
-    heads = postings.groupBy("token").agg(F.min(F.struct("rarity", "doc", "size", "reach")).alias("head"))
+    band_width = max(1 - threshold.numerator / threshold.denominator, 0.001) / 4
+    postings = postings.withColumn("band", F.floor(F.log("size") / band_width))
+    heads = postings.groupBy("token", "band").agg(F.min(F.struct("rarity", "doc", "size", "reach")).alias("head"))
     fits = (F.col("size") <= F.col("head.reach")) & (F.col("head.size") <= F.col("reach"))
     choices = (
-        join_lookup(postings, heads, "token")
+        join_lookup(postings, heads, ["token", "band"])
         .where(fits & (F.col("doc") != F.col("head.doc")))
         .groupBy("doc", "size", F.struct("head.rarity", "head.doc").alias("head"))
         .count()

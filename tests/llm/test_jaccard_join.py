@@ -105,10 +105,11 @@ def test_thousands_of_copies_and_near_copies_cost_linear_work(spark, monkeypatch
 
     monkeypatch.setattr(jaccard_join, "stage", counted_stage)
     texts = [edited(prose(1, 150), n, 1) for n in range(2000)] + [prose(2, 50)] * 2000 + [prose(3, 50), None, None]
+    texts.append(f"{prose(1, 150)} {prose(2, 50)}")
     docs = documents(spark, [*enumerate(texts), (0, texts[0])])
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert sorted(row.doc_id for row in kept.collect()) == [0, 2000, 4000, 4001, 4002]
+    assert sorted(row.doc_id for row in kept.collect()) == [0, 2000, 4000, 4001, 4002, 4003]
     assert all(count < 100 for columns, count in stored if "a" in columns)
 
 
