@@ -28,6 +28,7 @@ from heritally.llm.frames import Columns, map_batches, stage, text_function, utf
 from heritally.llm.suffix_index import SuffixIndex
 from heritally.llm.texts import CHUNK_BYTES, SPANS, Texts, chunks
 from heritally.scratch import release
+from heritally.session import partitions_for
 
 _MAX_FRAGMENT_WINDOWS = 1 << 12
 _COMBINED_FRAGMENTS = 100_000
@@ -58,7 +59,7 @@ def dedup_substrings(
     suspects = _suspect_fragments(corpus.texts, min_bytes, hot_fragments)
     shards = max(math.ceil((suspects.agg(F.sum("windows")).first()[0] or 0) / shard_windows), 1)
     fragments = _cut_fragments(join_findings(corpus.texts, suspects, "doc"), min_bytes, shards)
-    in_order = fragments.repartition("shard").sortWithinPartitions("shard", "doc", "start")
+    in_order = _dealt_in_turn(fragments, shards).sortWithinPartitions("shard", "doc", "start")
     fields = "doc long, start long, end long"
     repeats = map_batches(in_order, lambda batches: _find_repeats(batches, min_bytes, batch_windows), fields)
     marked = stage(repeats.groupBy("doc").agg(F.collect_list(F.struct("start", "end")).alias("spans")))
@@ -175,6 +176,12 @@ def _cut_fragments(suspects: DataFrame, min_bytes: int, shards: int) -> DataFram
     return map_batches(suspects.select("doc", utf8(), "fragments"), cut_all, fields)
 
 
+def _dealt_in_turn(fragments: DataFrame, shards: int) -> DataFrame:
+    """Give the partitions equally many shards. By their hashes, some would get twice as many as the average."""
+    partitions = partitions_for(fragments.sparkSession, shards, 1)
+    return fragments.repartitionById(partitions, (F.col("shard") % partitions).cast("int"))
+
+
 def _find_repeats(batches: Iterator[pa.RecordBatch], min_bytes: int, batch_windows: int) -> Iterator[Columns]:
     """The spans to remove, from fragments that arrive shard by shard and in document order."""
     shard, index = None, None

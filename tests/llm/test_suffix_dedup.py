@@ -5,10 +5,12 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from heritally.llm.suffix_dedup import dedup_substrings, drop_repeated_substrings
+from heritally.llm.suffix_dedup import _dealt_in_turn, dedup_substrings, drop_repeated_substrings
 from heritally.llm.suffix_index import SuffixIndex
 from tests.llm.corpora import collect_whole, documents, edited, in_order, odd_rows, prose
+from tests.support import bag
 
 
 def removed_spans(docs, length):
@@ -72,6 +74,12 @@ def test_removed_bytes_equal_brute_force(spark, length, options):
         assert row["n_bytes"] == len((row["text"] or "").encode()) == row["n_removed"] + len(row["kept_bytes"])
 
 
+@pytest.mark.parametrize(("shards", "loads"), [(3, [1] * 3), (40, [5] * 8)])
+def test_tasks_get_equally_many_shards(spark, shards, loads):
+    dealt = _dealt_in_turn(spark.range(shards).toDF("shard"), shards)
+    assert list(bag(dealt.select(F.spark_partition_id())).values()) == loads
+
+
 def test_a_cut_through_a_character_leaves_valid_text(spark):
     passage = prose(1, 30)
     cut = drop_repeated_substrings(documents(spark, [(1, f"A{passage}ä"), (2, f"B{passage}ö!")]))
