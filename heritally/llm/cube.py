@@ -10,15 +10,23 @@ from itertools import product
 import numpy as np
 
 _TOLERANCE = 1e-9
+_WHOLE_BLOCK_STEPS = 64
 
 
 def fly(chances: np.ndarray, amounts: np.ndarray, random: np.random.Generator) -> np.ndarray:
     """Move all but two of the ``chances`` to 0 or 1, keeping ``chances @ amounts`` for both columns of amounts.
 
-    Units with the largest first amount go first, so those left undecided tend to be small.
+    Units with the largest first amount go first, so those left undecided tend to be small. Most steps move
+    units in threes. But two small units can hardly move a giant, so the first steps pit it against the block.
     """
     chances = chances.astype(np.float64)
     waiting = np.argsort(-amounts[:, 0], kind="stable")
+    for _ in range(_WHOLE_BLOCK_STEPS):
+        waiting = waiting[undecided(chances[waiting])]
+        if len(waiting) < 3 or (direction := _against_the_rest(chances[waiting], amounts[waiting])) is None:
+            break
+        [chances[waiting]] = _step(chances[None, waiting], direction[None], random)
+
     flying = waiting[:0]
     while len(waiting):
         boarding, waiting = np.split(waiting, [len(waiting) - len(waiting) // 4])
@@ -44,6 +52,16 @@ def undecided(chances: np.ndarray) -> np.ndarray:
     return (chances > 0) & (chances < 1)
 
 
+def _against_the_rest(chances: np.ndarray, amounts: np.ndarray) -> np.ndarray | None:
+    """A direction that moves the first unit and changes neither total; None if the others are too alike for that.
+
+    The others make up for it by least squares, each as far as it is still uncertain.
+    """
+    deviations = np.sqrt(chances[1:] * (1 - chances[1:]))
+    shifts, _, rank, _ = np.linalg.lstsq(amounts[1:].T * deviations, -amounts[0], rcond=_TOLERANCE)
+    return np.append(1, shifts * deviations) if rank == 2 else None
+
+
 def _null_directions(amounts: np.ndarray) -> np.ndarray:
     """For each three units, a direction that changes neither total. Second amounts must be positive."""
     first, second = amounts[:, :, 0].astype(np.float64), amounts[:, :, 1].astype(np.float64)

@@ -34,6 +34,15 @@ def test_flight_keeps_every_inclusion_probability():
     assert np.mean([fly(chances, amounts, draw) for _ in range(600)], axis=0) == pytest.approx(chances, abs=0.07)
 
 
+@pytest.mark.parametrize("seed", range(5))
+def test_a_giant_is_decided_in_flight_and_does_not_spoil_the_landing(seed):
+    draw = np.random.default_rng(seed)
+    sizes = np.append(draw.integers(1, 400, 1000), 20_000)
+    amounts, chances = np.column_stack((sizes, np.ones(len(sizes)))), np.full(len(sizes), 0.5)
+    landed = land(fly(chances, amounts, draw), amounts)
+    assert abs((landed - chances) @ sizes) <= 200
+
+
 def test_weights_cycle_by_code_point_with_null_last(spark):
     sources = ["b", None, "é", "Z", "a10", "a9", "b"]
     docs = documents(spark, [(n, "x", None, source) for n, source in enumerate(sources)])
