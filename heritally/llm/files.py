@@ -1,10 +1,14 @@
-"""Files that tasks themselves write to shared storage: any mounted folder, or a store that Arrow can reach."""
+"""Archives and model files on shared storage: any mounted folder, or a store that Arrow can reach."""
 
+import io
 import os
 import posixpath
 import uuid
+from collections.abc import Mapping
 
+import numpy as np
 import pyarrow as pa
+from numpy.typing import ArrayLike
 from pyarrow import fs
 from pyspark import SparkFiles
 
@@ -32,6 +36,23 @@ def publish(uri: str, content: bytes | pa.Buffer) -> None:
     file_system.move(path + draft, path)
 
 
+def save_arrays(uri: str, arrays: Mapping[str, ArrayLike]) -> None:
+    """Store named arrays in a new NumPy archive. A path that exists is an error, and is left as it is."""
+    file_system, path = locate(uri)
+    if file_system.get_file_info(path).type != fs.FileType.NotFound:
+        raise FileExistsError(uri)
+    content = io.BytesIO()
+    np.savez_compressed(content, **arrays)
+    publish(uri, content.getvalue())
+
+
+def load_arrays(uri: str) -> dict[str, np.ndarray]:
+    """The reverse of ``save_arrays``. Nothing is unpickled, so a file cannot run code."""
+    file_system, path = locate(uri)
+    with file_system.open_input_file(path) as file:
+        return dict(np.load(io.BytesIO(file.read()), allow_pickle=False))
+
+
 def mapped(uri: str) -> pa.Buffer:
     """An unchanging file, mapped into memory so that all workers of a machine share its pages.
 

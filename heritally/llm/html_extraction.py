@@ -41,6 +41,8 @@ def train_block_labeller(
     and pages where it is null are not used. Without labels, pages with exactly one ``<article>`` are
     labelled by their markup. ``composed_pages`` in varied layouts are made from the sample's words, so
     the model also knows other markup, and an empty table still gives a model.
+
+    The weights are named arrays, which ``files.save_arrays`` stores for later runs.
     """
     labels = F.col(main_text) if main_text else F.lit("")
     known = pages.where(labels.isNotNull()).select(F.xxhash64("html").alias("lot"), utf8("html"), labels)

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from heritally.llm.arrays import list_array, row_sums, run_bounds
+from heritally.llm.files import load_arrays, save_arrays
 from heritally.llm.frames import Columns, count_slots, map_batches, text_function, with_fields
 from heritally.llm.ftrl import Example, Ftrl, fit_temperature, softmax
 from heritally.llm.texts import Texts
@@ -72,6 +73,17 @@ def train_language_classifier(
     return LanguageClassifier(languages, idf, np.frombuffer(features, np.int64), weights, temperature)
 
 
+def save_language_classifier(model: LanguageClassifier, file: str) -> None:
+    """Store the model in a new file, for ``load_language_classifier``."""
+    save_arrays(file, vars(model))
+
+
+def load_language_classifier(file: str) -> LanguageClassifier:
+    """A stored model, so that a corpus without labels can be judged by what another one taught."""
+    arrays = load_arrays(file)
+    return LanguageClassifier(**arrays | {name: arrays[name].tolist() for name in ("languages", "temperature")})
+
+
 def identify_language(docs: DataFrame, model: LanguageClassifier) -> DataFrame:
     """Add ``lang_pred``, the most probable language of the text, and its calibrated probability ``score``.
 

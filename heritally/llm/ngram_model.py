@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from heritally import folders
 from heritally.llm.arrays import GOLDEN, mix, narrowed, offsets, ranges, row_sums
 from heritally.llm.count_blocks import BLOCKS, reduce_shards, sum_by_key, to_blocks
+from heritally.llm.files import load_arrays, save_arrays
 from heritally.llm.frames import Columns, map_batches, stage, text_function, utf8, with_fields
 from heritally.llm.hash_tables import HashTable
 from heritally.llm.texts import Texts, chunks
@@ -29,6 +30,7 @@ _BEGIN, _FIRST_WORD = 1, 2
 _END_HASH = GOLDEN
 _CHUNK_BYTES = 4 << 20
 _SCORE_CHUNK_BYTES = 2 << 20
+_FIGURES_FILE = "figures.npz"
 
 # An n-gram's row: its own count; then, as a context, the total of what follows it, and how many
 # words follow it once, twice and more often. The highest order has only the first.
@@ -72,7 +74,10 @@ def train_ngram_model(
 
     Tokens are the words between ASCII white space, with A to Z in lower case, and one end of text. A null
     or empty text is just its end, and repeated rows count each time. Without any row, the model gives
-    every text the probability 1. There is one shard for every ``shard_bytes`` of text.
+    every text the probability 1.
+
+    There is one shard for every ``shard_bytes`` of text. Raise it with the corpus as far as a task's
+    memory allows, because counting and scoring visit every shard for each few megabytes of text.
     """
     spark, texts = docs.sparkSession, docs.select(utf8().alias("text"))
     if order < 1:
@@ -96,7 +101,20 @@ def train_ngram_model(
     for n, count, *sums in tallies.groupBy("n", "count").sum("grams", "total").collect():
         grams[n, count], totals[n, count] = sums
     root = tuple(map(int, (totals[1].sum(), grams[1, 1], grams[1, 2], grams[1, 3:].sum())))
-    return replace(model, tokens=tokens, types=types, discounts=tuple(map(_discounts, grams[1:].tolist())), root=root)
+    figures = {"tokens": tokens, "types": types, "discounts": tuple(map(_discounts, grams[1:].tolist())), "root": root}
+    if folder:
+        save_arrays(f"{folder}/{_FIGURES_FILE}", figures | {"order": order, "shards": model.shards})
+    return replace(model, **figures)
+
+
+def load_ngram_model(folder: str) -> NgramModel:
+    """The model that ``train_ngram_model`` left in a folder, which may have been moved since.
+
+    Its figures are written last, so a training that broke off gives a ``FileNotFoundError``.
+    """
+    figures = {name: values.tolist() for name, values in load_arrays(f"{folder}/{_FIGURES_FILE}").items()}
+    discounts, root = tuple(map(tuple, figures.pop("discounts"))), tuple(figures.pop("root"))
+    return NgramModel(folder, **figures, discounts=discounts, root=root)
 
 
 def score_texts(docs: DataFrame, model: NgramModel) -> DataFrame:

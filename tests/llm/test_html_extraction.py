@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from heritally.llm import lstm
+from heritally.llm.files import load_arrays, save_arrays
 from heritally.llm.html_blocks import leaf_blocks
 from heritally.llm.html_extraction import extract_main_text, train_block_labeller
 from heritally.llm.page_layouts import PageComposer
@@ -92,6 +93,12 @@ def test_hand_written_layouts_give_exactly_the_article(spark, labeller):
     assert [row["text"] for row in rows] == [ARTICLE] * len(LAYOUTS)
 
 
+def test_stored_weights_give_the_same_article(spark, labeller, tmp_path):
+    save_arrays(str(tmp_path / "labeller.npz"), labeller)
+    [row] = extracted(spark, load_arrays(str(tmp_path / "labeller.npz")), [(LAYOUTS[0],)])
+    assert row["text"] == ARTICLE
+
+
 def test_held_out_composed_pages_in_another_language(spark, labeller):
     composer = PageComposer(prose(0, 20_000, "uk").split(), seed=99)
     rows = extracted(spark, labeller, [composer.compose() for _ in range(200)])

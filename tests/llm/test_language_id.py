@@ -4,8 +4,15 @@ import numpy as np
 import pytest
 
 from heritally.llm.ftrl import Example, Ftrl, fit_temperature, softmax
-from heritally.llm.language_id import identify_language, keep_identified, train_language_classifier
+from heritally.llm.language_id import (
+    identify_language,
+    keep_identified,
+    load_language_classifier,
+    save_language_classifier,
+    train_language_classifier,
+)
 from tests.llm.corpora import SYLLABLES, collect_whole, documents, odd_rows, prose
+from tests.support import bag
 
 LANGUAGES = list(SYLLABLES)
 
@@ -23,6 +30,14 @@ def test_held_out_texts_are_told_apart_whatever_their_labels_say(spark, model):
     assert all(row["lang_pred"] == LANGUAGES[row["doc_id"] % 3] and 0.5 < row["score"] <= 1 for row in rows)
 
 
+def test_a_stored_model_predicts_alike_and_is_never_overwritten(spark, model, tmp_path):
+    docs, file = documents(spark, odd_rows()[:-1]), str(tmp_path / "languages.npz")
+    save_language_classifier(model, file)
+    with pytest.raises(FileExistsError):
+        save_language_classifier(model, file)
+    assert bag(identify_language(docs, load_language_classifier(file))) == bag(identify_language(docs, model))
+
+
 def test_the_whole_text_counts(spark, model):
     docs = documents(spark, [(1, f"{prose(1, 3000, 'en')} {prose(2, 30_000, 'de')}")])
     assert identify_language(docs, model).first().lang_pred == "de"

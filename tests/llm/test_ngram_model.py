@@ -10,7 +10,7 @@ from pyarrow import fs
 
 from heritally.llm import count_blocks, files
 from heritally.llm.hash_tables import HashTable
-from heritally.llm.ngram_model import score_texts, train_ngram_model
+from heritally.llm.ngram_model import load_ngram_model, score_texts, train_ngram_model
 from tests.llm.corpora import collect_whole, documents, odd_rows
 
 BEGIN, END = "<s>", "</s>"
@@ -84,6 +84,15 @@ def test_tiny_and_empty_tables(spark, tmp_path):
         train_ngram_model(docs, folder=str(tmp_path / "model"))
 
 
+def test_a_stored_model_scores_alike_after_it_was_moved(spark, tmp_path):
+    docs = documents(spark, enumerate(zipf_texts(0, 30)))
+    scored = bag(score_texts(docs, train_ngram_model(docs, order=2, folder=str(tmp_path / "model"))))
+    moved = (tmp_path / "model").rename(tmp_path / "moved")
+    assert bag(score_texts(docs, load_ngram_model(str(moved)))) == scored
+    with pytest.raises(FileNotFoundError):
+        load_ngram_model(str(tmp_path))
+
+
 @pytest.mark.parametrize("exact", [False, True])
 def test_a_hash_table_returns_its_rows_and_zeros_for_other_keys(tmp_path, exact):
     draw = np.random.default_rng(0)
