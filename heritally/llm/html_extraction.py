@@ -32,7 +32,7 @@ def train_block_labeller(
     main_text: str | None = None,
     max_pages: int = 100,
     composed_pages: int = 1200,
-    steps: int = 300,
+    steps: int = 700,
     seed: int = 0,
 ) -> Weights:
     """Fit the labeller on at most ``max_pages`` distinct pages, chosen by hash, and on composed ones.
