@@ -27,6 +27,7 @@ _FEATURES = 1 << _FEATURE_BITS
 _LONGEST_GRAM = 3
 _CALIBRATE_ON_EVERY = 5
 _LOTS = 1 << 40
+_LETTER = r"\p{L}"
 # An odd number near 2**32 divided by the golden ratio, as in Fibonacci hashing.
 _MULTIPLIER = np.uint32(0x9E3779B1)
 
@@ -51,7 +52,7 @@ def train_language_classifier(
     hashes and as evenly among the languages as these allow. Every fifth of a language calibrates, the
     rest train. Copies of a text are one example. Without any usable row the model knows no language.
     """
-    has_letter = F.col("text").rlike(r"\p{L}")
+    has_letter = F.col("text").rlike(_LETTER)
     labelled = docs.where(F.col("lang").isNotNull() & has_letter).select(F.col("lang").cast("string"), "text")
     lots = labelled.withColumn("lot", F.pmod(F.xxhash64("text", "lang"), _LOTS) / _LOTS)
     sizes = dict(lots.groupBy("lang").agg(F.count_distinct("lot")).take(MAX_LANGUAGES + 1))
@@ -108,7 +109,12 @@ def identify_language(docs: DataFrame, model: LanguageClassifier) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, model: LanguageClassifier, *, min_score: float = 0.5) -> DataFrame:
-    """The rows, unchanged, for which ``identify_language`` names a language with at least ``min_score``."""
+    """The rows, unchanged, for which ``identify_language`` names a language with at least ``min_score``.
+
+    A model that knows no language has no ground to doubt a text, and rejects only those without a letter.
+    """
+    if not model.languages:
+        return docs.where(F.col("text").rlike(_LETTER))
     judged = identify_language(docs.select(F.struct("*").alias("row"), "text"), model)
     return judged.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)).select("row.*")
 

@@ -61,6 +61,11 @@ def test_without_training_rows_nothing_is_identified(spark, model):
     assert identify_language(documents(spark, []), model).collect() == []
 
 
+def test_a_corpus_without_labels_loses_only_its_letterless_texts(spark):
+    docs = documents(spark, [(1, prose(1, 20)), (2, "中文"), (3, "404 !!!"), (4, ""), (5, None)])
+    assert sorted(row.doc_id for row in keep_identified(docs, train_language_classifier(docs)).collect()) == [1, 2]
+
+
 def test_the_l1_penalty_zeroes_noise_and_keeps_signal():
     draw = np.random.default_rng(0)
     examples = [Example(np.array([n % 2, draw.integers(2, 400)]), np.array([1, 0.3]), n % 2) for n in range(300)]
