@@ -20,7 +20,7 @@ from heritally.scratch import release
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents without a letter, and those in which no language is more likely than not.
 
-    The classifier learns from the documents that have a ``lang``; if none has, all are dropped.
+    The classifier learns from the documents that have a ``lang``; if none has, all that have a letter stay.
     """
     return keep_identified(docs, train_language_classifier(docs))
 
