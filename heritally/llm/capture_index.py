@@ -3,6 +3,7 @@
 Each task that reads archives sorts their index lines into *runs* of bounded length. Evenly spaced lines
 of all runs give the bounds of key *ranges*. Every run is cut at these bounds, and each range merges its
 pieces with a loser tree. Bounds fall between any two lines, so the history of one URL may span ranges.
+Tasks take consecutive ranges, so what they merge is in order as a whole and needs no further sort.
 """
 
 import math
@@ -10,6 +11,7 @@ import re
 from bisect import bisect_right
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import groupby, islice
+from operator import itemgetter
 from urllib.parse import quote
 
 import numpy as np
@@ -19,6 +21,7 @@ from pyspark.sql import functions as F
 
 from heritally.llm.arrays import offsets
 from heritally.llm.frames import Columns, map_batches, stage
+from heritally.session import partitions_for
 
 _DETAILS = ("file", "offset", "length", "url", "record_type", "payload_digest", "payload_bytes", "page_id", "refers_to")
 _SAMPLES_PER_RANGE = 64
@@ -30,10 +33,12 @@ _DEFAULT_PORTS = {("http", ":80"), ("https", ":443"), ("http", ":"), ("https", "
 def capture_histories(records: DataFrame, *, run_lines: int = 50_000, range_lines: int = 50_000) -> DataFrame:
     """The responses and revisits among WARC ``records``, ordered by ``url_key`` and then ``timestamp``.
 
-    ``position`` numbers the captures in that order from 0; ties go by file and offset as text. The other
-    columns say where each record lies and what it holds. A record without URL has the key ``-``.
-    Repeated records are all listed, and no records give no rows. One bound and one count are fetched
-    for every ``range_lines`` captures.
+    The order runs through all partitions, so each file of a stored index holds one stretch of keys, and a
+    filter on ``url_key`` skips the others. ``position`` numbers the captures from 0; ties go by file and
+    offset as text. The other columns say where each record lies and what it holds.
+
+    A record without URL has the key ``-``. Repeated records are all listed, and no records give no rows.
+    One bound and one count are fetched for every ``range_lines`` captures.
     """
     runs = stage(_sorted_runs(records, run_lines))
     bounds = _range_bounds(runs, range_lines)
@@ -48,11 +53,13 @@ def capture_histories(records: DataFrame, *, run_lines: int = 50_000, range_line
     sizes = dict(pieces.groupBy("range").agg(F.sum(F.size("lines"))).collect())
     ahead = records.sparkSession.sparkContext.broadcast(offsets([sizes.get(n, 0) for n in range(len(bounds) + 1)]))
 
-    def merge_range(own: pa.Table) -> pa.Table:
-        lines = list(merge_runs(own["lines"].to_pylist()))
-        return pa.table({"position": ahead.value[own["range"][0].as_py()] + np.arange(len(lines)), "line": lines})
+    def merge_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        rows = (row for batch in batches for row in zip(batch[0].to_pylist(), batch[1], strict=True))
+        for number, own in groupby(rows, itemgetter(0)):
+            lines = list(merge_runs([piece.as_py() for _, piece in own]))
+            yield {"position": ahead.value[number] + np.arange(len(lines)), "line": lines}
 
-    merged = pieces.groupBy("range").applyInArrow(merge_range, "position long, line string")
+    merged = map_batches(_in_range_order(pieces, len(bounds) + 1), merge_ranges, "position long, line string")
     key, timestamp, details = (F.split("line", " ", 3)[n] for n in range(3))
     details = F.from_json(details, records.select(*_DETAILS).schema)
     return merged.select("position", key.alias("url_key"), timestamp.alias("timestamp"), F.inline(F.array(details)))
@@ -113,6 +120,13 @@ def _sorted_runs(records: DataFrame, run_lines: int) -> DataFrame:
     return map_batches(captures.select("url", rest), sort_runs, "lines array<string>")
 
 
+def _in_range_order(pieces: DataFrame, ranges: int) -> DataFrame:
+    """Give each partition an equal stretch of the ranges, the first partition the first."""
+    partitions = partitions_for(pieces.sparkSession, ranges, 1)
+    stretch = (F.col("range").cast("long") * partitions / ranges).cast("int")
+    return pieces.repartitionById(partitions, stretch).sortWithinPartitions("range")
+
+
 def _range_bounds(runs: DataFrame, range_lines: int) -> list[str]:
     """Lines that cut all runs into ranges of about ``range_lines``."""
     ranges = math.ceil((runs.agg(F.sum(F.size("lines"))).first()[0] or 1) / range_lines)

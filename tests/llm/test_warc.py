@@ -83,7 +83,7 @@ def test_histories_are_in_one_order_even_if_one_url_fills_several_ranges(spark,
 
     rows = [(n, url(n), f"version {n % 500}", datetime(2000 + n * 7 % 24, 1 + n % 12, 1 + n % 28)) for n in range(900)]
     records = read_warc(write_warc(pages(spark, rows), str(tmp_path), captured_at=F.col("fetched")))
-    captures = capture_histories(records, run_lines=70, range_lines=100).orderBy("position").collect()
+    captures = capture_histories(records, run_lines=70, range_lines=100).collect()
     assert [row.position for row in captures] == list(range(900))
     assert [(row.url_key, row.timestamp) for row in captures] == sorted(
         (url_key(address), f"{time:%Y%m%d%H%M%S}") for _, address, _, time in rows
