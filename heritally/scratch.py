@@ -67,7 +67,8 @@ def _store(spark: SparkSession, rows: DataFrame) -> DataFrame:
 
 
 def _new_folder(spark: SparkSession) -> str:
-    path = f"{_shared_folder(spark).rstrip('/')}/heritally-{uuid.uuid4().hex}"
+    """Its name holds the application's id, which tells the leftovers of a crash from the tables of a running job."""
+    path = f"{_shared_folder(spark).rstrip('/')}/heritally-{spark.sparkContext.applicationId}-{uuid.uuid4().hex}"
     file_system, location = folders.resolve(spark, path)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)

@@ -45,9 +45,9 @@ def bag(rows: DataFrame | Iterable[tuple]) -> Counter:
 
 
 def scratch_folders(spark: SparkSession) -> set[str]:
-    """The folders that the library has in scratch space at the moment."""
+    """The folders that this application has in scratch space at the moment; others may share that space."""
     shared = spark.conf.get(SCRATCH_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    return set(folders.matching(spark, f"{shared}/heritally-*"))
+    return set(folders.matching(spark, f"{shared}/heritally-{spark.sparkContext.applicationId}-*"))
 
 
 def run_sql(table_dir: str, sql: str) -> duckdb.DuckDBPyRelation:
