@@ -256,3 +256,23 @@ def test_an_older_edit_overrides_neither_a_newer_one_nor_a_removal(spark, tmp_pa
         ("14-101-4", "listed"),
         ("14-101-5", "added"),
     ]
+
+
+@pytest.mark.parametrize(
+    "start",
+    [
+        leaderboards.start_windowed_leaderboard,
+        leaderboards.start_cumulative_leaderboard,
+        activity.start_sliding_activity,
+    ],
+)
+def test_publishing_a_batch_visits_the_state_partitions_once(spark, tmp_path, gazetteer, start):
+    arguments = {} if start is activity.start_sliding_activity else {"gazetteer": gazetteer}
+    job = Job(spark, tmp_path, start, **arguments)
+    job.settings = replace(job.settings, state_partitions=11)
+    query = job.run(upload("Ann", "2022-10-01", "14-1"), upload("Bo", "2023-10-01", "14-2"))
+
+    tracker = spark.sparkContext.statusTracker()
+    stages = {stage for n in tracker.getJobIdsForGroup(str(query.runId)) for stage in tracker.getJobInfo(n).stageIds}
+    tasks = [stage.numCompletedTasks for stage in map(tracker.getStageInfo, stages) if stage]
+    assert tasks.count(11) == query.lastProgress.batchId + 1
