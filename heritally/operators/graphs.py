@@ -57,24 +57,25 @@ def nearest_labels(memberships: DataFrame, labelled: DataFrame) -> DataFrame:
     layers = BatchFolder(spark, scratch_path(spark, "layers"))
     frontier = named = labelled.withColumn("set", F.struct(*_hashes("label")))
     givers = memberships
-    takers = materialize(join_lookup(memberships, labelled.select("node").distinct(), "node", "left_anti"))
+    takers = materialize(_join_shuffled(memberships, labelled.select("node").distinct(), "node", "left_anti"))
     for hops in count(1):
-        offered = join_lookup(givers.join(takers, "group", "left_semi"), frontier, "node")
+        beside_takers = _join_shuffled(givers, takers.select("group").distinct(), "group", "left_semi")
+        offered = _join_shuffled(beside_takers, frontier, "node")
         with scratch_table(spark, _named_unions(offered, "group")) as groups:
-            nodes = _named_unions(join_lookup(takers, groups.where("is_first"), "group"), "node")
+            nodes = _named_unions(_join_shuffled(takers, groups.where("is_first"), "group"), "node")
             layers.write(nodes.unionByName(groups.drop("group"), allowMissingColumns=True), hops)
         if hops > 1:
             release(givers)
         frontier = layers.read([hops]).where(F.col("node").isNotNull() & F.col("is_first"))
         if frontier.isEmpty():
             break
-        givers, takers = takers, materialize(join_lookup(takers, frontier, "node", "left_anti"))
+        givers, takers = takers, materialize(_join_shuffled(takers, frontier, "node", "left_anti"))
     release(takers)
 
     unions = layers.read().withColumnRenamed("batch_id", "hops")
     reached = unions.where(F.col("node").isNotNull() & F.col("is_first"))
     measures = _measure_sets(reached.select("set").distinct(), unions, named.select("set", "label").distinct())
-    return join_lookup(reached, measures, "set", nulls_match=True).select("node", "hops", "label", "labels")
+    return _join_shuffled(reached, measures, "set", nulls_match=True).select("node", "hops", "label", "labels")
 
 
 def page_rank(
@@ -160,6 +161,17 @@ def _follow(later: DataFrame, earlier: DataFrame) -> DataFrame:
     return onward.select("node", F.coalesce("final", "component").alias("component"))
 
 
+def _join_shuffled(
+    rows: DataFrame, lookup: DataFrame, on: str | list[str], how: str = "inner", *, nulls_match: bool = False
+) -> DataFrame:
+    """A ``join_lookup`` that broadcasts neither side.
+
+    A search joins new parts of the graph in every hop. Each may be small enough to broadcast, but
+    together they would carry the graph through the Spark driver several times.
+    """
+    return join_lookup(rows, lookup.hint("merge"), on, how, nulls_match=nulls_match)
+
+
 def _hashes(value: str) -> list[Column]:
     return [F.xxhash64(F.lit(half), value).alias(half) for half in ("high", "low")]
 
@@ -174,7 +186,7 @@ def _named_unions(holdings: DataFrame, holder: str) -> DataFrame:
     name = F.when(F.count("*") == 1, F.min("part")).otherwise(combined)
     names = parts.select("*", *_hashes("part")).groupBy(holder).agg(name.alias("set"), F.min("part").alias("first"))
     is_first = (F.col("part") == F.col("first")).alias("is_first")
-    return join_lookup(parts, names, holder).select(holder, "part", "set", is_first)
+    return _join_shuffled(parts, names, holder).select(holder, "part", "set", is_first)
 
 
 def _measure_sets(wanted: DataFrame, unions: DataFrame, labels: DataFrame) -> DataFrame:
@@ -186,7 +198,7 @@ def _measure_sets(wanted: DataFrame, unions: DataFrame, labels: DataFrame) -> Da
     """
 
     def lookup(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
-        return join_lookup(rows, table, on, how, nulls_match=True)
+        return _join_shuffled(rows, table, on, how, nulls_match=True)
 
     def described(members: DataFrame) -> DataFrame:
         about = F.struct(F.count("*").alias("size"), F.min("label").alias("least"), F.col("part").alias("piece"))
@@ -220,4 +232,4 @@ def _measure_sets(wanted: DataFrame, unions: DataFrame, labels: DataFrame) -> Da
     new = lookup(offered, members, ["part", "label"], "left_anti")
     gains = new.groupBy("set").agg(F.count_distinct("label").alias("gain"))
     size = (F.col("largest.size") + F.zeroifnull("gain")).alias("labels")
-    return largest.join(gains, "set", "left").select("set", F.col("least").alias("label"), size)
+    return largest.join(gains.hint("merge"), "set", "left").select("set", F.col("least").alias("label"), size)

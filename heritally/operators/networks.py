@@ -20,7 +20,8 @@ def group_shots(uploads: DataFrame, catalog: DataFrame) -> DataFrame:
     members = lists.withColumn("shot", F.unhex(F.sha2("monument_id", 256))).select(
         "shot", F.explode(F.array_distinct(list_items("monument_id"))).alias("monument")
     )
-    return in_catalog(members, catalog)
+    # Both sides grow with the contest, so neither is broadcast.
+    return in_catalog(members.hint("merge"), catalog)
 
 
 def monument_ensembles(uploads: DataFrame, catalog: DataFrame) -> DataFrame:
