@@ -86,6 +86,27 @@ def test_a_repeated_merge_adds_nothing_twice_even_after_compaction(spark, tmp_pa
     assert table.read().collect() == [(None, 111)]
 
 
+@pytest.mark.parametrize("buckets", [2, 100])
+def test_merges_and_upserts_mix_even_if_a_list_of_replaced_keys_is_unfinished(spark, tmp_path, buckets):
+    def rows(*values):
+        return frame(spark, "key string, value long", values)
+
+    def add_up(versions):
+        return versions.groupBy("key").agg(F.sum("value").alias("value"))
+
+    table = KeyedTable(spark, str(tmp_path), ["key"], buckets=buckets)
+    table.initialize(rows(("a", 1), ("b", 2), ("b", 2), (None, 3)))
+    table.merge(rows(("a", 10), ("c", 20), (None, 30)), add_up, 0)
+    table.upsert(rows(("c", 5), ("d", 6)), 1)
+    table.merge(rows(("d", 100), ("e", 200)), add_up, 2)
+    expected = bag([("a", 11), ("b", 2), ("b", 2), ("c", 5), ("d", 106), ("e", 200), (None, 33)])
+    assert bag(spark.read.parquet(f"{tmp_path}/replaced")) == bag([("a", 0), (None, 0), ("d", 2)])
+    assert bag(table.read()) == expected
+
+    (tmp_path / "replaced" / "batch_id=0" / "_SUCCESS").unlink()
+    assert bag(table.read()) == expected
+
+
 def test_a_merge_reads_and_compacts_only_the_bucket_of_its_key(spark, tmp_path):
     KeyedTable(spark, str(tmp_path), ["id"], buckets=8).initialize(spark.range(400).withColumn("value", F.col("id")))
     table = KeyedTable(spark, str(tmp_path), ["id"], compact_every=2)
