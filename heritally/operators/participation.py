@@ -16,21 +16,33 @@ LAG_QUANTILES = {"lag_p50": 0.5, "lag_p90": 0.9, "lag_p99": 0.99}
 def contest_year_summary(uploads: DataFrame) -> DataFrame:
     """Distinct photos, authors and monuments by year and region, by each alone, and in total.
 
-    Values are made distinct within a year and region first, and only these are rolled up.
+    Values are made distinct within a year and region first. Each is then brought together with the cells it
+    occurs in and adds one to every row that covers any of them, so no subtotal keeps a copy of the values.
     """
-    grains = F.array(*map(F.lit, ("year_region", "year", "region", "total")))
     counted = {"photos": "page_id", "authors": "author", "monuments": "monument"}
+    # Short values compress so well that adaptive execution would put millions of them into one task.
+    partitions = int(uploads.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     values = (
         timed_pairs(uploads, "page_id")
         .withColumn("contest_year", utc_year("upload_date_ts"))
         .select("contest_year", "region", F.posexplode(F.array(*counted.values())).alias("kind", "value"))
         .distinct()
+        .repartition(partitions, "kind", "value")
+        .groupBy("kind", "value")
+        .agg(F.collect_list(F.struct("contest_year", "region")).alias("cells"))
     )
-    cells = [("kind", "contest_year", "region"), ("kind", "contest_year"), ("kind", "region"), ("kind",)]
-    figures = grains[F.grouping_id()].alias("grain"), F.count_distinct("value").alias("values")
-    by_kind = values.groupingSets(cells, *cells[0]).agg(*figures)
-    columns = (F.max(F.when(F.col("kind") == kind, F.col("values"))).alias(name) for kind, name in enumerate(counted))
-    return by_kind.groupBy("grain", "contest_year", "region").agg(*columns)
+
+    def row(grain: str, year: Column | None = None, region: Column | None = None) -> Column:
+        return F.struct(F.lit(grain).alias("grain"), F.lit(year).alias("contest_year"), F.lit(region).alias("region"))
+
+    covering = F.concat(
+        F.transform("cells", lambda cell: row("year_region", cell["contest_year"], cell["region"])),
+        F.transform(F.array_distinct("cells.contest_year"), lambda year: row("year", year=year)),
+        F.transform(F.array_distinct("cells.region"), lambda region: row("region", region=region)),
+        F.array(row("total")),
+    )
+    figures = (F.count(F.when(F.col("kind") == kind, F.col("value"))).alias(name) for kind, name in enumerate(counted))
+    return values.select("kind", "value", F.inline(covering)).groupBy("grain", "contest_year", "region").agg(*figures)
 
 
 def daily_totals(pairs: DataFrame) -> DataFrame:
