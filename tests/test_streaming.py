@@ -272,6 +272,7 @@ def test_publishing_a_batch_visits_the_state_partitions_once(spark, tmp_path, ga
     job.settings = replace(job.settings, state_partitions=11)
     query = job.run(upload("Ann", "2022-10-01", "14-1"), upload("Bo", "2023-10-01", "14-2"))
 
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
     tracker = spark.sparkContext.statusTracker()
     stages = {stage for n in tracker.getJobIdsForGroup(str(query.runId)) for stage in tracker.getJobInfo(n).stageIds}
     tasks = [stage.numCompletedTasks for stage in map(tracker.getStageInfo, stages) if stage]
