@@ -85,7 +85,8 @@ def test_every_cleaning_step_has_a_case_that_needs_it(spark):
     lacking_one = (steps[:n] + steps[n + 1 :] for n in range(len(steps)))
     results = (reduce(lambda text, step: step(text), rest, F.col("text")) for rest in lacking_one)
     rows = frame(spark, "text string, wanted string", cases.items())
-    missed = rows.agg(*(F.bool_or(result != F.col("wanted")) for result in results)).first()
+    # One query each: in a single query, Spark's generated code would double with every step that the results share.
+    missed = [rows.agg(F.bool_or(result != F.col("wanted"))).first()[0] for result in results]
     # Only one step is never missed, because all dots are gone before it.
     assert [place_names.CLEANING_REPLACEMENTS[n] for n, flag in enumerate(missed) if not flag] == [("сел.", "")]
 
