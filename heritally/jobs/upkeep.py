Find a merge's keys once, for upsert_current_uploads

Symptom: Merging 1,339,000 uploads in two halves read 9,672,212 rows, in 17 scans and 30 stages.
Evidence: The event log shows stored and new keys compared before the write and again after it (1,302,281 rows, 10 MB shuffled), 836,872 rows scanned only to name 16 buckets, and the matched rows stored and regrouped to find their last version.
Fix: One comparison now yields the shared keys, their last batch and the list of replaced keys; the search for buckets ends once all are found. A repeated batch, or a combine that may drop keys, is still read back.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1094 -> 1107 s, shuffle 3.27 -> 3.14 GB, spill 0.00 -> 0.00 GB, read 4.23 -> 4.06 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 352 -> 352 MB; at 6 GB of input CPU 4867 -> 3574 s, shuffle 19.66 -> 18.88 GB, spill 0.00 -> 0.00 GB, read 26.49 -> 25.26 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 1106 -> 962 s, shuffle 3.25 -> 3.11 GB, spill 0.00 -> 0.00 GB, read 4.20 -> 4.04 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 352 -> 352 MB.

@@ -22,7 +22,7 @@ def merge_exports(exports: DataFrame, output_dir: str, buckets: int = DEFAULT_BU
     replace_partitions(exports.where(F.col("page_id").isNull()), f"{output_dir}/quarantine", "export_no")
     pages = KeyedTable(exports.sparkSession, f"{output_dir}/pages", ["page_id"], buckets=buckets)
     with session_settings(exports.sparkSession, _SPLITS_THAT_SORT_IN_MEMORY):
-        pages.merge(versions.page_versions(exports), versions.current_pages)
+        pages.merge(versions.page_versions(exports), versions.current_pages, keeps_keys=True)
     return pages.read()
 
 

@@ -17,6 +17,8 @@ DEFAULT_BUCKETS = 16
 
 _BEFORE_FIRST_BATCH = -1
 _MOST_FILES_PER_TASK = 64
+# With this many distinct keys per bucket, the chance that a bucket gets none is below e ** -32.
+_FIRST_ROWS_PER_BUCKET = 32
 
 
 class _Layers(NamedTuple):
@@ -80,11 +82,21 @@ class KeyedTable:
         self._write(self._layers(before=batch_id).changes, rows, batch_id)
         self._compact_if_due(batch_id)
 
-    def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], batch_id: int | None = None) -> None:
+    def merge(
+        self,
+        rows: DataFrame,
+        combine: Callable[[DataFrame], DataFrame],
+        batch_id: int | None = None,
+        *,
+        keeps_keys: bool = False,
+    ) -> None:
         """Upsert what ``combine`` makes of the new rows together with the stored rows of their keys.
 
         The stored rows are those from before ``batch_id``, so a repeated batch gives the same result
         even if ``combine`` adds numbers up. Without an id, the rows become the next batch.
+
+        Set ``keeps_keys`` if ``combine`` returns exactly the keys that it is given, as an aggregate by key
+        does. The batch is then not read back to find out which keys it has replaced.
         """
         if batch_id is None:
             batch_id = max(self._layers().batch_ids, default=_BEFORE_FIRST_BATCH) + 1
@@ -92,15 +104,14 @@ class KeyedTable:
         # Combining has spread the rows by key. Only many buckets are worth a second shuffle, for fewer files.
         gather = self._buckets > _MOST_FILES_PER_TASK
         if layers.batch_ids:
-            touched = {row.bucket for row in rows.select(self._bucket()).distinct().collect()}
-            stored = self._versions(layers, touched)
-            with (
-                scratch_table(self.spark, self._shared_keys(stored, rows)) as known,
-                scratch_table(self.spark, join_lookup(stored, known, self.key, nulls_match=True)) as versions,
-            ):
-                merged = combine(self._latest(versions, versions).unionByName(rows))
-                self._write(layers.changes, merged, batch_id, gather)
-            self._list_replaced(layers, batch_id)
+            # A batch that is already complete stays as it was stored, whatever keys its repetition has.
+            repeated = batch_id in layers.changes.batch_ids()
+            stored = self._versions(layers, self._touched_buckets(rows))
+            with scratch_table(self.spark, self._shared_keys(stored, rows)) as known:
+                current = join_lookup(stored, known, [*self.key, "batch_id"], nulls_match=True).drop("batch_id")
+                self._write(layers.changes, combine(current.unionByName(rows)), batch_id, gather)
+                replaced = known if keeps_keys and not repeated else self._replaced_by(layers, batch_id)
+                self._replaced.write(replaced.select(*self.key), batch_id)
         else:
             self._write(layers.changes, combine(rows), batch_id, gather)
         self._compact_if_due(batch_id)
@@ -111,17 +122,31 @@ class KeyedTable:
             touched = {bucket for bucket, _ in self._folders(layers.changes, layers.change_ids)}
             self._write(self._snapshots, self.read(touched), batch_id)
 
-    def _shared_keys(self, stored: DataFrame, new: DataFrame) -> DataFrame:
-        """The distinct keys that both have. No other column is read."""
-        sides = (rows.select(*self.key, F.lit(n).alias("_side")) for n, rows in enumerate((stored, new)))
-        in_both = (F.min("_side") < F.max("_side")).alias("_in_both")
-        return reduce(DataFrame.union, sides).groupBy(*self.key).agg(in_both).where("_in_both").select(*self.key)
+    def _touched_buckets(self, rows: DataFrame) -> set[int]:
+        """The buckets of all the rows. If the first rows reach every bucket, the others can add none."""
+        buckets, wanted = rows.select(self._bucket()), _FIRST_ROWS_PER_BUCKET * self._buckets
+        first = [row.bucket for row in buckets.take(wanted)]
+        if len(first) < wanted or len(set(first)) == self._buckets:
+            return set(first)
+        return {row.bucket for row in buckets.distinct().collect()}
 
-    def _list_replaced(self, earlier: _Layers, batch_id: int) -> None:
-        """The list is made from the batch as it was stored, so no failure can leave the two at odds."""
+    def _shared_keys(self, stored: DataFrame, new: DataFrame) -> DataFrame:
+        """The distinct keys that both have, with the ``batch_id`` that last stored each. No other column is read."""
+        new_keys = new.select(*self.key, F.lit(None).alias("batch_id"))
+        return (
+            stored.select(*self.key, "batch_id")
+            .union(new_keys)
+            .groupBy(*self.key)
+            .agg(F.bool_or(F.col("batch_id").isNull()).alias("_in_new"), F.max("batch_id").alias("batch_id"))
+            .where(F.col("_in_new") & F.col("batch_id").isNotNull())
+            .drop("_in_new")
+        )
+
+    def _replaced_by(self, earlier: _Layers, batch_id: int) -> DataFrame:
+        """The earlier keys that a batch has as it was stored, so no failure can leave list and batch at odds."""
         touched = {bucket for bucket, _ in self._folders(earlier.changes, [batch_id])}
         batch = self._versions(_Layers([], [batch_id], earlier.changes), touched)
-        self._replaced.write(self._shared_keys(self._versions(earlier, touched), batch), batch_id)
+        return self._shared_keys(self._versions(earlier, touched), batch)
 
     def _replacing_keys(self, layers: _Layers, versions: DataFrame) -> DataFrame:
         """The keys by which each ``batch_id`` may replace earlier rows: those it has listed, or else all it has."""

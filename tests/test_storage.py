@@ -107,6 +107,59 @@ def test_merges_and_upserts_mix_even_if_a_list_of_replaced_keys_is_unfinished(sp
     assert bag(table.read()) == expected
 
 
+def keyed_values(spark, *values):
+    return frame(spark, "key string, value long", values)
+
+
+def totals(rows):
+    return rows.groupBy("key").agg(F.sum("value").alias("value"))
+
+
+def test_a_merge_that_keeps_its_keys_lists_those_of_the_batch_as_it_was_stored(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["key"], buckets=2)
+    table.initialize(keyed_values(spark, ("a", 1), ("a", 1), ("", 2), (None, 3)))
+    table.merge(keyed_values(spark, ("a", 10), ("c", 20), (None, 30)), totals, 0, keeps_keys=True)
+    table.merge(keyed_values(spark), totals, 1, keeps_keys=True)
+    table.merge(keyed_values(spark, ("a", 100), (None, 100)), totals, 2, keeps_keys=True)
+    expected = bag([("a", 112), ("", 2), ("c", 20), (None, 133)])
+    assert bag(table.read()) == expected
+
+    (tmp_path / "replaced" / "batch_id=2" / "_SUCCESS").unlink()
+    table.merge(keyed_values(spark, ("", 100)), totals, 2, keeps_keys=True)
+    assert bag(spark.read.parquet(f"{tmp_path}/replaced")) == bag([("a", 0), (None, 0), ("a", 2), (None, 2)])
+    assert bag(table.read()) == expected
+
+
+def test_a_key_that_combining_leaves_out_keeps_its_stored_rows(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["key"], buckets=2)
+    table.initialize(keyed_values(spark, ("a", 1), ("b", 2)))
+    table.merge(keyed_values(spark, ("a", -1), ("b", 1)), lambda rows: totals(rows).where("value > 0"))
+    assert bag(table.read()) == bag([("a", 1), ("b", 3)])
+
+
+def test_a_large_batch_is_not_read_to_its_end_just_to_find_its_buckets(spark, tmp_path):
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted_key(number):
+        reads.add(1)
+        return str(number)
+
+    table = KeyedTable(spark, str(tmp_path), ["key"], buckets=2)
+    table.initialize(keyed_values(spark, ("4999", 1)))
+    table.merge(spark.range(0, 5000, 1, 10).select(counted_key("id").alias("key"), F.col("id").alias("value")), totals)
+    assert reads.value < 2.5 * 5000
+    assert dict(table.read().collect()) == {str(n): n for n in range(5000)} | {"4999": 5000}
+
+
+def test_keys_behind_a_long_run_of_one_key_still_meet_their_stored_rows(spark, tmp_path):
+    others = [(str(n), 1) for n in range(20)]
+    table = KeyedTable(spark, str(tmp_path), ["key"], buckets=4)
+    table.initialize(keyed_values(spark, *others))
+    table.merge(keyed_values(spark, *[(None, 1)] * 1000, *others), totals, keeps_keys=True)
+    assert bag(table.read()) == bag([(None, 1000), *((key, 2) for key, _ in others)])
+
+
 def test_a_merge_reads_and_compacts_only_the_bucket_of_its_key(spark, tmp_path):
     KeyedTable(spark, str(tmp_path), ["id"], buckets=8).initialize(spark.range(400).withColumn("value", F.col("id")))
     table = KeyedTable(spark, str(tmp_path), ["id"], compact_every=2)
