Shuffle page ids once, for contest_year_summary

Symptom: Summarizing 0.07 GB of uploads wrote and read 57 MB of shuffle for 1,528 rows.
Evidence: Values were shuffled to make them distinct (1,869,937 rows, 29 MB) and again to collect their years and regions (1,713,371 rows, 28 MB). Most are page ids, which hardly repeat, so the first shuffle removed little.
Fix: Pages collect their years and regions in a single shuffle, and values with the same ones are counted together before the subtotals. Authors and monuments are still made distinct first, in a scan of their own, as sorting them with the pages would double a task's memory.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 517 -> 499 s, shuffle 0.68 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.28 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 201 -> 84 MB; at 6 GB of input CPU 1837 -> 1311 s, shuffle 4.16 -> 2.46 GB, spill 0.00 -> 0.00 GB, read 1.07 -> 1.68 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 403 -> 101 MB; with hot keys, at 1 GB of input CPU 520 -> 551 s, shuffle 0.68 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.28 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 201 -> 84 MB.

@@ -9,28 +9,42 @@ from heritally.functions.times import parse_iso_time, utc_date, utc_year
 from heritally.operators.lookups import join_lookup
 from heritally.operators.ranking import exact_median
 from heritally.operators.uploads import contest_entries, signed, timed_pairs
+from heritally.scratch import materialize
+from heritally.session import session_settings
 
 LAG_QUANTILES = {"lag_p50": 0.5, "lag_p90": 0.9, "lag_p99": 0.99}
 
+# Short values compress so well that adaptive execution would put millions of them into one task.
+_ALL_SHUFFLE_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
 
 def contest_year_summary(uploads: DataFrame) -> DataFrame:
     """Distinct photos, authors and monuments by year and region, by each alone, and in total.
 
-    Values are made distinct within a year and region first. Each is then brought together with the cells it
-    occurs in and adds one to every row that covers any of them, so no subtotal keeps a copy of the values.
+    Each value is brought together with the cells (year and region) that it occurs in. Values with the same cells
+    are counted into a scratch table, and add to every row that covers any of these, so no subtotal keeps a copy
+    of the values.
     """
     counted = {"photos": "page_id", "authors": "author", "monuments": "monument"}
-    # Short values compress so well that adaptive execution would put millions of them into one task.
-    partitions = int(uploads.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    values = (
-        timed_pairs(uploads, "page_id")
-        .withColumn("contest_year", utc_year("upload_date_ts"))
-        .select("contest_year", "region", F.posexplode(F.array(*counted.values())).alias("kind", "value"))
-        .distinct()
-        .repartition(partitions, "kind", "value")
-        .groupBy("kind", "value")
-        .agg(F.collect_list(F.struct("contest_year", "region")).alias("cells"))
+    kinds = {name: kind for kind, name in enumerate(counted)}
+    pairs = timed_pairs(uploads, "page_id").withColumn("contest_year", utc_year("upload_date_ts"))
+
+    def occurrences(*names: str) -> DataFrame:
+        values = (F.struct(F.col(counted[name]).alias("value"), F.lit(kinds[name]).alias("kind")) for name in names)
+        return pairs.select(F.inline(F.array(*values)), "contest_year", "region").dropna(subset="value")
+
+    # Pages hardly repeat, so they are shuffled only once. Authors and monuments repeat all the time: they are
+    # made distinct in a scan of their own, because collecting sets sorts every row that a task is given.
+    tally = (
+        occurrences("photos")
+        .union(occurrences("authors", "monuments").distinct())
+        .groupBy("value", "kind")
+        .agg(F.sort_array(F.collect_set(F.struct("contest_year", "region"))).alias("cells"))
+        .groupBy("kind", "cells")
+        .agg(F.count("*").alias("values"))
     )
+    with session_settings(uploads.sparkSession, _ALL_SHUFFLE_PARTITIONS):
+        tally = materialize(tally)
 
     def row(grain: str, year: Column | None = None, region: Column | None = None) -> Column:
         return F.struct(F.lit(grain).alias("grain"), F.lit(year).alias("contest_year"), F.lit(region).alias("region"))
@@ -41,8 +55,8 @@ def contest_year_summary(uploads: DataFrame) -> DataFrame:
         F.transform(F.array_distinct("cells.region"), lambda region: row("region", region=region)),
         F.array(row("total")),
     )
-    figures = (F.count(F.when(F.col("kind") == kind, F.col("value"))).alias(name) for kind, name in enumerate(counted))
-    return values.select("kind", "value", F.inline(covering)).groupBy("grain", "contest_year", "region").agg(*figures)
+    figures = (F.sum(F.when(F.col("kind") == kinds[name], F.col("values")).otherwise(0)).alias(name) for name in kinds)
+    return tally.select("kind", "values", F.inline(covering)).groupBy("grain", "contest_year", "region").agg(*figures)
 
 
 def daily_totals(pairs: DataFrame) -> DataFrame:

@@ -59,6 +59,31 @@ def test_subtotals_are_counted_afresh(spark):
     assert bag(summary.where("region is null")) == bag(expected)
 
 
+def test_the_year_summary_counts_empty_and_equal_texts_in_each_column_but_no_nulls(spark):
+    rows = [
+        upload("7", "2022-10-01", "7;7", page_id="7"),
+        upload("", "2022-10-01", "07;;7", page_id=""),
+        upload(None, "2023-10-01", "x"),
+        upload("Ann", None, "7", page_id="8"),
+        upload("Bo", "2024-10-01", None, page_id="9"),
+    ]
+    assert bag(participation.contest_year_summary(frame(spark, schemas.UPLOADS, rows * 2))) == bag(
+        [
+            ("year_region", 2022, "7", 2, 2, 1),
+            ("year_region", 2022, "07", 1, 1, 1),
+            ("year_region", 2023, "", 0, 0, 1),
+            ("year", 2022, None, 2, 2, 2),
+            ("year", 2023, None, 0, 0, 1),
+            ("region", None, "7", 2, 2, 1),
+            ("region", None, "07", 1, 1, 1),
+            ("region", None, "", 0, 0, 1),
+            ("total", None, None, 2, 2, 3),
+        ]
+    )
+    for without_pairs in ([], rows[-2:]):
+        assert participation.contest_year_summary(frame(spark, schemas.UPLOADS, without_pairs)).isEmpty()
+
+
 def test_summaries_of_separate_exports_merge(spark):
     first = frame(spark, schemas.UPLOADS, [upload("Ann", "2022-10-01", "14-1;14-2")])
     second = frame(spark, schemas.UPLOADS, [upload("", "2022-10-02", "14-2"), upload(None, "2022-11-01", "14-1")])
