@@ -8,7 +8,8 @@ from heritally.functions.measures import percentage
 from heritally.functions.text import split_list
 from heritally.functions.times import utc_year
 from heritally.operators import territories
-from heritally.operators.lookups import join_lookup
+from heritally.operators.distinct_counts import distinct_counts, hot_keys
+from heritally.operators.lookups import flag_known, join_lookup
 from heritally.operators.monuments import in_catalog, unpictured_ids
 from heritally.operators.ranking import with_ranking
 from heritally.operators.uploads import contest_entries, signed, upload_pairs
@@ -27,15 +28,15 @@ def top_authors_per_region(uploads: DataFrame, gazetteer: DataFrame, top: int =
 
 def national_author_ranking(uploads: DataFrame, catalog: DataFrame) -> DataFrame:
     """All authors of each year by the catalog monuments they pictured, with last year's rank."""
-    counts = (
-        in_catalog(contest_entries(uploads, "page_id"), catalog)
-        .groupBy("contest_year", "author")
-        .agg(
-            F.count_distinct("monument").alias("monuments_pictured"),
-            F.count_distinct("region").alias("regions"),
-            F.count_distinct("page_id").alias("photos"),
-        )
-    )
+    entries = in_catalog(contest_entries(uploads, "page_id"), catalog)
+    entries = flag_known(entries, hot_keys(upload_pairs(signed(uploads)), "author"), "is_busy")
+    # The region is taken from the id again, so that it need not be shuffled along.
+    counted = {
+        "monuments_pictured": F.col("monument"),
+        "regions": codes.leading_digits("monument"),
+        "photos": F.col("page_id"),
+    }
+    counts = distinct_counts(entries, ["contest_year", "author"], counted, F.col("is_busy"))
     year_before = Window.partitionBy("author").orderBy("contest_year").rangeBetween(-1, -1)
     ranked = with_ranking(counts, ["contest_year"], "monuments_pictured")
     return ranked.withColumn("previous_ranking", F.first("ranking").over(year_before))

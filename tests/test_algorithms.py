@@ -10,6 +10,7 @@ import pytest
 
 from heritally import schemas, scratch
 from heritally.operators import graphs, proximity, ranking
+from heritally.operators.distinct_counts import distinct_counts, hot_keys
 from heritally.operators.near_sites import join_near_sites
 from heritally.operators.similar_names import join_similar
 from tests.support import bag, frame, scratch_folders, settlement
@@ -70,6 +71,25 @@ def test_median_is_exact_across_blocks(spark, dice):
     assert dict(medians.collect()) == {group: statistics.median(values) for group, values in groups.items()}
 
 
+@pytest.mark.parametrize("hot_groups", [[], ["a", None], ["a", "", "b", None]])
+def test_distinct_counts_are_exact_whichever_groups_are_hot(spark, dice, hot_groups):
+    pool = [None, "", *map(str, range(60))]
+    rows = [(dice.choice(["a", "", None]), *dice.choices(pool, k=2)) for _ in range(200)] + [("b", None, None)]
+    marked = [(*row, row[0] in hot_groups) for row in rows]
+    table = frame(spark, "grp string, x string, y string, hot boolean", marked * 2).repartition(5)
+    counts = distinct_counts(table, ["grp"], {"xs": table.x, "ys": table.y}, table.hot)
+    assert bag(counts) == bag(
+        (group, *(len({row[n] for row in rows if row[0] == group} - {None}) for n in (1, 2)))
+        for group in {row[0] for row in rows}
+    )
+
+
+@pytest.mark.parametrize("copies", [1, 20])
+def test_keys_are_hot_by_their_share_and_not_by_their_rows(spark, copies):
+    keys = ["a"] * 50 + [None] * 50 + [str(n) for n in range(150)]
+    assert bag(hot_keys(frame(spark, "key string", zip(keys * copies)), "key")) == bag([("a",), (None,)])
+
+
 @pytest.mark.parametrize("max_edits", [0, 1, 2, 3])
 def test_similarity_join_misses_no_pair(spark, dice, max_edits):
     @cache

@@ -26,6 +26,27 @@ def test_a_skipped_year_leaves_no_previous_ranking(spark):
     assert sorted(career.collect()) == [(2021, 2, None), (2022, 1, 2), (2024, 1, None)]
 
 
+def test_busy_and_occasional_authors_are_ranked_by_the_same_rules(spark):
+    def entries(author):
+        return [
+            upload(author, "2022-10-01", "14-1;14-1;;15-1", page_id="14"),
+            upload(author, "2022-10-02", "14-2;99-1", page_id="14"),
+            upload(author, "2022-10-03", "x", page_id=""),
+            upload(author, "2022-10-04", "99-1", page_id="2"),
+            upload(author, "2023-10-01", "14-1"),
+            upload(author, "2024-10-01", None, page_id="3"),
+            upload(author, None, "14-1", page_id="4"),
+        ]
+
+    catalog = catalog_of(spark, ["14-1", "14-1", "14-2", "15-1", "x", "", None])
+    uploads = frame(spark, schemas.UPLOADS, entries("Ann") * 200 + entries("") * 2 + entries(None))
+    years = [(2022, 4, 3, 2, 1, None), (2023, 1, 1, 0, 1, 1)]
+    expected = [(year, author, *figures) for author in ("Ann", "") for year, *figures in years]
+    assert bag(awards.national_author_ranking(uploads, catalog)) == bag(expected)
+    assert awards.national_author_ranking(frame(spark, schemas.UPLOADS, []), catalog).isEmpty()
+    assert awards.national_author_ranking(uploads, catalog_of(spark, [])).isEmpty()
+
+
 def test_everyone_who_was_first_at_the_same_instant_is_credited(spark):
     times = {"Ann": "2022-12-31T23:00:00Z", "Bo": "2023-01-01T01:00:00+02:00", "Cy": "2023-01-01", None: "2020-01-01"}
     uploads = frame(spark, schemas.UPLOADS, [upload(author, time, "a") for author, time in times.items()])
