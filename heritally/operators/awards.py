@@ -15,6 +15,7 @@ from heritally.operators.ranking import with_ranking
 from heritally.operators.uploads import contest_entries, signed, upload_pairs
 from heritally.schemas import Level
 from heritally.scratch import materialize
+from heritally.session import ALL_SHUFFLE_PARTITIONS, session_settings
 
 
 def top_authors_per_region(uploads: DataFrame, gazetteer: DataFrame, top: int = 10) -> DataFrame:
@@ -28,8 +29,8 @@ def top_authors_per_region(uploads: DataFrame, gazetteer: DataFrame, top: int =
 
 def national_author_ranking(uploads: DataFrame, catalog: DataFrame) -> DataFrame:
     """All authors of each year by the catalog monuments they pictured, with last year's rank."""
-    entries = in_catalog(contest_entries(uploads, "page_id"), catalog)
-    entries = flag_known(entries, hot_keys(upload_pairs(signed(uploads)), "author"), "is_busy")
+    marked = flag_known(uploads, hot_keys(upload_pairs(signed(uploads)), "author"), "is_busy")
+    entries = in_catalog(contest_entries(marked, "page_id", "is_busy"), catalog)
     # The region is taken from the id again, so that it need not be shuffled along.
     counted = {
         "monuments_pictured": F.col("monument"),
@@ -38,7 +39,8 @@ def national_author_ranking(uploads: DataFrame, catalog: DataFrame) -> DataFrame
     }
     counts = distinct_counts(entries, ["contest_year", "author"], counted, F.col("is_busy"))
     year_before = Window.partitionBy("author").orderBy("contest_year").rangeBetween(-1, -1)
-    ranked = with_ranking(counts, ["contest_year"], "monuments_pictured")
+    with session_settings(uploads.sparkSession, ALL_SHUFFLE_PARTITIONS):
+        ranked = with_ranking(counts, ["contest_year"], "monuments_pictured")
     return ranked.withColumn("previous_ranking", F.first("ranking").over(year_before))
 
 

@@ -27,21 +27,16 @@ def distinct_counts(rows: DataFrame, within: Sequence[str], counted: Mapping[str
     """One row per group, with the number of distinct non-null values of each ``counted`` text.
 
     ``is_hot`` must be the same for all rows of a group. It decides how the group is counted, never the result.
+    Hot and other rows are read apart, so mark them ahead of costly steps: each then passes these only once.
     """
-    piece, kind, value = F.col("_piece"), F.col("_kind"), F.col("_value")
+    kind, value = F.col("_kind"), F.col("_value")
+    each_value = F.posexplode(F.array(*counted.values())).alias("_kind", "_value")
     # Adaptive execution would judge the partitions by their compressed size, so their number is given.
-    partitions = _shuffle_partitions(rows)
-    # Any piece will do for a row of a hot group. The task's number spreads even the copies of a single row.
-    any_piece = F.pmod(F.xxhash64(*counted.values(), F.spark_partition_id()), partitions)
-    values = (
-        rows.withColumn("_piece", F.when(is_hot, any_piece))
-        .repartition(partitions, *within, piece)
-        .select(*within, piece, F.posexplode(F.array(*counted.values())).alias("_kind", "_value"))
-        .distinct()
-    )
-    # Several pieces may hold the same value, so each value of a hot group keeps a row and counts once.
-    hot_value = F.when(piece.isNotNull(), value).alias("_hot_value")
-    tallies = values.groupBy(*within, hot_value).agg(
+    gathered = rows.where(~is_hot.eqNullSafe(True)).repartition(_shuffle_partitions(rows), *within)
+    # Several tasks may hold the same value, so each value of a hot group keeps a row and counts once.
+    scattered = rows.where(is_hot).select(*within, each_value).withColumn("_hot_value", value)
+    values = gathered.select(*within, each_value).distinct().unionByName(scattered, allowMissingColumns=True)
+    tallies = values.groupBy(*within, "_hot_value").agg(
         *(F.count(F.when(kind == n, value)).alias(name) for n, name in enumerate(counted))
     )
 

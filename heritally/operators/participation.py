@@ -10,13 +10,10 @@ from heritally.operators.lookups import join_lookup
 from heritally.operators.ranking import exact_median
 from heritally.operators.uploads import contest_entries, signed, timed_pairs
 from heritally.scratch import materialize
-from heritally.session import session_settings
+from heritally.session import ALL_SHUFFLE_PARTITIONS, session_settings
 
 LAG_QUANTILES = {"lag_p50": 0.5, "lag_p90": 0.9, "lag_p99": 0.99}
 
-# Short values compress so well that adaptive execution would put millions of them into one task.
-_ALL_SHUFFLE_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
-
 
 def contest_year_summary(uploads: DataFrame) -> DataFrame:
     """Distinct photos, authors and monuments by year and region, by each alone, and in total.
@@ -43,7 +40,7 @@ def contest_year_summary(uploads: DataFrame) -> DataFrame:
         .groupBy("kind", "cells")
         .agg(F.count("*").alias("values"))
     )
-    with session_settings(uploads.sparkSession, _ALL_SHUFFLE_PARTITIONS):
+    with session_settings(uploads.sparkSession, ALL_SHUFFLE_PARTITIONS):
         tally = materialize(tally)
 
     def row(grain: str, year: Column | None = None, region: Column | None = None) -> Column:
